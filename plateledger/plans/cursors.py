@@ -1,0 +1,45 @@
+"""Saved load positions (I1): one row per workflow.
+
+Each workflow's row lives in its own partition folder, so saving one cursor
+rewrites one tiny file and never touches another workflow's position.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from plateledger import schemas
+
+VALUE_SCHEMA = "last_loaded_id bigint, last_loaded_ts timestamp_ntz"
+
+
+class CursorTable:
+    def __init__(self, store, name: str):
+        self.store = store
+        self.name = name
+
+    def table(self) -> DataFrame:
+        """The cursor table: workflow_key, last_loaded_id, last_loaded_ts."""
+        return self.store.read(self.name, schemas.CURSORS)
+
+    def _row(self, workflow: str):
+        rows = self.table().where(F.col("workflow_key") == workflow).collect()
+        return rows[0] if rows else None
+
+    def get_id(self, workflow: str, default: int) -> int:
+        row = self._row(workflow)
+        return default if row is None or row["last_loaded_id"] is None else int(row["last_loaded_id"])
+
+    def get_ts(self, workflow: str, default: dt.datetime) -> dt.datetime:
+        row = self._row(workflow)
+        return default if row is None or row["last_loaded_ts"] is None else row["last_loaded_ts"]
+
+    def save(self, workflow: str, last_id: int | None = None, last_ts: dt.datetime | None = None) -> None:
+        """Upsert the workflow's position (call after its data write)."""
+        spark = self.store.spark
+        row = spark.createDataFrame([(workflow, last_id, last_ts)],
+                                    "workflow_key string, " + VALUE_SCHEMA)
+        self.store.replace_partition(self.name, {"workflow_key": workflow}, row)
