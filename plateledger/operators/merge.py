@@ -109,14 +109,21 @@ def upsert_by_key(target: DataFrame, batch: DataFrame, keys: Cols, order: Cols,
     return kept.select(*cols).unionByName(merged.select(*cols))
 
 
-def upsert_columns(target: DataFrame, batch: DataFrame, keys: Cols, update: Cols) -> DataFrame:
-    """Merged table where a conflict replaces only the ``update`` columns.
-
-    A listed column takes the batch value even when it is NULL; other columns
-    keep the stored value. Unmatched batch rows are inserted whole.
+def upsert_columns(target: DataFrame, batch: DataFrame, keys: Cols, update: Cols,
+                   order: Cols) -> DataFrame:
+    """Merged table where a conflict replaces only the ``update`` columns (K2).
+
+    Within the batch, the listed columns come from each key's last row in
+    ``order`` and the other columns from its first row, so one call over many
+    ordered writes equals applying them one by one. A listed column takes the
+    new value even when it is NULL; a stored key keeps its other columns.
     """
+    others = [c for c in target.columns if c not in keys and c not in update]
+    last = last_per_key(batch.select(*keys, *order, *update), keys, order).select(*keys, *update)
+    first = first_per_key(batch.select(*keys, *order, *others), keys, order).select(*keys, *others)
+    incoming = last.join(first, keys, "inner")
     t = target.withColumn("_in_target", F.lit(True)).alias("t")
-    b = batch.select(*target.columns).withColumn("_in_batch", F.lit(True)).alias("b")
+    b = incoming.withColumn("_in_batch", F.lit(True)).alias("b")
     joined = t.join(b, keys, "full_outer")
     in_batch = F.coalesce(F.col("b._in_batch"), F.lit(False))
     existed = F.coalesce(F.col("t._in_target"), F.lit(False))

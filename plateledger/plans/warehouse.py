@@ -58,6 +58,13 @@ def closure(targets) -> list[str]:
     return [s for s in ORDER if s in need]
 
 
+def _id_prefix(outbox: DataFrame, as_of: dt.datetime) -> int:
+    """Largest outbox id whose event happened by ``as_of``: the part of an
+    insertion-ordered outbox that existed then is the id prefix up to it."""
+    value = outbox.where(F.col("event_ts") <= F.lit(as_of).cast("timestamp_ntz")).agg(F.max("id")).first()[0]
+    return -1 if value is None else int(value)
+
+
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -66,6 +73,7 @@ class Warehouse:
         self.dds_cursors = CursorTable(self.store, "dds/srv_wf_settings")
         self.log: list[dict] = []
         self.touched: list[tuple[int, int]] = []
+        self.sales_touched: list[str] = []
 
     # ---- tables --------------------------------------------------------
     def table(self, name: str, schema=None) -> DataFrame:
@@ -86,7 +94,8 @@ class Warehouse:
         """Run the steps needed for ``targets`` (default: all) once.
 
         ``limits`` overrides staging batch sizes (None = whole backlog);
-        ``as_of`` bounds API fetches. Staging document and id loads repeat
+        ``as_of`` hides source data written after it (document writes, API
+        fetches, and the outbox beyond the last id whose event had happened). Staging document and id loads repeat
         until their source is drained.
         """
         steps = closure(targets or ORDER)
@@ -94,6 +103,8 @@ class Warehouse:
         for step in steps:
             if step in staging.ID_TABLES:
                 src = getattr(sources, staging.ID_TABLES[step][0])
+                if as_of is not None and step == "stg_bonus_events":
+                    src = src.where(F.col("id") <= F.lit(_id_prefix(src, as_of)))
                 self._drain(lambda: staging.stage_id_rows(self.store, self.stg_cursors, step, src,
                                                           limits.get(step)))
             elif step in staging.DOCUMENT_TABLES:
@@ -200,7 +211,12 @@ class Warehouse:
         rows = dds.sales_fact_rows(classified, products)
         facts = self.dim("fct_product_sales")
         done = facts.join(classified.select("event_id"), "event_id", "left_semi").select("event_id", "position")
-        self._append_dim("fct_product_sales", rows.join(done, ["event_id", "position"], "left_anti"))
+        fresh, fresh_path = self.store.materialize(rows.join(done, ["event_id", "position"], "left_anti"),
+                                                   "new_sales")
+        self._append_dim("fct_product_sales", fresh)
+        touched = marts.sales_star(fresh, self.dim("dm_orders")).select("restaurant_id", "order_date").distinct()
+        self.sales_touched.append(self.store.materialize(touched, "touched_days")[1])
+        self.store.drop_scratch(fresh_path)
         still = classified.where(F.col("reason").isNotNull()).select(
             "event_id", F.col("order_id").alias("order_key"), "reason", "event_ts", "event_value")
         self.store.replace("dds/sales_pending", still)
@@ -244,6 +260,24 @@ class Warehouse:
                                   ["restaurant_id", "settlement_date"], "left_anti").unionByName(report)
         self.store.replace("cdm/dm_settlement_report", report)
 
+    def refresh_settlement_touched(self) -> None:
+        """Recompute only the restaurant-days that newly loaded sales touched, every measure included."""
+        paths, self.sales_touched = self.sales_touched, []
+        if not paths:
+            return
+        touched = self.spark.read.parquet(*paths).distinct()
+        star = marts.sales_star(self.dim("fct_product_sales"), self.dim("dm_orders"))
+        facts = star.join(touched, ["restaurant_id", "order_date"], "left_semi").select(
+            *dds.FCT_PRODUCT_SALES.fieldNames())
+        report = marts.settlement_report(facts, self.dim("dm_orders"), self.dim("dm_restaurants"))
+        if self.store.exists("cdm/dm_settlement_report"):
+            current = self.store.read("cdm/dm_settlement_report")
+            report = current.join(report.select("restaurant_id", "settlement_date"),
+                                  ["restaurant_id", "settlement_date"], "left_anti").unionByName(report)
+        self.store.replace("cdm/dm_settlement_report", report)
+        for p in paths:
+            self.store.drop_scratch(p)
+
     def refresh_ledger(self, months: list[tuple[int, int]] | None = None) -> None:
         """M2 for each month touched by new delivery facts (or the given months)."""
         months = months if months is not None else self.touched

@@ -130,3 +130,10 @@ FETCH_LOG = T.StructType([
     T.StructField("doc", T.StringType()),
     T.StructField("load_seq", T.LongType()),
 ])
+
+# A snapshot table of API documents: one envelope per key, stamped with the fetch time.
+ENVELOPE_SNAPSHOT = T.StructType([
+    T.StructField("object_id", T.StringType()),
+    T.StructField("object_value", T.StringType()),
+    T.StructField("update_ts", T.TimestampNTZType()),
+])

@@ -32,10 +32,19 @@ class Sources:
         self.folder = folder
 
     def __getattr__(self, name: str) -> DataFrame:
+        overrides = self.__dict__.get("overrides", {})
+        if name in overrides:
+            return overrides[name]
         if name in schemas.SOURCES:
             return read_source(self.spark, self.folder, name)
         raise AttributeError(name)
 
+    def replacing(self, **tables: DataFrame) -> "Sources":
+        """The same sources with some tables replaced (a micro-batch, a cut)."""
+        out = Sources(self.spark, self.folder)
+        out.overrides = {**self.__dict__.get("overrides", {}), **tables}
+        return out
+
 
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
