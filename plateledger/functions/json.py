@@ -8,7 +8,7 @@ wrong JSON type reads as NULL rather than being coerced.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 NUMBER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
@@ -83,3 +83,14 @@ def money_of(value: Column, scale: int = 2, precision: int = 14) -> Column:
 def array_of(value: Column, path: str) -> Column:
     """The array at ``path`` as array<variant>; NULL when absent or not an array."""
     return F.try_variant_get(value, path, "array<variant>")
+
+
+def with_columns_once(df: DataFrame, columns: list[Column]) -> DataFrame:
+    """Add ``columns`` to ``df`` so each is computed exactly once per row.
+
+    A filter on a derived column is normally pushed below the projection by
+    substituting the column's expression, which would re-parse the JSON text
+    for every reference. Emitting the new columns through a one-row generator
+    keeps them materialised: filters stop above it.
+    """
+    return df.select(*[F.col(c) for c in df.columns], F.inline(F.array(F.struct(*columns))))

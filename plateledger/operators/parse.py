@@ -40,27 +40,23 @@ def parse_deliveries(df: DataFrame, doc: str = "doc") -> DataFrame:
     types), ``range_failed`` (rating and amount ranges) and ``fact_ok``, true
     when the document may become a delivery fact.
     """
-    v = J.parse(doc)
-    ok = J.is_object(v)
-    raw = {name: F.when(ok, J.field(v, f"$.{name}")) for name in DELIVERY_FIELDS}
-    present = {name: F.coalesce(J.is_present(raw[name]), F.lit(False)) for name in DELIVERY_FIELDS}
-    ts_text = J.string_of(raw["delivery_ts"])
-    delivery_ts = parse_timestamp(ts_text)
-    rate = J.whole_of(raw["rate"], accept_string=True)
-    tip = J.money_of(raw["tip_sum"])
-    total = J.money_of(raw["sum"])
-    typed = df.select(
-        "*",
-        ok.alias("parse_ok"),
+    # Parse once, extract each field once, then type: every step is its own
+    # projection so the JSON text is not re-parsed for every derived column.
+    parsed = J.with_columns_once(df, [J.parse(doc).alias("_v")])
+    parsed = J.with_columns_once(parsed, [J.is_object(F.col("_v")).alias("parse_ok"),
+                                          *[J.field(F.col("_v"), f"$.{c}").alias(f"_raw_{c}")
+                                            for c in DELIVERY_FIELDS]])
+    raw = {c: F.when(F.col("parse_ok"), F.col(f"_raw_{c}")) for c in DELIVERY_FIELDS}
+    typed = J.with_columns_once(parsed.select(*df.columns, "parse_ok", *[f"_raw_{c}" for c in DELIVERY_FIELDS]), [
         *[J.string_of(raw[c]).alias(c) for c in ("order_id", "delivery_id", "courier_id", "address")],
-        delivery_ts.alias("delivery_ts"),
-        rate.alias("rate"),
-        tip.alias("tip_sum"),
-        total.alias("total_sum"),
-        *[present[c].alias(f"_has_{c}") for c in DELIVERY_FIELDS],
+        parse_timestamp(J.string_of(raw["delivery_ts"])).alias("delivery_ts"),
+        J.whole_of(raw["rate"], accept_string=True).alias("rate"),
+        J.money_of(raw["tip_sum"]).alias("tip_sum"),
+        J.money_of(raw["sum"]).alias("total_sum"),
+        *[F.coalesce(J.is_present(raw[c]), F.lit(False)).alias(f"_has_{c}") for c in DELIVERY_FIELDS],
         J.is_number(raw["tip_sum"]).alias("_num_tip"),
         J.is_number(raw["sum"]).alias("_num_sum"),
-    )
+    ]).drop(*[f"_raw_{c}" for c in DELIVERY_FIELDS])
     has = {c: F.col(f"_has_{c}") for c in DELIVERY_FIELDS}
     required = [(f"missing_{c}", ~has[c]) for c in DELIVERY_FIELDS]
     shape = [
@@ -75,8 +71,8 @@ def parse_deliveries(df: DataFrame, doc: str = "doc") -> DataFrame:
         ("rate_out_of_range", has["rate"] & ~F.coalesce(F.col("rate").between(0, 5), F.lit(False))),
         ("negative_amount", (F.col("tip_sum") < 0) | (F.col("total_sum") < 0)),
     )
-    typed = typed.withColumn("failed", failed).withColumn(
-        "range_failed", F.when(F.col("parse_ok"), ranges).otherwise(F.array().cast("array<string>")))
+    typed = J.with_columns_once(typed, [failed.alias("failed"), F.when(F.col("parse_ok"), ranges).otherwise(
+        F.array().cast("array<string>")).alias("range_failed")])
     fact_ok = (F.size("failed") == 0) & F.col("tip_sum").isNotNull() & F.col("total_sum").isNotNull() \
         & F.col("rate").between(0, 5) & (F.col("tip_sum") >= 0) & (F.col("total_sum") >= 0)
     dim_ok = F.col("parse_ok") & F.col("delivery_id").isNotNull() & F.col("address").isNotNull() \
@@ -88,12 +84,13 @@ def parse_deliveries(df: DataFrame, doc: str = "doc") -> DataFrame:
 
 def parse_couriers(df: DataFrame, doc: str = "doc") -> DataFrame:
     """Courier documents: ``parse_ok``, ``courier_id`` (from _id), ``courier_name``, ``valid``."""
-    v = J.parse(doc)
-    ok = J.is_object(v)
-    cid = F.when(ok, J.string_of(J.field(v, "$._id")))
-    name = F.when(ok, J.string_of(J.field(v, "$.name")))
-    return df.select("*", ok.alias("parse_ok"), cid.alias("courier_id"), name.alias("courier_name")).withColumn(
-        "valid", F.col("parse_ok") & F.col("courier_id").isNotNull() & F.col("courier_name").isNotNull())
+    parsed = J.with_columns_once(df, [J.parse(doc).alias("_v")])
+    ok = J.is_object(F.col("_v"))
+    cid = F.when(ok, J.string_of(J.field(F.col("_v"), "$._id")))
+    name = F.when(ok, J.string_of(J.field(F.col("_v"), "$.name")))
+    out = parsed.select(*df.columns, ok.alias("parse_ok"), cid.alias("courier_id"), name.alias("courier_name"))
+    return out.withColumn("valid", F.col("parse_ok") & F.col("courier_id").isNotNull()
+                          & F.col("courier_name").isNotNull())
 
 
 def parse_bonus_events(df: DataFrame, value: str = "event_value") -> DataFrame:
@@ -105,7 +102,8 @@ def parse_bonus_events(df: DataFrame, value: str = "event_value") -> DataFrame:
     missing or mistyped, or a negative amount), ``missing_field`` and
     ``negative_amount``.
     """
-    v = J.parse(value)
+    parsed = J.with_columns_once(df, [J.parse(value).alias("_v")])
+    v = F.col("_v")
     ok = J.is_object(v)
     items = F.when(ok, J.array_of(v, "$.product_payments"))
 
@@ -122,14 +120,13 @@ def parse_bonus_events(df: DataFrame, value: str = "event_value") -> DataFrame:
             _all_present(e, REQUIRED_LINE_FIELDS).alias("complete"),
         )
 
-    typed = df.select(
-        "*",
+    typed = J.with_columns_once(parsed, [
         ok.alias("parse_ok"),
         F.when(ok, J.string_of(J.field(v, "$.order_id"))).alias("order_id"),
         F.when(ok, J.long_of(J.field(v, "$.user_id"))).alias("user_id"),
         F.when(ok, J.string_of(J.field(v, "$.order_date"))).alias("order_date_text"),
         F.transform(items, line).alias("lines"),
-    )
+    ])
 
     def line_ok(x: Column) -> Column:
         complete = x["is_object"] & x["product_id"].isNotNull() & x["quantity"].isNotNull()
@@ -148,7 +145,7 @@ def parse_bonus_events(df: DataFrame, value: str = "event_value") -> DataFrame:
         F.forall(F.col("lines"), lambda x: x["complete"]), F.lit(True)))
     return (typed.withColumn("malformed", F.coalesce(malformed, F.lit(True)))
             .withColumn("negative_amount", F.coalesce(negative, F.lit(False)))
-            .withColumn("missing_field", F.coalesce(missing, F.lit(False))))
+            .withColumn("missing_field", F.coalesce(missing, F.lit(False))).drop("_v"))
 
 
 def payment_lines(events: DataFrame) -> DataFrame:

@@ -1,8 +1,10 @@
 """Key resolution against dimensions (J1-J5) and the star join (J6).
 
 Dimensions are unique per business key, so a lookup never multiplies rows. A
-dimension is broadcast only after its row count is checked against a bound;
-larger ones are joined by shuffle, where adaptive execution splits skewed keys.
+dimension is broadcast only when its size is known to be small: either counted
+against a row bound, or measured by adaptive execution after its shuffle
+stage; larger ones are joined by shuffle, where adaptive execution splits
+skewed keys.
 """
 
 from __future__ import annotations
@@ -21,11 +23,14 @@ def sized_broadcast(dim: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFra
 
 
 def lookup(df: DataFrame, dim: DataFrame, left_key: str, dim_key: str,
-           take: dict[str, str], found: str | None = None, broadcast_check: bool = True) -> DataFrame:
+           take: dict[str, str], found: str | None = None, broadcast_check: bool = False) -> DataFrame:
     """Left join to a dimension that is unique per ``dim_key`` (J1).
 
     ``take`` maps dimension columns to output names. ``found`` names a boolean
     column that tells whether the key matched. Rows are never added or dropped.
+    By default the join strategy is left to the planner, whose adaptive
+    execution broadcasts a side only after measuring it at run time;
+    ``broadcast_check`` counts the dimension first and forces the broadcast.
     """
     cols = [F.col(dim_key).alias("_lk")] + [F.col(src).alias(dst) for src, dst in take.items()]
     if found:

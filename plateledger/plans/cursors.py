@@ -42,4 +42,4 @@ class CursorTable:
         spark = self.store.spark
         row = spark.createDataFrame([(workflow, last_id, last_ts)],
                                     "workflow_key string, " + VALUE_SCHEMA)
-        self.store.replace_partition(self.name, {"workflow_key": workflow}, row)
+        self.store.replace_partition(self.name, {"workflow_key": workflow}, row, materialize=False)

@@ -63,7 +63,6 @@ FCT_PRODUCT_SALES = T.StructType([
     T.StructField("total_sum", schemas.MONEY), T.StructField("bonus_payment", schemas.MONEY),
     T.StructField("bonus_grant", schemas.MONEY)])
 FCT_DELIVERIES = T.StructType([
-    T.StructField("id", T.LongType()),
     T.StructField("delivery_id", T.LongType()), T.StructField("order_id", T.LongType()),
     T.StructField("courier_id", T.LongType()), T.StructField("delivery_key", T.StringType()),
     T.StructField("order_key", T.StringType()), T.StructField("courier_key", T.StringType()),
@@ -189,7 +188,7 @@ def new_orders(dim: DataFrame, users: DataFrame, restaurants: DataFrame, timesta
     fresh = order_candidates(versions).join(dim.select("order_key"), "order_key", "left_anti")
     r = lookup(fresh, users, "user_key", "user_id", {"id": "user_sk"}, found="_u")
     r = lookup(r, restaurants, "restaurant_key", "restaurant_id", {"id": "restaurant_sk"}, found="_r")
-    r = lookup(r, timestamps, "order_ts", "ts", {"id": "timestamp_sk"}, found="_t", broadcast_check=True)
+    r = lookup(r, timestamps, "order_ts", "ts", {"id": "timestamp_sk"}, found="_t")
     loadable, waiting = resolve_until_missing(r, F.col("_u") & F.col("_r") & F.col("_t"),
                                               ["update_ts", "order_key"])
     halted = waiting.limit(1).count() > 0

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from plateledger import schemas
 from plateledger.operators.batch import staged_increment
-from plateledger.operators.merge import assign_surrogate_keys
 from plateledger.plans import dds, marts, staging
 from plateledger.plans.cursors import CursorTable
 from plateledger.sources.tables import Sources, TableStore
@@ -106,13 +105,13 @@ class Warehouse:
                 if as_of is not None and step == "stg_bonus_events":
                     src = src.where(F.col("id") <= F.lit(_id_prefix(src, as_of)))
                 self._drain(lambda: staging.stage_id_rows(self.store, self.stg_cursors, step, src,
-                                                          limits.get(step)))
+                                                          limits.get(step)), limits.get(step))
             elif step in staging.DOCUMENT_TABLES:
                 src = getattr(sources, staging.DOCUMENT_TABLES[step][0])
                 if as_of is not None:
                     src = src.where(F.col("update_ts") <= F.lit(as_of).cast("timestamp_ntz"))
                 self._drain(lambda: staging.stage_documents(self.store, self.stg_cursors, step, src,
-                                                            limits.get(step)))
+                                                            limits.get(step)), limits.get(step))
             elif step in staging.FETCH_TABLES:
                 src = getattr(sources, staging.FETCH_TABLES[step][0])
                 self.log.append(staging.stage_fetches(self.store, step, src, as_of))
@@ -124,11 +123,11 @@ class Warehouse:
                 getattr(self, f"load_{step}")()
         return self.log
 
-    def _drain(self, once) -> None:
+    def _drain(self, once, limit) -> None:
         while True:
             result = once()
             self.log.append(result)
-            if result.get("rows") == 0:
+            if result.get("rows") == 0 or limit is None:
                 return
 
     # ---- helpers -------------------------------------------------------
@@ -235,11 +234,9 @@ class Warehouse:
         candidates = fresh.select("fetched_at", "doc").unionByName(pending.select("fetched_at", "doc"))
         new_facts, still = dds.delivery_fact_rows(candidates, self.dim("dm_orders"), self.dim("dm_couriers"),
                                                   self.dim("dm_deliveries"))
-        staged, scratch = self.store.materialize(new_facts, "delivery_facts")
-        start = int(facts.agg(F.max("id")).first()[0] or 0)
-        numbered = assign_surrogate_keys(staged.join(facts.select(F.col("delivery_key")), "delivery_key", "left_anti"),
-                                         ["fetched_at", "delivery_key"], start=start)
-        self._append_dim("fct_deliveries", numbered.select(*dds.FCT_DELIVERIES.fieldNames()),
+        staged, scratch = self.store.materialize(
+            new_facts.join(facts.select("delivery_key"), "delivery_key", "left_anti"), "delivery_facts")
+        self._append_dim("fct_deliveries", staged.select(*dds.FCT_DELIVERIES.fieldNames()),
                          ["order_year", "order_month"])
         self.touched = marts.touched_months(staged)
         self.store.replace("dds/deliveries_pending", still)
@@ -280,9 +277,21 @@ class Warehouse:
 
     def refresh_ledger(self, months: list[tuple[int, int]] | None = None) -> None:
         """M2 for each month touched by new delivery facts (or the given months)."""
-        months = months if months is not None else self.touched
+        months = sorted(set(months if months is not None else self.touched))
+        if not months:
+            return
+        wanted = F.lit(False)
+        for year, month in months:
+            wanted = wanted | ((F.col("order_year") == year) & (F.col("order_month") == month))
+        rows = marts.courier_ledger(self.dim("fct_deliveries").where(wanted), self.dim("dm_couriers"))
+        staged, scratch = self.store.materialize(rows, "ledger_months")
+        present = {(r[0], r[1]) for r in staged.select("settlement_year", "settlement_month").distinct().collect()}
+        self.store.replace_partitions("cdm/dm_courier_ledger", staged, ["settlement_year", "settlement_month"],
+                                      materialize=False)
         for year, month in months:
-            self.replace_ledger_month(dt.date(year, month, 1))
+            if (year, month) not in present:
+                self.replace_ledger_month(dt.date(year, month, 1))
+        self.store.drop_scratch(scratch)
 
     def replace_ledger_month(self, ds: dt.date) -> None:
         """K6: the month of ``ds`` becomes exactly its recomputed rows; others stay."""

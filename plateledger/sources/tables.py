@@ -118,19 +118,28 @@ class TableStore:
         writer.parquet(self.path(name))
         self.drop_scratch(scratch)
 
-    def replace_partitions(self, name: str, df: DataFrame, partition_by: list[str]) -> None:
-        """Overwrite only the partitions that ``df`` has rows for."""
-        staged, scratch = self.materialize(df, name.replace("/", "_"))
+    def replace_partitions(self, name: str, df: DataFrame, partition_by: list[str],
+                           materialize: bool = True) -> None:
+        """Overwrite only the partitions that ``df`` has rows for.
+
+        ``materialize=False`` skips the scratch copy when ``df`` does not read
+        the table it replaces.
+        """
+        staged, scratch = self.materialize(df, name.replace("/", "_")) if materialize else (df, None)
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_by).parquet(self.path(name)))
-        self.drop_scratch(scratch)
+        if scratch:
+            self.drop_scratch(scratch)
 
-    def replace_partition(self, name: str, spec: dict[str, object], df: DataFrame) -> None:
+    def replace_partition(self, name: str, spec: dict[str, object], df: DataFrame,
+                          materialize: bool = True) -> None:
         """Static overwrite of one partition: rows of ``df`` become its whole content.
 
         An empty ``df`` clears the partition, unlike a dynamic overwrite.
         """
         sub = "/".join(f"{k}={v}" for k, v in spec.items())
-        staged, scratch = self.materialize(df.drop(*spec.keys()), name.replace("/", "_"))
+        rows = df.drop(*spec.keys())
+        staged, scratch = self.materialize(rows, name.replace("/", "_")) if materialize else (rows, None)
         staged.write.mode("overwrite").parquet(f"{self.path(name)}/{sub}")
-        self.drop_scratch(scratch)
+        if scratch:
+            self.drop_scratch(scratch)
