@@ -9,7 +9,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from plateledger import schemas
 
@@ -20,14 +19,18 @@ class CursorTable:
     def __init__(self, store, name: str):
         self.store = store
         self.name = name
+        self._known: dict[str, object] | None = None
 
     def table(self) -> DataFrame:
         """The cursor table: workflow_key, last_loaded_id, last_loaded_ts."""
         return self.store.read(self.name, schemas.CURSORS)
 
     def _row(self, workflow: str):
-        rows = self.table().where(F.col("workflow_key") == workflow).collect()
-        return rows[0] if rows else None
+        # The table holds one tiny row per workflow; it is read once and then
+        # kept in step with every save made through this object.
+        if self._known is None:
+            self._known = {r["workflow_key"]: r for r in self.table().collect()}
+        return self._known.get(workflow)
 
     def get_id(self, workflow: str, default: int) -> int:
         row = self._row(workflow)
@@ -43,3 +46,5 @@ class CursorTable:
         row = spark.createDataFrame([(workflow, last_id, last_ts)],
                                     "workflow_key string, " + VALUE_SCHEMA)
         self.store.replace_partition(self.name, {"workflow_key": workflow}, row, materialize=False)
+        if self._known is not None:
+            self._known[workflow] = row.first()

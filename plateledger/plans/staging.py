@@ -58,9 +58,6 @@ FETCH_TABLES = {
     "stg_deliveries": ("delivery_api", "stg/deliverysystem_deliveries", "$.delivery_id"),
 }
 
-LOG_SCHEMA = "object_id string, object_value string, update_ts timestamp_ntz, load_seq bigint"
-FETCH_LOG_SCHEMA = "fetched_at timestamp_ntz, doc string, load_seq bigint"
-
 
 def _max_or(df: DataFrame, col: str, default):
     value = df.agg(F.max(col)).first()[0]
@@ -109,13 +106,17 @@ def stage_documents(store, cursors: CursorTable, workflow: str, source: DataFram
     batch, upper = keyset_batch(source, "update_ts", cursor, limit)
     if upper == cursor:
         return {"workflow": workflow, "rows": 0, "cursor": cursor}
-    writes = _document_text(workflow, batch)
-
     log = store.read(log_name, schemas.ENVELOPE_LOG)
     seq = int(_max_or(log, "load_seq", 0)) + 1
-    logged = log.where(F.col("update_ts") > F.lit(cursor).cast("timestamp_ntz")).select("object_id", "update_ts")
-    fresh = writes.join(logged.distinct(), ["object_id", "update_ts"], "left_anti")
+    cursor_lit = F.lit(cursor).cast("timestamp_ntz")
+    in_batch = (F.col("update_ts") > cursor_lit) & (F.col("update_ts") <= F.lit(upper).cast("timestamp_ntz"))
+    logged = log.where(F.col("update_ts") > cursor_lit).select("object_id", "update_ts")
+    fresh = _document_text(workflow, batch).join(logged.distinct(), ["object_id", "update_ts"], "left_anti")
     store.append(log_name, fresh.withColumn("load_seq", F.lit(seq).cast("bigint")))
+    # The batch's writes are read back from the log instead of serialising the
+    # documents a second time; a replayed batch finds them there as well.
+    writes = store.read(log_name, schemas.ENVELOPE_LOG).where(in_batch).select("object_id", "object_value",
+                                                                              "update_ts")
 
     bucket = F.pmod(F.xxhash64("object_id"), F.lit(ENVELOPE_BUCKETS)).cast("int")
     current = store.read(table, schemas.ENVELOPE_BUCKETED)

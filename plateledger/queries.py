@@ -42,10 +42,13 @@ def _warehouse(spark: SparkSession, folder: str, purpose: str) -> tuple[Warehous
     return Warehouse(spark, scratch_dir(spark, purpose)), src
 
 
-def _first_final_orders(src: Sources) -> DataFrame:
-    """Per order, its first write with a final status (by update_ts)."""
+def _first_final_orders(src: Sources, columns: list[str]) -> DataFrame:
+    """Per order, its first write with a final status (by update_ts), with ``columns``.
+
+    Only the needed columns enter the pick, so the scan reads only those.
+    """
     final = src.order_docs.where(F.col("final_status").isin(*schemas.FINAL_STATUSES))
-    return first_per_key(final, ["_id"], ["update_ts"])
+    return first_per_key(final.select("_id", "update_ts", *columns), ["_id"], ["update_ts"])
 
 
 def _restaurant_dimension(src: Sources) -> DataFrame:
@@ -172,7 +175,7 @@ def filter_trailing_days(spark: SparkSession, folder: str, as_of: dt.datetime |
 
 def filter_report_month(spark: SparkSession, folder: str, ds: dt.date = DEFAULT_DS) -> DataFrame:
     """First final write of each order whose order time is in the month of ``ds``."""
-    o = _first_final_orders(_src(spark, folder))
+    o = _first_final_orders(_src(spark, folder), ["final_status", "date"])
     return o.where((F.year("date") == ds.year) & (F.month("date") == ds.month)).select(
         F.col("_id").alias("order_key"), F.col("final_status").alias("order_status"),
         F.col("date").alias("order_ts"))
@@ -244,8 +247,8 @@ def money_arithmetic(spark: SparkSession, folder: str) -> DataFrame:
 def lookup_surrogate(spark: SparkSession, folder: str) -> DataFrame:
     """Each final order's restaurant looked up in the restaurant dimension."""
     src = _src(spark, folder)
-    orders = _first_final_orders(src).select(F.col("_id").alias("order_key"),
-                                             F.col("restaurant.id").alias("restaurant_key"))
+    orders = _first_final_orders(src, ["restaurant"]).select(F.col("_id").alias("order_key"),
+                                                             F.col("restaurant.id").alias("restaurant_key"))
     from plateledger.operators.resolve import lookup
     out = lookup(orders, _restaurant_dimension(src), "restaurant_key", "restaurant_id",
                  {"restaurant_name": "restaurant_name"}, found="found")
@@ -274,7 +277,7 @@ def resolve_until_missing(spark: SparkSession, folder: str, cut: dt.datetime = D
                                 & F.col("login").isNotNull()).select(F.col("_id").alias("user_key")).distinct()
     rests = src.restaurant_docs.where(F.col("update_ts") <= cut_lit).select(
         F.col("_id").alias("restaurant_key")).distinct()
-    cands = _first_final_orders(src).where(F.col("update_ts") <= cut_lit).select(
+    cands = _first_final_orders(src, ["user", "restaurant"]).where(F.col("update_ts") <= cut_lit).select(
         F.col("_id").alias("order_key"), "update_ts", F.col("user.id").alias("user_key"),
         F.col("restaurant.id").alias("restaurant_key"))
     marked = (cands.join(users.withColumn("_u", F.lit(True)), "user_key", "left")
@@ -314,7 +317,7 @@ def star_join(spark: SparkSession, folder: str) -> DataFrame:
     src = _src(spark, folder)
     ev = parse_bonus_events(_bonus_transactions(src)).where(F.col("parse_ok") & F.col("lines").isNotNull())
     lines = payment_lines(ev.select(F.col("id").alias("event_id"), "order_id", "lines"))
-    orders = _first_final_orders(src).select(F.col("_id").alias("order_id"), "date",
+    orders = _first_final_orders(src, ["date", "restaurant"]).select(F.col("_id").alias("order_id"), "date",
                                              F.col("restaurant.id").alias("restaurant_id"))
     rests = _restaurant_dimension(src).select("restaurant_id", "restaurant_name")
     star = lines.join(orders, "order_id", "inner").join(rests, "restaurant_id", "inner")
@@ -782,7 +785,7 @@ def orders_resolution_rounds(spark: SparkSession, folder: str, every_minutes: in
                                                          F.col("update_ts").alias("user_ready"))
     rests = first_per_key(src.restaurant_docs.where(F.col("name").isNotNull()), ["_id"], ["update_ts"]).select(
         F.col("_id").alias("restaurant_key"), F.col("update_ts").alias("restaurant_ready"))
-    cands = _first_final_orders(src).select(F.col("_id").alias("order_key"), "update_ts",
+    cands = _first_final_orders(src, ["user", "restaurant"]).select(F.col("_id").alias("order_key"), "update_ts",
                                             F.col("user.id").alias("user_key"),
                                             F.col("restaurant.id").alias("restaurant_key"))
     joined = cands.join(users, "user_key", "left").join(rests, "restaurant_key", "left")
