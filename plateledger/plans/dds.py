@@ -61,13 +61,13 @@ FCT_PRODUCT_SALES = T.StructType([
     T.StructField("product_key", T.StringType()), T.StructField("order_key", T.StringType()),
     T.StructField("count", T.IntegerType()), T.StructField("price", schemas.MONEY),
     T.StructField("total_sum", schemas.MONEY), T.StructField("bonus_payment", schemas.MONEY),
-    T.StructField("bonus_grant", schemas.MONEY)])
+    T.StructField("bonus_grant", schemas.MONEY), T.StructField("load_seq", T.LongType())])
 FCT_DELIVERIES = T.StructType([
     T.StructField("delivery_id", T.LongType()), T.StructField("order_id", T.LongType()),
     T.StructField("courier_id", T.LongType()), T.StructField("delivery_key", T.StringType()),
     T.StructField("order_key", T.StringType()), T.StructField("courier_key", T.StringType()),
     T.StructField("rate", T.IntegerType()), T.StructField("tip_sum", schemas.MONEY),
-    T.StructField("total_sum", schemas.MONEY),
+    T.StructField("total_sum", schemas.MONEY), T.StructField("load_seq", T.LongType()),
     T.StructField("order_year", T.IntegerType()), T.StructField("order_month", T.IntegerType())])
 SALES_PENDING = T.StructType([
     T.StructField("event_id", T.LongType()), T.StructField("order_key", T.StringType()),

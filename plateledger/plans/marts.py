@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from plateledger.functions import money as M
 from plateledger.operators.resolve import sized_broadcast
@@ -19,6 +20,11 @@ from plateledger.operators.resolve import sized_broadcast
 SETTLEMENT_COLUMNS = ["restaurant_id", "restaurant_name", "settlement_date", "orders_count",
                       "orders_total_sum", "orders_bonus_payment_sum", "orders_bonus_granted_sum",
                       "order_processing_fee", "restaurant_reward_sum"]
+SETTLEMENT_SCHEMA = T.StructType(
+    [T.StructField("restaurant_id", T.StringType()), T.StructField("restaurant_name", T.StringType()),
+     T.StructField("settlement_date", T.DateType()), T.StructField("orders_count", T.IntegerType())]
+    + [T.StructField(c, T.DecimalType(19, 5)) for c in SETTLEMENT_COLUMNS[4:]]
+    + [T.StructField("settlement_month", T.StringType())])
 LEDGER_COLUMNS = ["courier_id", "courier_name", "settlement_year", "settlement_month", "orders_count",
                   "orders_total_sum", "rate_avg", "order_processing_fee", "courier_order_sum",
                   "courier_tips_sum", "courier_reward_sum"]

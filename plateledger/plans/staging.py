@@ -38,8 +38,11 @@ SCHEDULED_BATCH = {
     "stg_order_orders": 10_000,
 }
 
-# Buckets of the keyed envelope tables; a merge rewrites only touched buckets.
-ENVELOPE_BUCKETS = 64
+# Rows per partition of the keyed envelope tables. Ids follow each document's
+# first version, and revisions arrive soon after a document appears, so a batch
+# touches the newest blocks and the blocks of recently created documents; a
+# merge rewrites only those.
+ID_BLOCK_ROWS = 1_000_000
 
 ID_TABLES = {
     "stg_bonus_ranks": ("loyalty_ranks", "stg/bonussystem_ranks"),
@@ -98,7 +101,8 @@ def stage_documents(store, cursors: CursorTable, workflow: str, source: DataFram
     The batch is the next ``limit`` writes by ``update_ts`` plus every write
     sharing the last time. The keyed table keeps the latest version of each
     document and the id given at its first version; the log gets every write
-    with the run's ``load_seq``. Only buckets the batch touches are rewritten.
+    with the run's ``load_seq``. The table is partitioned in blocks of ids and
+    only the blocks the batch touches are rewritten.
     """
     _, table = DOCUMENT_TABLES[workflow]
     log_name = f"{table}_log"
@@ -118,24 +122,25 @@ def stage_documents(store, cursors: CursorTable, workflow: str, source: DataFram
     writes = store.read(log_name, schemas.ENVELOPE_LOG).where(in_batch).select("object_id", "object_value",
                                                                               "update_ts")
 
-    bucket = F.pmod(F.xxhash64("object_id"), F.lit(ENVELOPE_BUCKETS)).cast("int")
-    current = store.read(table, schemas.ENVELOPE_BUCKETED)
-    latest = last_per_key(writes.withColumn("bucket", bucket), ["object_id"], ["update_ts"])
-    touched = latest.select("bucket").distinct()
-    in_touched = current.join(F.broadcast(touched), "bucket", "left_semi")
-    keep = in_touched.join(latest.select("object_id"), "object_id", "left_anti")
-    known = in_touched.select("object_id", "id")
+    current = store.read(table, schemas.ENVELOPE_BLOCKED)
+    latest = last_per_key(writes, ["object_id"], ["update_ts"])
+    known = current.select("object_id", "id").join(latest.select("object_id"), "object_id", "left_semi")
     old = latest.join(known, "object_id", "inner")
     first = first_per_key(writes.select("object_id", "update_ts"), ["object_id"], ["update_ts"])
     new_keys = first.join(known.select("object_id"), "object_id", "left_anti")
     start = int(_max_or(current, "id", 0))
     new_ids = assign_surrogate_keys(new_keys, ["update_ts", "object_id"], start=start)
     new = latest.join(new_ids.select("object_id", "id"), "object_id", "inner")
-    cols = ["id", "object_id", "object_value", "update_ts", "load_seq", "bucket"]
-    merged = (keep.select(*cols)
-              .unionByName(old.withColumn("load_seq", F.lit(seq).cast("bigint")).select(*cols))
-              .unionByName(new.withColumn("load_seq", F.lit(seq).cast("bigint")).select(*cols)))
-    store.replace_partitions(table, merged, ["bucket"])
+    block = F.floor((F.col("id") - F.lit(1)) / F.lit(ID_BLOCK_ROWS)).cast("bigint")
+    cols = ["id", "object_id", "object_value", "update_ts", "load_seq", "id_block"]
+    changed = (old.unionByName(new).withColumn("load_seq", F.lit(seq).cast("bigint"))
+               .withColumn("id_block", block).select(*cols))
+    staged_changes, scratch = store.materialize(changed, "envelope_changes")
+    touched = staged_changes.select("id_block").distinct()
+    keep = (current.join(F.broadcast(touched), "id_block", "left_semi")
+            .join(staged_changes.select("object_id"), "object_id", "left_anti").select(*cols))
+    store.replace_partitions(table, keep.unionByName(staged_changes), ["id_block"])
+    store.drop_scratch(scratch)
     cursors.save(workflow, last_ts=upper)
     return {"workflow": workflow, "rows": None, "cursor": upper}
 

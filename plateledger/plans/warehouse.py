@@ -57,6 +57,14 @@ def closure(targets) -> list[str]:
     return [s for s in ORDER if s in need]
 
 
+SETTLEMENT = "cdm/dm_settlement_report"
+
+
+def _with_month(report: DataFrame) -> DataFrame:
+    """Settlement rows with their partition column, the settlement month as 'yyyy-MM'."""
+    return report.withColumn("settlement_month", F.date_format("settlement_date", "yyyy-MM"))
+
+
 def _id_prefix(outbox: DataFrame, as_of: dt.datetime) -> int:
     """Largest outbox id whose event happened by ``as_of``: the part of an
     insertion-ordered outbox that existed then is the id prefix up to it."""
@@ -71,8 +79,6 @@ class Warehouse:
         self.stg_cursors = CursorTable(self.store, "stg/srv_wf_settings")
         self.dds_cursors = CursorTable(self.store, "dds/srv_wf_settings")
         self.log: list[dict] = []
-        self.touched: list[tuple[int, int]] = []
-        self.sales_touched: list[str] = []
 
     # ---- tables --------------------------------------------------------
     def table(self, name: str, schema=None) -> DataFrame:
@@ -210,12 +216,9 @@ class Warehouse:
         rows = dds.sales_fact_rows(classified, products)
         facts = self.dim("fct_product_sales")
         done = facts.join(classified.select("event_id"), "event_id", "left_semi").select("event_id", "position")
-        fresh, fresh_path = self.store.materialize(rows.join(done, ["event_id", "position"], "left_anti"),
-                                                   "new_sales")
-        self._append_dim("fct_product_sales", fresh)
-        touched = marts.sales_star(fresh, self.dim("dm_orders")).select("restaurant_id", "order_date").distinct()
-        self.sales_touched.append(self.store.materialize(touched, "touched_days")[1])
-        self.store.drop_scratch(fresh_path)
+        seq = int(facts.agg(F.max("load_seq")).first()[0] or 0) + 1
+        self._append_dim("fct_product_sales", rows.join(done, ["event_id", "position"], "left_anti")
+                         .withColumn("load_seq", F.lit(seq).cast("bigint")))
         still = classified.where(F.col("reason").isNotNull()).select(
             "event_id", F.col("order_id").alias("order_key"), "reason", "event_ts", "event_value")
         self.store.replace("dds/sales_pending", still)
@@ -234,56 +237,75 @@ class Warehouse:
         candidates = fresh.select("fetched_at", "doc").unionByName(pending.select("fetched_at", "doc"))
         new_facts, still = dds.delivery_fact_rows(candidates, self.dim("dm_orders"), self.dim("dm_couriers"),
                                                   self.dim("dm_deliveries"))
-        staged, scratch = self.store.materialize(
-            new_facts.join(facts.select("delivery_key"), "delivery_key", "left_anti"), "delivery_facts")
-        self._append_dim("fct_deliveries", staged.select(*dds.FCT_DELIVERIES.fieldNames()),
+        seq = int(facts.agg(F.max("load_seq")).first()[0] or 0) + 1
+        fresh = (new_facts.join(facts.select("delivery_key"), "delivery_key", "left_anti")
+                 .withColumn("load_seq", F.lit(seq).cast("bigint")))
+        self._append_dim("fct_deliveries", fresh.select(*dds.FCT_DELIVERIES.fieldNames()),
                          ["order_year", "order_month"])
-        self.touched = marts.touched_months(staged)
         self.store.replace("dds/deliveries_pending", still)
         if upper > cursor:
             self.store.append("dds/quarantine", bad)
-        self.store.drop_scratch(scratch)
         self.dds_cursors.save("fct_deliveries", last_id=upper)
 
     # ---- marts -----------------------------------------------------------
     def refresh_settlement(self) -> None:
-        """M1: recompute every restaurant-day and upsert it with every measure."""
-        report = marts.settlement_report(self.dim("fct_product_sales"), self.dim("dm_orders"),
-                                         self.dim("dm_restaurants"))
-        current = self.store.read("cdm/dm_settlement_report", None) if self.store.exists(
-            "cdm/dm_settlement_report") else None
-        if current is not None:
-            report = current.join(report.select("restaurant_id", "settlement_date"),
-                                  ["restaurant_id", "settlement_date"], "left_anti").unionByName(report)
-        self.store.replace("cdm/dm_settlement_report", report)
-
-    def refresh_settlement_touched(self) -> None:
-        """Recompute only the restaurant-days that newly loaded sales touched, every measure included."""
-        paths, self.sales_touched = self.sales_touched, []
-        if not paths:
+        """M1: the settlement mart, partitioned by settlement month.
+
+        The first refresh computes every restaurant-day. Later ones recompute
+        only the restaurant-days of sales lines loaded since the mart's own
+        cursor (facts are append-only and dimensions never change a loaded
+        row, so no other day can change) and upsert them with every measure,
+        rewriting only the months they fall in. The cursor moves after the
+        write, so a refresh cut short is redone in full by the next run.
+        """
+        facts = self.dim("fct_product_sales")
+        upper = int(facts.agg(F.max("load_seq")).first()[0] or 0)
+        if not self.store.exists(SETTLEMENT):
+            report = marts.settlement_report(facts, self.dim("dm_orders"), self.dim("dm_restaurants"))
+            self.store.replace(SETTLEMENT, _with_month(report), ["settlement_month"])
+            self.dds_cursors.save("dm_settlement_report", last_id=upper)
             return
-        touched = self.spark.read.parquet(*paths).distinct()
-        star = marts.sales_star(self.dim("fct_product_sales"), self.dim("dm_orders"))
-        facts = star.join(touched, ["restaurant_id", "order_date"], "left_semi").select(
+        cursor = self.dds_cursors.get_id("dm_settlement_report", 0)
+        if upper <= cursor:
+            return
+        star = marts.sales_star(facts, self.dim("dm_orders"))
+        touched = star.where(F.col("load_seq") > F.lit(cursor)).select("restaurant_id", "order_date").distinct()
+        lines = star.join(touched, ["restaurant_id", "order_date"], "left_semi").select(
             *dds.FCT_PRODUCT_SALES.fieldNames())
-        report = marts.settlement_report(facts, self.dim("dm_orders"), self.dim("dm_restaurants"))
-        if self.store.exists("cdm/dm_settlement_report"):
-            current = self.store.read("cdm/dm_settlement_report")
-            report = current.join(report.select("restaurant_id", "settlement_date"),
-                                  ["restaurant_id", "settlement_date"], "left_anti").unionByName(report)
-        self.store.replace("cdm/dm_settlement_report", report)
-        for p in paths:
-            self.store.drop_scratch(p)
+        report, scratch = self.store.materialize(
+            _with_month(marts.settlement_report(lines, self.dim("dm_orders"), self.dim("dm_restaurants"))),
+            "settlement_days")
+        months = [r[0] for r in report.select("settlement_month").distinct().collect()]
+        current = self.table(SETTLEMENT, marts.SETTLEMENT_SCHEMA).where(F.col("settlement_month").isin(*months))
+        kept = current.join(report.select("restaurant_id", "settlement_date"),
+                            ["restaurant_id", "settlement_date"], "left_anti")
+        self.store.replace_partitions(SETTLEMENT, kept.unionByName(report.select(*kept.columns)),
+                                      ["settlement_month"])
+        self.store.drop_scratch(scratch)
+        self.dds_cursors.save("dm_settlement_report", last_id=upper)
+
+    def settlement(self) -> DataFrame:
+        """The settlement mart's rows."""
+        return self.table(SETTLEMENT, marts.SETTLEMENT_SCHEMA).select(*marts.SETTLEMENT_COLUMNS)
 
     def refresh_ledger(self, months: list[tuple[int, int]] | None = None) -> None:
-        """M2 for each month touched by new delivery facts (or the given months)."""
-        months = sorted(set(months if months is not None else self.touched))
+        """M2 for every order month of delivery facts loaded since the ledger's cursor.
+
+        The months come from the facts themselves (their load sequence), not
+        from the run that loaded them, so facts loaded by a run that stopped
+        early still reach the ledger. ``months`` refreshes the given months.
+        """
+        facts = self.dim("fct_deliveries")
+        upper = int(facts.agg(F.max("load_seq")).first()[0] or 0)
+        if months is None:
+            cursor = self.dds_cursors.get_id("dm_courier_ledger", 0)
+            months = marts.touched_months(facts.where(F.col("load_seq") > F.lit(cursor)))
         if not months:
             return
         wanted = F.lit(False)
         for year, month in months:
             wanted = wanted | ((F.col("order_year") == year) & (F.col("order_month") == month))
-        rows = marts.courier_ledger(self.dim("fct_deliveries").where(wanted), self.dim("dm_couriers"))
+        rows = marts.courier_ledger(facts.where(wanted), self.dim("dm_couriers"))
         staged, scratch = self.store.materialize(rows, "ledger_months")
         present = {(r[0], r[1]) for r in staged.select("settlement_year", "settlement_month").distinct().collect()}
         self.store.replace_partitions("cdm/dm_courier_ledger", staged, ["settlement_year", "settlement_month"],
@@ -292,6 +314,7 @@ class Warehouse:
             if (year, month) not in present:
                 self.replace_ledger_month(dt.date(year, month, 1))
         self.store.drop_scratch(scratch)
+        self.dds_cursors.save("dm_courier_ledger", last_id=upper)
 
     def replace_ledger_month(self, ds: dt.date) -> None:
         """K6: the month of ``ds`` becomes exactly its recomputed rows; others stay."""

@@ -469,7 +469,7 @@ def stg_bonus_events(spark: SparkSession, folder: str) -> DataFrame:
 def _stg_documents(spark, folder, workflow) -> DataFrame:
     wh = _staged(spark, folder, workflow, {workflow: staging.SCHEDULED_BATCH[workflow]})
     table = staging.DOCUMENT_TABLES[workflow][1]
-    return wh.table(table, schemas.ENVELOPE_BUCKETED).select("id", "object_id", "object_value", "update_ts")
+    return wh.table(table, schemas.ENVELOPE_BLOCKED).select("id", "object_id", "object_value", "update_ts")
 
 
 def stg_order_restaurants(spark: SparkSession, folder: str) -> DataFrame:
@@ -607,7 +607,7 @@ def fct_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 def dm_settlement_report(spark: SparkSession, folder: str) -> DataFrame:
     """Daily settlement per restaurant over all loaded sales."""
     wh = _loaded(spark, folder, ["dm_settlement_report"], "dm_settlement_report")
-    return wh.table("cdm/dm_settlement_report").select(*marts.SETTLEMENT_COLUMNS)
+    return wh.settlement()
 
 
 def dm_courier_ledger(spark: SparkSession, folder: str, ds: dt.date = DEFAULT_DS) -> DataFrame:
@@ -692,6 +692,8 @@ CONTENT = {
 def _content(wh: Warehouse, name: str) -> DataFrame:
     if name == "cdm/dm_courier_ledger":
         return wh.ledger().select(*CONTENT[name])
+    if name == "cdm/dm_settlement_report":
+        return wh.settlement()
     if name.startswith("dds/"):
         return wh.dim(name[4:]).select(*CONTENT[name])
     return wh.table(name).select(*CONTENT[name])

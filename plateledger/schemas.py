@@ -114,7 +114,7 @@ CURSORS = T.StructType([
 FINAL_STATUSES = ("CLOSED", "CANCELLED")
 BONUS_TRANSACTION = "bonus_transaction"
 
-ENVELOPE_BUCKETED = T.StructType(ENVELOPE.fields + [T.StructField("bucket", T.IntegerType())])
+ENVELOPE_BLOCKED = T.StructType(ENVELOPE.fields + [T.StructField("id_block", T.LongType())])
 
 # Append-only log of staged document writes; consumers read past their load_seq.
 ENVELOPE_LOG = T.StructType([

@@ -135,7 +135,7 @@ def test_one_order_end_to_end(spark):
     _write_sources(spark, folder)
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="warehouse-"))
     wh.run(Sources(spark, folder))
-    s = wh.table("cdm/dm_settlement_report").collect()
+    s = wh.settlement().collect()
     assert len(s) == 1
     s = s[0]
     assert (s.restaurant_id, s.settlement_date, s.orders_count) == ("r1", dt.date(2024, 1, 31), 1)
@@ -186,3 +186,27 @@ def test_replacing_a_month_without_facts_empties_it(spark):
     wh.replace_ledger_month(dt.date(2024, 3, 1))
     months = sorted((r.settlement_year, r.settlement_month) for r in wh.ledger().collect())
     assert months == [(2024, 4)]
+
+
+def test_late_sales_refresh_every_measure_of_a_settled_day(spark):
+    folder = tempfile.mkdtemp(prefix="sources-")
+    _write_sources(spark, folder)
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="warehouse-"))
+    wh.run(Sources(spark, folder))
+    first = wh.settlement().first()
+    outbox = spark.read.parquet(f"{folder}/bonus_outbox.parquet")
+    # A second, made-up sale for the same order arrives after the day was settled.
+    more = ('{"user_id": 1, "order_id": "o1", "order_date": "2024-01-31 23:50:00", "product_payments": ['
+            '{"product_id": "p2", "product_name": "Tea", "price": 150.50, "quantity": 2, "product_cost": 301, '
+            '"bonus_payment": 1, "bonus_grant": 3}]}')
+    extra = spark.createDataFrame([(2, dt.datetime(2024, 2, 1, 1), "bonus_transaction", more)], schemas.BONUS_OUTBOX)
+    outbox.unionByName(extra).coalesce(1).write.mode("overwrite").parquet(f"{folder}/bonus_outbox_next.parquet")
+    nxt = Sources(spark, folder).replacing(bonus_outbox=spark.read.parquet(f"{folder}/bonus_outbox_next.parquet"))
+    wh.run(nxt)
+    rows = wh.settlement().collect()
+    assert len(rows) == 1
+    s = rows[0]
+    assert s.orders_count == 1
+    assert s.orders_total_sum == first.orders_total_sum + D("301")
+    assert s.order_processing_fee == (first.orders_total_sum + D("301")) * D("0.25")
+    assert s.orders_bonus_payment_sum == first.orders_bonus_payment_sum + D("1")
