@@ -645,8 +645,14 @@ def deliveries_pending(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Rule violations per source and rule across the raw inputs."""
-    return quality.quality_report(_src(spark, folder))
+    """Rule violations per source and rule across the raw inputs.
+
+    Failing rows are first written to a quarantine table with their rule
+    names; the report counts from that table.
+    """
+    store = TableStore(spark, scratch_dir(spark, "load_quality_report"))
+    store.append("quarantine", quality.quarantine_rows(_src(spark, folder)))
+    return quality.count_violations(store.read("quarantine"))
 
 
 def check_required(spark: SparkSession, folder: str) -> DataFrame:
