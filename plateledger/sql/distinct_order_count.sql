@@ -60,16 +60,16 @@ WITH final_orders AS (
                          = round(TRY_CAST(json_extract(line, '$.bonus_grant')::VARCHAR AS DECIMAL(38, 18)), 2)
                 THEN TRY_CAST(json_extract(line, '$.bonus_grant')::VARCHAR AS DECIMAL(14, 2)) END AS bonus_grant
     FROM lines
-), judged AS (
+), checked_lines AS (
     SELECT t.*, p.product_id IS NOT NULL AS known,
            coalesce(shape_ok, false) AND quantity IS NOT NULL AND price >= 0 AND total_sum >= 0
                AND bonus_payment >= 0 AND bonus_grant >= 0 AS line_ok
     FROM typed t LEFT JOIN products p ON p.product_id = t.product_id
 ), loaded_events AS (
-    SELECT event_id FROM judged GROUP BY event_id HAVING bool_and(coalesce(line_ok, false)) AND bool_and(known)
+    SELECT event_id FROM checked_lines GROUP BY event_id HAVING bool_and(coalesce(line_ok, false)) AND bool_and(known)
 ), facts AS (
     SELECT j.*, o.restaurant_key, CAST(o.order_ts AS DATE) AS order_date
-    FROM judged j JOIN loaded_events USING (event_id) JOIN dm_orders o ON o.order_key = j.order_id
+    FROM checked_lines j JOIN loaded_events USING (event_id) JOIN dm_orders o ON o.order_key = j.order_id
 )
 SELECT restaurant_key, order_date, count(DISTINCT order_id) AS orders, count(*) AS lines
 FROM facts GROUP BY ALL
