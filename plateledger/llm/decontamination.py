@@ -14,6 +14,7 @@ import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -68,7 +69,7 @@ class ItemIndex:
     def search(self, words: list[str], threshold: float) -> dict[int, float]:
         """Items (by position in the index) whose best score against any passage reaches ``threshold``."""
         best: dict[int, float] = {}
-        known = np.fromiter((self.terms.get(w, 0) for w in words), dtype=np.int64, count=len(words))
+        known = np.fromiter(map(self.terms.get, words, repeat(0)), dtype=np.int64, count=len(words))
         at = np.flatnonzero(known)
         if not len(at) or not self.ids:
             return best

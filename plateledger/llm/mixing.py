@@ -106,11 +106,14 @@ QUALITY_TARGETS = {"good": 0.8, "poor": 0.2}
 
 
 def quality_labels(spark, folder: str) -> DataFrame:
-    """Labelled documents with their quality as the domain."""
-    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    """Up to TRAINING_ROWS labelled documents with their quality as the domain.
+
+    The labels are drawn before their texts are looked up, so only those texts move.
+    """
     domain = F.when(F.col("quality") == 1, "good").when(F.col("quality") == 0, "poor")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", domain.alias("domain")).where("domain IS NOT NULL")
     texts = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    return labels.select("doc_id", domain.alias("domain")).join(texts, "doc_id")
+    return labels.orderBy(F.xxhash64("doc_id"), "domain").limit(TRAINING_ROWS).join(texts, "doc_id")
 
 
 def mixing_rates(spark, folder: str) -> DataFrame:
