@@ -20,8 +20,7 @@ from plateledger.session import scratch_dir
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose toxicity score is below 0.5."""
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
-    tagger = train(docs.select("doc_id", "text").join(labels, "doc_id"))
-    return score_documents(docs, tagger).where("toxic_score < 0.5").select(docs.columns)
+    return score_documents(docs, train(docs, labels)).where("toxic_score < 0.5").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -85,18 +85,23 @@ def blocks(html: str) -> list[tuple[str, bool, bool, str]]:
     return out
 
 
-def style_nodes(html: str) -> list[tuple[str, int, int]]:
-    """``(path, content, layout)`` of a page: hashes of what each path holds and of its run of blocks."""
+def style_nodes(html: str) -> list[tuple[int, str, int, int]]:
+    """``(page, path, content, layout)``: hashes of the main text and of what each path holds, and its number of blocks."""
+    parsed = blocks(html)
+    page = xxhash.xxh3_64_intdigest(chosen_text(parsed, ())) >> 1
     found: dict[str, list[str]] = {}
-    for path, _, _, text in blocks(html):
+    for path, _, _, text in parsed:
         found.setdefault(path, []).append(text)
-    return [(p, xxhash.xxh3_64_intdigest("\n".join(t)) >> 1, len(t)) for p, t in found.items()]
+    return [(page, p, xxhash.xxh3_64_intdigest("\n".join(t)) >> 1, len(t)) for p, t in found.items()]
 
 
 def main_text(html: str | None, dull: list[str] | None = None) -> str:
     """Article text of a page without the branches in ``dull``; pages without an article element use all other text."""
-    cut = tuple(f"{p}/" for p in dull or ())
-    left = [b for b in blocks(html or "") if not b[2] and not (cut and f"{b[0]}/".startswith(cut))]
+    return chosen_text(blocks(html or ""), tuple(f"{p}/" for p in dull or ()))
+
+
+def chosen_text(parsed: list[tuple[str, bool, bool, str]], cut: tuple[str, ...]) -> str:
+    left = [b for b in parsed if not b[2] and not (cut and f"{b[0]}/".startswith(cut))]
     inside = [b for b in left if b[1]]
     return " ".join(text for _, _, _, text in inside or left)
 
@@ -105,19 +110,21 @@ def dull_branches(pages: DataFrame, least_pages: int = 5, least: float = 0.3) ->
     """``(host, dull)``: the paths of each site whose importance is below ``least``.
 
     A path's importance is the larger entropy of its contents and of its layout over
-    the site's different pages, as a part of the highest possible. Paths on fewer than
+    the site's pages, as a part of the highest possible. Pages with the same main text
+    count once, so copies of an article do not make it dull. Paths on fewer than
     ``least_pages`` pages are never dull.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(h, k, *node) for h, k, t in zip(*(c.to_pylist() for c in batch.columns)) for node in style_nodes(t)]
+            rows = [(h, *node) for h, t in zip(*(c.to_pylist() for c in batch.columns)) for node in style_nodes(t)]
             columns = list(zip(*rows)) or [[]] * 5
             yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, (
                 pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64()))], names=["host", "page", "path", "content", "layout"])
 
-    rows = pages.where("host IS NOT NULL AND html IS NOT NULL").select("host", F.xxhash64("html").alias("page"), "html")
-    nodes = rows.mapInArrow(run, "host string, page long, path string, content long, layout long").distinct()
+    rows = pages.where("host IS NOT NULL AND html IS NOT NULL").select("host", "html")
+    nodes = rows.mapInArrow(run, "host string, page long, path string, content long, layout long")
+    nodes = nodes.groupBy("host", "page", "path").agg(F.min("content").alias("content"), F.min("layout").alias("layout"))
     seen = nodes.select("host", "path", F.explode(F.array(
         F.struct(F.lit("content").alias("kind"), F.col("content").alias("value")),
         F.struct(F.lit("layout").alias("kind"), F.col("layout").alias("value")))).alias("x"))

@@ -78,19 +78,26 @@ def labelled_strings(docs: DataFrame, secret_docs: int = SECRET_DOCS, plain_docs
 def markov_ratio(samples: DataFrame) -> list[float]:
     """Log-likelihood ratio (random to ordinary) of each character pair, in alphabet order.
 
-    ``samples(sample, secret)`` are labelled strings. Pairs are counted with one added
-    to each; characters beyond the alphabet are skipped. The result has a fixed size.
+    ``samples(sample, secret)`` are labelled strings; characters beyond the
+    alphabet are skipped. The result has a fixed size.
     """
     size = len(ALPHABET)
     places = F.sequence(F.lit(1), F.length("sample") - 1)
     pairs = (samples.where(F.length("sample") > 1).select("secret", "sample", F.explode(places).alias("i"))
              .select("secret", F.expr(f"instr('{ALPHABET}', substring(sample, i, 1))").alias("a"),
                      F.expr(f"instr('{ALPHABET}', substring(sample, i + 1, 1))").alias("b")))
-    counts = {True: [[1.0] * size for _ in range(size)], False: [[1.0] * size for _ in range(size)]}
+    counts = {known: [[0] * size for _ in range(size)] for known in (True, False)}
     for row in pairs.where("a > 0 AND b > 0 AND secret IS NOT NULL").groupBy("secret", "a", "b").count().collect():
-        counts[row.secret][row.a - 1][row.b - 1] += row["count"]
-    return [math.log(r / sum(random)) - math.log(o / sum(ordinary))
-            for random, ordinary in zip(counts[True], counts[False]) for r, o in zip(random, ordinary)]
+        counts[row.secret][row.a - 1][row.b - 1] = row["count"]
+    random, ordinary = (_chances(counts[known]) for known in (True, False))
+    return [math.log(r / o) for r, o in zip(random, ordinary)]
+
+
+def _chances(counts: list[list[int]], trust: float = 5.0) -> list[float]:
+    """Chance of each next character, leaning on its overall frequency where a pair is rare."""
+    total = sum(map(sum, counts))
+    overall = [(sum(column) + 0.5) / (total + 0.5 * len(counts)) for column in zip(*counts)]
+    return [(n + trust * p) / (sum(row) + trust) for row in counts for n, p in zip(row, overall)]
 
 
 def _score(word: Column, ratio: Column) -> Column:

@@ -220,16 +220,17 @@ class ToxicTagger:
         return float(1 / (1 + np.exp(-z))), [s for s, p in zip(spans, chances) if p >= 0.5]
 
 
-def train(labelled: DataFrame, most: int = TRAINING_ROWS) -> ToxicTagger:
-    """Fit a tagger on up to ``most`` rows of ``labelled(doc_id, text, toxic)``.
+def train(docs: DataFrame, labels: DataFrame, most: int = TRAINING_ROWS) -> ToxicTagger:
+    """Fit a tagger on ``docs(doc_id, text)`` and up to ``most`` rows of ``labels(doc_id, toxic)``.
 
-    The rows with the smallest id hashes are taken, each distinct text once. Rows
-    without a text or label are skipped; without any rows the scores are constant.
+    The labels with the smallest id hashes are drawn before their texts are looked up,
+    and each distinct text is used once. Rows without a text or label are skipped;
+    without any rows the scores are constant.
     """
-    rows = (labelled.where("text IS NOT NULL AND toxic IS NOT NULL")
-            .select("text", F.col("toxic").cast("int").alias("toxic"), F.xxhash64("doc_id").alias("draw"))
-            .orderBy("draw", "text").limit(most).select("text", "toxic").toArrow())
-    texts = dict(zip(rows["text"].to_pylist(), rows["toxic"].to_pylist()))
+    drawn = (labels.where("toxic IS NOT NULL").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+             .orderBy(F.xxhash64("doc_id"), "toxic").limit(most))
+    rows = docs.where("text IS NOT NULL").select("doc_id", "text").join(drawn, "doc_id").select("text", "toxic").toArrow()
+    texts = dict(sorted(zip(rows["text"].to_pylist(), rows["toxic"].to_pylist())))
     return ToxicTagger().fit(texts, [y == 1 for y in texts.values()])
 
 
@@ -259,7 +260,7 @@ def toxicity_scores(spark, folder: str) -> DataFrame:
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
-    tagger = train(docs.join(labels.where(~held_out), "doc_id"))
+    tagger = train(docs, labels.where(~held_out))
     found = score_documents(docs, tagger)
     return found.select("doc_id", held_out.alias("held_out"), F.col("toxic_score").alias("score"),
                         (F.col("toxic_score") >= 0.5).cast("int").alias("predicted"),
