@@ -1,10 +1,8 @@
 """Key resolution against dimensions (J1-J5) and the star join (J6).
 
 Dimensions are unique per business key, so a lookup never multiplies rows. A
-dimension is broadcast only when its size is known to be small: either counted
-against a row bound, or measured by adaptive execution after its shuffle
-stage; larger ones are joined by shuffle, where adaptive execution splits
-skewed keys.
+dimension is broadcast only when adaptive execution has measured it to be small;
+larger ones are joined by shuffle, where adaptive execution splits skewed keys.
 """
 
 from __future__ import annotations
@@ -12,32 +10,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension (in rows) that is shipped whole to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def sized_broadcast(dim: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``dim`` marked for broadcast when it has at most ``limit`` rows, else as is."""
-    n = dim.limit(limit + 1).count()
-    return F.broadcast(dim) if n <= limit else dim
-
 
 def lookup(df: DataFrame, dim: DataFrame, left_key: str, dim_key: str,
-           take: dict[str, str], found: str | None = None, broadcast_check: bool = False) -> DataFrame:
+           take: dict[str, str], found: str | None = None) -> DataFrame:
     """Left join to a dimension that is unique per ``dim_key`` (J1).
 
     ``take`` maps dimension columns to output names. ``found`` names a boolean
     column that tells whether the key matched. Rows are never added or dropped.
-    By default the join strategy is left to the planner, whose adaptive
-    execution broadcasts a side only after measuring it at run time;
-    ``broadcast_check`` counts the dimension first and forces the broadcast.
+    The join strategy is left to the planner, whose adaptive execution
+    broadcasts a side only after measuring it at run time.
     """
     cols = [F.col(dim_key).alias("_lk")] + [F.col(src).alias(dst) for src, dst in take.items()]
     if found:
         cols.append(F.lit(True).alias(found))
     side = dim.select(*cols)
-    if broadcast_check:
-        side = sized_broadcast(side)
     out = df.join(side, df[left_key] == side["_lk"], "left").drop("_lk")
     if found:
         out = out.withColumn(found, F.coalesce(F.col(found), F.lit(False)))

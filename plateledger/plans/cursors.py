@@ -48,3 +48,8 @@ class CursorTable:
         self.store.replace_partition(self.name, {"workflow_key": workflow}, row, materialize=False)
         if self._known is not None:
             self._known[workflow] = row.first()
+
+    def start(self, workflow: str, last_id: int | None = None, last_ts: dt.datetime | None = None) -> None:
+        """Save the default position of a workflow that has none yet, as for an empty source."""
+        if self._row(workflow) is None:
+            self.save(workflow, last_id=last_id, last_ts=last_ts)

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from plateledger.functions import money as M
-from plateledger.operators.resolve import sized_broadcast
 
 SETTLEMENT_COLUMNS = ["restaurant_id", "restaurant_name", "settlement_date", "orders_count",
                       "orders_total_sum", "orders_bonus_payment_sum", "orders_bonus_granted_sum",
@@ -42,7 +41,7 @@ def sales_star(facts: DataFrame, orders: DataFrame, timestamps: DataFrame | None
     star = facts.join(o, "order_id", "inner")
     if timestamps is not None:
         t = timestamps.select(F.col("id").alias("timestamp_id"), F.col("date").alias("order_date"))
-        star = star.join(sized_broadcast(t), "timestamp_id", "inner")
+        star = star.join(t, "timestamp_id", "inner")
     else:
         star = star.withColumn("order_date", F.to_date("order_ts"))
     return star

@@ -79,6 +79,7 @@ def stage_id_rows(store, cursors: CursorTable, workflow: str, source: DataFrame,
     cursor = cursors.get_id(workflow, DEFAULT_ID_CURSOR)
     batch, upper = keyset_batch(source, "id", cursor, limit)
     if upper == cursor:
+        cursors.start(workflow, last_id=cursor)
         return {"workflow": workflow, "rows": 0, "cursor": cursor}
     target = store.read(table, source.schema)
     tail = target.where(F.col("id") > F.lit(cursor))
@@ -109,6 +110,7 @@ def stage_documents(store, cursors: CursorTable, workflow: str, source: DataFram
     cursor = cursors.get_ts(workflow, DEFAULT_TIME_CURSOR)
     batch, upper = keyset_batch(source, "update_ts", cursor, limit)
     if upper == cursor:
+        cursors.start(workflow, last_ts=cursor)
         return {"workflow": workflow, "rows": 0, "cursor": cursor}
     log = store.read(log_name, schemas.ENVELOPE_LOG)
     seq = int(_max_or(log, "load_seq", 0)) + 1
@@ -159,24 +161,30 @@ def fetch_keyed(fetch: DataFrame, key_path: str) -> DataFrame:
 def stage_fetches(store, workflow: str, fetches: DataFrame, as_of: dt.datetime | None = None) -> dict:
     """Stage API fetches up to ``as_of`` (L7, L8).
 
-    Every fetch not yet logged is appended to the fetch log (for the dimension
-    loads); the latest one replaces the snapshot table. The snapshot is
-    materialised before the overwrite, so a failed fetch leaves the previous
-    snapshot in place.
+    Every document not yet logged for its fetch is appended to the fetch log (for
+    the dimension loads), so a fetch may arrive in parts. All logged documents of
+    the latest fetch make the snapshot table, which is rewritten only if that
+    fetch has grown.
     """
     _, table, key_path = FETCH_TABLES[workflow]
     log_name = f"{table}_log"
     if as_of is not None:
         fetches = fetches.where(F.col("fetched_at") <= F.lit(as_of).cast("timestamp_ntz"))
-    latest = _max_or(fetches, "fetched_at", None)
-    if latest is None:
-        return {"workflow": workflow, "fetch": None}
     log = store.read(log_name, schemas.FETCH_LOG)
     seq = int(_max_or(log, "load_seq", 0)) + 1
-    fresh = fetches.join(log.select("fetched_at").distinct(), "fetched_at", "left_anti")
-    store.append(log_name, fresh.select("fetched_at", "doc", F.lit(seq).cast("bigint").alias("load_seq")))
-    snapshot = fetch_keyed(fetches.where(F.col("fetched_at") == F.lit(latest)), key_path)
-    store.replace(table, snapshot)
+    logged = log.select("fetched_at", "doc").distinct()
+    fresh, scratch = store.materialize(fetches.join(logged, ["fetched_at", "doc"], "left_anti").select(
+        "fetched_at", "doc", F.lit(seq).cast("bigint").alias("load_seq")), "fetched")
+    newest = _max_or(fresh, "fetched_at", None)
+    before = _max_or(log, "fetched_at", None)
+    if newest is not None:
+        store.append(log_name, fresh)
+    latest = max((t for t in (newest, before) if t is not None), default=None)
+    # A part of the latest fetch, or a stop before the snapshot was written, makes it out of date.
+    if latest is not None and (newest == latest or not store.exists(table)):
+        rows = store.read(log_name, schemas.FETCH_LOG).where(F.col("fetched_at") == F.lit(latest))
+        store.replace(table, fetch_keyed(rows, key_path))
+    store.drop_scratch(scratch)
     return {"workflow": workflow, "fetch": latest}
 
 

@@ -205,7 +205,10 @@ class Warehouse:
         staged = self.store.read("stg/bonussystem_events", schemas.BONUS_OUTBOX)
         upper = staged.agg(F.max("id")).first()[0]
         upper = cursor if upper is None else int(upper)
-        pending = self.dim("sales_pending")
+        # Events past the cursor are read from staging, also if a stopped run already kept them.
+        pending = self.dim("sales_pending").where(F.col("event_id") <= F.lit(cursor))
+        if upper <= cursor and pending.isEmpty():
+            return
         new_events = dds.sales_events(staged.where(F.col("id") > F.lit(cursor)))
         retry = pending.select(F.col("event_id").alias("id"), "event_ts",
                                F.lit(schemas.BONUS_TRANSACTION).alias("event_type"), "event_value")
@@ -225,6 +228,27 @@ class Warehouse:
         self.store.drop_scratch(scratch)
         self.dds_cursors.save("fct_product_sales", last_id=upper)
 
+    def add_late_events(self, batch: DataFrame) -> None:
+        """Take in outbox rows whose ids lie behind the cursors, which the id-cursor loads pass over.
+
+        Those behind the fact load's cursor are kept as pending first, so a stop in
+        between loses nothing and a repeated call adds nothing.
+        """
+        staged = self.store.read("stg/bonussystem_events", schemas.BONUS_OUTBOX)
+        behind = batch.where(F.col("id") <= F.lit(self.stg_cursors.get_id("stg_bonus_events", staging.DEFAULT_ID_CURSOR)))
+        late, scratch = self.store.materialize(behind.join(staged.select("id"), "id", "left_anti").dropDuplicates(["id"])
+                                               .select(*schemas.BONUS_OUTBOX.fieldNames()), "late_events")
+        if not late.isEmpty():
+            pending = self.dim("sales_pending")
+            passed = late.where((F.col("id") <= F.lit(self.dds_cursors.get_id("fct_product_sales", -1)))
+                                & (F.col("event_type") == schemas.BONUS_TRANSACTION))
+            new = passed.select(F.col("id").alias("event_id"), F.lit(None).cast("string").alias("order_key"),
+                                F.lit("late").alias("reason"), "event_ts", "event_value").join(
+                pending.select("event_id"), "event_id", "left_anti")
+            self.store.replace("dds/sales_pending", pending.unionByName(new))
+            self.store.append("stg/bonussystem_events", late)
+        self.store.drop_scratch(scratch)
+
     def load_fct_deliveries(self) -> None:
         """first valid document per delivery; resolved ones load, others stay pending."""
         batch, cursor, upper = self._increment("fct_deliveries", "stg/deliverysystem_deliveries_log")

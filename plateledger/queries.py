@@ -706,8 +706,12 @@ def _content(wh: Warehouse, name: str) -> DataFrame:
 
 
 def _summary(wh: Warehouse) -> DataFrame:
-    rows = [(name.split("/")[0], name.split("/")[1], _content(wh, name).count()) for name in CONTENT]
-    return wh.spark.createDataFrame(rows, "layer string, table_name string, row_count bigint")
+    """Rows in each staging, dimension, fact and mart table, named by the job that fills it."""
+    staged = {job: spec[1] for jobs in (staging.ID_TABLES, staging.DOCUMENT_TABLES, staging.FETCH_TABLES)
+              for job, spec in jobs.items()}
+    rows = [(job, wh.store.read(table).count() if wh.store.exists(table) else 0) for job, table in staged.items()]
+    rows += [(name.split("/")[1], _content(wh, name).count()) for name in CONTENT]
+    return wh.spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
 def warehouse_full_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -716,19 +720,8 @@ def warehouse_full_load(spark: SparkSession, folder: str) -> DataFrame:
     return _summary(wh)
 
 
-def _compare(reference: Warehouse, other: Warehouse) -> DataFrame:
-    """Per table: rows in each warehouse and whether their contents are equal."""
-    rows = []
-    for name in CONTENT:
-        a, b = _content(reference, name), _content(other, name)
-        same = a.exceptAll(b).limit(1).count() == 0 and b.exceptAll(a).limit(1).count() == 0
-        rows.append((name, a.count(), b.count(), same))
-    return reference.spark.createDataFrame(
-        rows, "table_name string, rows_single_load bigint, rows_compared bigint, same boolean")
-
-
-def warehouse_incremental_run(spark: SparkSession, folder: str, cut: dt.datetime | None = None) -> DataFrame:
-    """Two runs split at ``cut`` against one full load: per table, equal or not.
+def split_load(spark: SparkSession, folder: str, cut: dt.datetime | None = None) -> Warehouse:
+    """A warehouse loaded in two runs split at ``cut`` (default: half way through the order writes).
 
     The first run sees only data written up to ``cut`` (order-system writes and
     API fetches); the second run sees everything. The split warehouse must end
@@ -738,25 +731,28 @@ def warehouse_incremental_run(spark: SparkSession, folder: str, cut: dt.datetime
     if cut is None:
         lo, hi = src.order_docs.agg(F.min("update_ts"), F.max("update_ts")).first()
         cut = lo + (hi - lo) / 2
-    single = _loaded(spark, folder, None, "single_load")
     split = Warehouse(spark, scratch_dir(spark, "split_load"))
     split.run(src, as_of=cut)
     split.run(src)
-    return _compare(single, split)
+    return split
+
+
+def warehouse_incremental_run(spark: SparkSession, folder: str, cut: dt.datetime | None = None) -> DataFrame:
+    """Row counts of every table after two runs split at ``cut``."""
+    return _summary(split_load(spark, folder, cut))
 
 
 class _StopBeforeCursor(RuntimeError):
     pass
 
 
-def warehouse_restart_after_failure(spark: SparkSession, folder: str, workflow: str = "fct_deliveries") -> DataFrame:
+def restarted_load(spark: SparkSession, folder: str, workflow: str = "fct_deliveries") -> Warehouse:
     """A run that stops between a data write and its cursor write, then reruns.
 
     The failed step's data is written but its cursor is not; the rerun must
     leave the warehouse equal to one clean load (no lost, no doubled rows).
     """
     src = _src(spark, folder)
-    single = _loaded(spark, folder, None, "clean_load")
     crashed = Warehouse(spark, scratch_dir(spark, "restarted_load"))
     for cursors in (crashed.stg_cursors, crashed.dds_cursors):
         original = cursors.save
@@ -773,7 +769,12 @@ def warehouse_restart_after_failure(spark: SparkSession, folder: str, workflow:
     for cursors in (crashed.stg_cursors, crashed.dds_cursors):
         del cursors.save
     crashed.run(src)
-    return _compare(single, crashed)
+    return crashed
+
+
+def warehouse_restart_after_failure(spark: SparkSession, folder: str, workflow: str = "fct_deliveries") -> DataFrame:
+    """Row counts of every table after a run that stopped before a cursor write, and its rerun."""
+    return _summary(restarted_load(spark, folder, workflow))
 
 
 def orders_resolution_rounds(spark: SparkSession, folder: str, every_minutes: int = 15) -> DataFrame:

@@ -59,27 +59,38 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._replaced: dict[str, list[str]] = {}
+
+    def _generation(self, name: str) -> int:
+        """Number of the newest complete replacement of a table; 0 for the table as first written."""
+        fs, pattern = _hadoop_path(self.spark, f"{self.root}/{name}@*/_SUCCESS")
+        found = fs.globStatus(pattern) or []
+        return max((int(f.getPath().getParent().getName().rpartition("@")[2]) for f in found), default=0)
 
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        """Folder of the table's current content."""
+        n = self._generation(name)
+        return f"{self.root}/{name}@{n}" if n else f"{self.root}/{name}"
 
     def exists(self, name: str) -> bool:
         fs, hpath = _hadoop_path(self.spark, self.path(name))
         return bool(fs.exists(hpath))
 
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
-        """The table, or an empty frame of ``schema`` when it was never written."""
+        """The table, or an empty frame of ``schema`` when it holds no file yet.
+
+        A table that lacks a column of ``schema`` raises an error.
+        """
+        path = self.path(name)
         try:
-            if not self.exists(name):
-                raise FileNotFoundError(name)
-            df = self.spark.read.option("basePath", self.path(name)).parquet(self.path(name))
-            if schema is not None:
-                df = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
-            return df
-        except (FileNotFoundError, AnalysisException):
-            if schema is None:
+            df = self.spark.read.option("basePath", path).parquet(path)
+        except AnalysisException as error:
+            if schema is None or error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
                 raise
             return self.spark.createDataFrame([], schema)
+        if schema is not None:
+            df = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+        return df
 
     def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
         writer = df.write.mode("append")
@@ -108,15 +119,20 @@ class TableStore:
     def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
         """Replace the whole table with ``df`` (which may read the table itself).
 
-        The new content is materialised first, so a failure while computing it
-        leaves the previous table in place.
+        The new content is written beside the old and becomes current once it is
+        complete, so a stop at any point leaves one whole table. Replacements
+        made by this store are removed when two newer ones exist.
         """
-        staged, scratch = self.materialize(df, name.replace("/", "_"))
-        writer = staged.write.mode("overwrite")
+        path = f"{self.root}/{name}@{self._generation(name) + 1}"
+        writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
-        self.drop_scratch(scratch)
+        writer.parquet(path)
+        made = self._replaced.setdefault(name, [])
+        made.append(path)
+        if len(made) > 2:
+            fs, old = _hadoop_path(self.spark, made.pop(0))
+            fs.delete(old, True)
 
     def replace_partitions(self, name: str, df: DataFrame, partition_by: list[str],
                            materialize: bool = True) -> None:

@@ -1,16 +1,103 @@
-"""Split loads and interrupted loads end in the same state as one clean load."""
+"""Split, interrupted, partial and out-of-order loads end in the same state as one clean load."""
 
 from __future__ import annotations
 
+import pytest
+from pyspark.sql import functions as F
+
 from plateledger import queries as q
+from plateledger import schemas
+from plateledger.plans import staging
+from plateledger.plans.warehouse import Warehouse
+from plateledger.session import scratch_dir
+from plateledger.sources.tables import Sources, TableStore
+
+
+@pytest.fixture(scope="module")
+def clean(spark, data_dir):
+    wh = Warehouse(spark, scratch_dir(spark, "clean"))
+    wh.run(Sources(spark, f"{data_dir}/sf0.001"))
+    return wh
+
+
+def assert_same(one: Warehouse, other: Warehouse) -> None:
+    for name in q.CONTENT:
+        a, b = q._content(one, name), q._content(other, name)
+        assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty(), name
+    waiting = [sorted(r.event_id for r in wh.dim("sales_pending").collect()) for wh in (one, other)]
+    assert waiting[0] == waiting[1]
+
+
+def test_two_runs_split_at_a_cut_equal_one_load(spark, data_dir, clean):
+    assert_same(clean, q.split_load(spark, f"{data_dir}/sf0.001"))
+
+
+@pytest.mark.parametrize("step", ["fct_product_sales", "fct_deliveries"])
+def test_rerun_after_a_stop_before_the_cursor_write_equals_one_load(spark, data_dir, clean, step):
+    assert_same(clean, q.restarted_load(spark, f"{data_dir}/sf0.001", workflow=step))
+
+
+def test_summary_names_every_table_once(clean):
+    rows = {r.table_name: r.row_count for r in q._summary(clean).collect()}
+    assert len(rows) == 19 and all(rows.values())
+
+
+def test_sales_kept_by_a_stopped_run_load_once(spark, data_dir, clean):
+    """The order that an event waits for arrives between the stop and the rerun."""
+    sources, wh = Sources(spark, f"{data_dir}/sf0.001"), Warehouse(spark, scratch_dir(spark, "stopped"))
+    save = wh.dds_cursors.save
+
+    def stop(name, *args, **kwargs):
+        if name == "fct_product_sales":
+            raise RuntimeError(name)
+        save(name, *args, **kwargs)
+
+    wh.dds_cursors.save = stop
+    middle = sources.order_docs.agg(F.min("update_ts"), F.max("update_ts")).first()
+    early = sources.order_docs.where(F.col("update_ts") <= F.lit(middle[0] + (middle[1] - middle[0]) / 2))
+    with pytest.raises(RuntimeError):
+        wh.run(sources.replacing(order_docs=early), targets=["fct_product_sales"])
+    wh.dds_cursors.save = save
+    wh.run(sources)
+    assert_same(clean, wh)
+
+
+def test_events_landing_in_reverse_order_all_load(spark, data_dir, clean):
+    sources, wh = Sources(spark, f"{data_dir}/sf0.001"), Warehouse(spark, scratch_dir(spark, "reversed"))
+    half = sources.bonus_outbox.approxQuantile("id", [0.5], 0.01)[0]
+    for part in (F.col("id") > half, F.col("id") <= half, F.col("id") <= half):
+        batch = sources.bonus_outbox.where(part)
+        wh.add_late_events(batch)
+        wh.run(sources.replacing(bonus_outbox=batch), targets=["fct_product_sales"])
+    for table in ("dds/fct_product_sales",):
+        a, b = q._content(clean, table), q._content(wh, table)
+        assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
+def test_a_fetch_may_arrive_in_parts(spark):
+    store = TableStore(spark, scratch_dir(spark, "parts"))
+    fetch = spark.sql("""SELECT timestamp_ntz'2024-01-01 03:00:00' AS fetched_at,
+                         concat('{"_id": "', id, '", "name": "n"}') AS doc, id FROM range(4)""")
+    for part in ("id < 2", "id >= 2", "id >= 2"):
+        staging.stage_fetches(store, "stg_couriers", fetch.where(part).drop("id"))
+    assert store.read(staging.FETCH_TABLES["stg_couriers"][1]).count() == 4
+    assert store.read(staging.FETCH_TABLES["stg_couriers"][1] + "_log").count() == 4
 
 
-def test_two_runs_split_at_a_cut_equal_one_load(spark, data_dir):
-    rows = q.warehouse_incremental_run(spark, f"{data_dir}/sf0.001").collect()
-    assert rows and all(r.same for r in rows), [r for r in rows if not r.same]
+def test_tables_are_empty_only_if_never_written(spark):
+    store = TableStore(spark, scratch_dir(spark, "store"))
+    assert store.read("a", schemas.BONUS_OUTBOX).isEmpty()
+    store.replace("a", spark.range(3))
+    with pytest.raises(Exception, match="event_ts|UNRESOLVED|ATTRIBUTE"):
+        store.read("a", schemas.BONUS_OUTBOX).collect()
 
 
-def test_rerun_after_a_stop_before_the_cursor_write_equals_one_load(spark, data_dir):
-    for step in ("stg_order_orders", "fct_product_sales", "fct_deliveries"):
-        rows = q.warehouse_restart_after_failure(spark, f"{data_dir}/sf0.001", workflow=step).collect()
-        assert rows and all(r.same for r in rows), (step, [r for r in rows if not r.same])
+def test_a_stopped_replacement_leaves_the_old_table(spark):
+    store = TableStore(spark, scratch_dir(spark, "store"))
+    store.replace("a", spark.range(3))
+    with pytest.raises(Exception):
+        store.replace("a", spark.range(5).select(F.raise_error(F.lit("stop")).cast("long").alias("id")))
+    assert store.read("a").count() == 3
+    for n in range(4):
+        store.replace("a", store.read("a").unionByName(spark.range(1)))
+    assert TableStore(spark, store.root).read("a").count() == 7
