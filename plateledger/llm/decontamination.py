@@ -26,6 +26,8 @@ SHINGLE = 5
 OVERLAP = 0.8
 # Items searched at a time; a larger benchmark takes several passes over the documents.
 ITEMS_AT_ONCE = 2000
+# Passages whose bounds are held in memory together; a longer text takes several turns.
+PASSAGES_AT_ONCE = 256
 
 
 def question_and_answer(text: str) -> tuple[list[str], list[str]]:
@@ -44,25 +46,24 @@ def shingles(words: list[str]) -> set[tuple[str, ...]]:
 class ItemIndex:
     """BM25 index of test items with per-block maxima."""
 
-    def __init__(self, items: list[tuple[int, str]], k1: float = 1.2, b: float = 0.75, block: int = 16):
+    def __init__(self, items: list[tuple[int, str]], k1: float = 1.2, b: float = 0.75, block: int = 4):
         found = [(i, WORD.findall((t or "").lower()), t) for i, t in items]
         found = sorted((x for x in found if x[1]), key=lambda x: len(x[1]))
         self.ids = [i for i, _, _ in found]
         self.texts = [words for _, words, _ in found]
         self.parts = [question_and_answer(t) for _, _, t in found]
         self.passage = 2 * max(map(len, self.texts), default=1)
-        self.block = block
         average = sum(map(len, self.texts)) / max(1, len(self.texts))
         holders = Counter(w for t in self.texts for w in set(t))
         self.terms = {w: n for n, w in enumerate(holders, 1)}
-        self.postings: dict[int, list[tuple[int, float]]] = defaultdict(list)
+        self.postings: dict[tuple[int, int], list[tuple[int, float]]] = defaultdict(list)
         self.tops = np.zeros((len(self.terms) + 1, math.ceil(len(self.ids) / block)), dtype=np.float32)
         for n, words in enumerate(self.texts):
             impacts = {w: math.log(1 + (len(self.ids) - holders[w] + 0.5) / (holders[w] + 0.5))
                        * f * (k1 + 1) / (f + k1 * (1 - b + b * len(words) / average)) for w, f in Counter(words).items()}
             whole = sum(impacts.values())
             for w, x in impacts.items():
-                self.postings[self.terms[w]].append((n, x / whole))
+                self.postings[self.terms[w], n // block].append((n, x / whole))
                 top = self.tops[self.terms[w]]
                 top[n // block] = max(top[n // block], x / whole)
 
@@ -73,28 +74,23 @@ class ItemIndex:
         at = np.flatnonzero(known)
         if not len(at) or not self.ids:
             return best
-        step = self.passage // 2
-        # Two neighbouring half passages bound the passage they form.
-        half = at // step
-        starts = np.flatnonzero(np.r_[True, half[1:] != half[:-1]])
-        bounds = np.zeros((len(words) // step + 2, self.tops.shape[1]), dtype=np.float32)
-        bounds[half[starts]] = np.add.reduceat(self.tops[known[at]], starts, axis=0)
-        promising = bounds[:-1] + bounds[1:] >= threshold
-        for n in np.flatnonzero(promising.any(axis=1)):
-            terms = set(known[n * step : (n + 2) * step].tolist()) - {0}
-            if not terms:
-                continue
-            blocks = promising[n] & (self.tops[list(terms)].sum(axis=0) >= threshold - 1e-5)
-            if not blocks.any():
-                continue
-            scores: dict[int, float] = defaultdict(float)
-            for term in terms:
-                for item, impact in self.postings[term]:
-                    if blocks[item // self.block]:
+        step, size = self.passage // 2, len(self.tops)
+        # Each half belongs to the passage it begins and to the one before; a term counts once in a passage.
+        half, term = at // step, known[at]
+        ends = half > 0
+        passage, term = np.divmod(np.unique(np.r_[half * size + term, (half[ends] - 1) * size + term[ends]]), size)
+        starts = np.flatnonzero(np.r_[True, passage[1:] != passage[:-1], True])
+        for first in range(0, len(starts) - 1, PASSAGES_AT_ONCE):
+            cuts = starts[first : first + PASSAGES_AT_ONCE + 1]
+            bounds = np.add.reduceat(self.tops[term[cuts[0] : cuts[-1]]], cuts[:-1] - cuts[0], axis=0)
+            for n, block in np.argwhere(bounds >= threshold - 1e-4).tolist():
+                scores: dict[int, float] = defaultdict(float)
+                for t in term[cuts[n] : cuts[n + 1]].tolist():
+                    for item, impact in self.postings.get((t, block), ()):
                         scores[item] += impact
-            for item, score in scores.items():
-                if score >= threshold - 1e-9 and score > best.get(item, 0.0):
-                    best[item] = score
+                for item, score in scores.items():
+                    if score >= threshold - 1e-9 and score > best.get(item, 0.0):
+                        best[item] = score
         return best
 
     def contained(self, text: str | None, threshold: float) -> list[tuple[int, float, float]]:
