@@ -9,7 +9,7 @@ resolve yet is kept in a pending table and retried on every run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,6 +25,8 @@ RESTAURANT_JSON = ("_id string, name string, update_ts string, "
                    "menu array<struct<_id:string, name:string, price:decimal(14,2), category:string>>")
 ORDER_JSON = ("_id string, date string, final_status string, update_ts string, "
               "restaurant struct<id:string>, user struct<id:string>")
+# First and last year of an acceptable order time.
+ORDER_YEARS = (2022, 2499)
 
 DIM_USERS = T.StructType([
     T.StructField("id", T.LongType()), T.StructField("user_id", T.StringType()),
@@ -106,6 +108,40 @@ def order_versions(staged: DataFrame) -> DataFrame:
                          F.col("update_ts"))
 
 
+# ---- rejected input: rows for the quarantine table --------------------------
+
+def rejected(rows: DataFrame, source: str, at: str, doc: str, rules: dict[str, Column]) -> DataFrame:
+    """Input that breaks a rule, with the names of all rules it breaks."""
+    failed = F.array_compact(F.array(*[F.when(broken, F.lit(name)) for name, broken in rules.items()]))
+    return rows.select(F.lit(source).alias("source"), F.col(at).alias("fetched_at"), F.col(doc).alias("doc"),
+                       failed.alias("failed")).where(F.size("failed") > 0)
+
+
+def rejected_users(staged: DataFrame) -> DataFrame:
+    """User writes without an id, a name or a login."""
+    doc = F.from_json("object_value", USER_JSON)
+    return rejected(staged, "user_docs", "update_ts", "object_value", {
+        "missing__id": F.col("object_id").isNull(), "missing_name": doc["name"].isNull(),
+        "missing_login": doc["login"].isNull()})
+
+
+def rejected_order_times(staged: DataFrame) -> DataFrame:
+    """Final order writes whose order time is missing, unreadable or out of range."""
+    doc = F.from_json("object_value", ORDER_JSON)
+    ts = parse_timestamp(doc["date"], allow_fraction=False)
+    return rejected(staged.where(doc["final_status"].isin(*schemas.FINAL_STATUSES)), "order_docs", "update_ts",
+                    "object_value", {"missing_date": doc["date"].isNull(), "bad_date": doc["date"].isNotNull() & ts.isNull(),
+                                     "date_out_of_range": ~F.year(ts).between(*ORDER_YEARS)})
+
+
+def rejected_couriers(fetches: DataFrame) -> DataFrame:
+    """Courier documents that are no JSON object or lack an id or a name."""
+    ok = F.col("parse_ok")
+    return rejected(parse_couriers(fetches), "courier_api", "fetched_at", "doc", {
+        "invalid_json": ~F.coalesce(ok, F.lit(False)), "missing__id": ok & F.col("courier_id").isNull(),
+        "missing_name": ok & F.col("courier_name").isNull()})
+
+
 # ---- dimension builders: batch of versions + current dimension → new rows ---
 
 def new_users(dim: DataFrame, versions: DataFrame) -> DataFrame:
@@ -169,12 +205,10 @@ def timestamp_rows(versions: DataFrame) -> DataFrame:
     return ts.select("ts", *[parts[c].alias(c) for c in ("year", "month", "day", "time", "date")])
 
 
-def new_timestamps(dim: DataFrame, versions: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """D3: one row per new order time; (rows, rejected) where rejected fail the year range."""
-    rows = timestamp_rows(versions)
-    in_range = F.col("year").between(2022, 2499)
-    fresh = insert_if_absent(dim, rows.where(in_range), ["ts"], ["ts"])
-    return fresh.select(*DIM_TIMESTAMPS.fieldNames()), rows.where(~in_range)
+def new_timestamps(dim: DataFrame, versions: DataFrame) -> DataFrame:
+    """One row per new order time within the accepted years."""
+    rows = timestamp_rows(versions).where(F.col("year").between(*ORDER_YEARS))
+    return insert_if_absent(dim, rows, ["ts"], ["ts"]).select(*DIM_TIMESTAMPS.fieldNames())
 
 
 def order_candidates(versions: DataFrame) -> DataFrame:

@@ -146,11 +146,21 @@ class Warehouse:
     def _append_dim(self, name: str, rows: DataFrame, partition_by=None) -> None:
         self.store.append(f"dds/{name}", rows, partition_by)
 
+    def _quarantine(self, rows: DataFrame) -> None:
+        """Keep rejected input once, also if a stopped load reads it again."""
+        key = ["source", "fetched_at", "doc"]
+        rows, known = rows.dropDuplicates(key), self.dim("quarantine").select(*key)
+        same = rows["source"].eqNullSafe(known["source"])
+        for c in key[1:]:
+            same = same & rows[c].eqNullSafe(known[c])
+        self.store.append("dds/quarantine", rows.join(known, same, "left_anti"))
+
     # ---- dimension loads -------------------------------------------------
     def load_dm_users(self) -> None:
         batch, cursor, upper = self._increment("dm_users", "stg/ordersystem_users_log")
         if upper > cursor:
             self._append_dim("dm_users", dds.new_users(self.dim("dm_users"), dds.user_versions(batch)))
+            self._quarantine(dds.rejected_users(batch))
             self.dds_cursors.save("dm_users", last_id=upper)
 
     def load_dm_restaurants(self) -> None:
@@ -163,8 +173,8 @@ class Warehouse:
     def load_dm_timestamps(self) -> None:
         batch, cursor, upper = self._increment("dm_timestamps", "stg/ordersystem_orders_log")
         if upper > cursor:
-            rows, rejected = dds.new_timestamps(self.dim("dm_timestamps"), dds.order_versions(batch))
-            self._append_dim("dm_timestamps", rows)
+            self._append_dim("dm_timestamps", dds.new_timestamps(self.dim("dm_timestamps"), dds.order_versions(batch)))
+            self._quarantine(dds.rejected_order_times(batch))
             self.dds_cursors.save("dm_timestamps", last_id=upper)
 
     def load_dm_products(self) -> None:
@@ -190,6 +200,7 @@ class Warehouse:
         batch, cursor, upper = self._increment("dm_couriers", "stg/deliverysystem_couriers_log")
         if upper > cursor:
             self._append_dim("dm_couriers", dds.new_couriers(self.dim("dm_couriers"), batch))
+            self._quarantine(dds.rejected_couriers(batch))
             self.dds_cursors.save("dm_couriers", last_id=upper)
 
     def load_dm_deliveries(self) -> None:
@@ -206,7 +217,10 @@ class Warehouse:
         upper = staged.agg(F.max("id")).first()[0]
         upper = cursor if upper is None else int(upper)
         # Events past the cursor are read from staging, also if a stopped run already kept them.
-        pending = self.dim("sales_pending").where(F.col("event_id") <= F.lit(cursor))
+        kept = self.dim("sales_pending").where(F.col("event_id") <= F.lit(cursor))
+        # A malformed payload stays listed, but no later run can mend it.
+        malformed = F.col("reason").eqNullSafe("malformed")
+        pending = kept.where(~malformed)
         if upper <= cursor and pending.isEmpty():
             return
         new_events = dds.sales_events(staged.where(F.col("id") > F.lit(cursor)))
@@ -224,7 +238,8 @@ class Warehouse:
                          .withColumn("load_seq", F.lit(seq).cast("bigint")))
         still = classified.where(F.col("reason").isNotNull()).select(
             "event_id", F.col("order_id").alias("order_key"), "reason", "event_ts", "event_value")
-        self.store.replace("dds/sales_pending", still)
+        self._quarantine(dds.rejected(still, "bonus_outbox", "event_ts", "event_value", {"malformed": malformed}))
+        self.store.replace("dds/sales_pending", still.unionByName(kept.where(malformed)))
         self.store.drop_scratch(scratch)
         self.dds_cursors.save("fct_product_sales", last_id=upper)
 
@@ -268,7 +283,7 @@ class Warehouse:
                          ["order_year", "order_month"])
         self.store.replace("dds/deliveries_pending", still)
         if upper > cursor:
-            self.store.append("dds/quarantine", bad)
+            self._quarantine(bad)
         self.dds_cursors.save("fct_deliveries", last_id=upper)
 
     # ---- marts -----------------------------------------------------------

@@ -84,6 +84,32 @@ def test_a_fetch_may_arrive_in_parts(spark):
     assert store.read(staging.FETCH_TABLES["stg_couriers"][1] + "_log").count() == 4
 
 
+def test_rejected_input_is_kept_once(spark, data_dir):
+    """Each load runs twice without its cursor, as after a stop; the bad rows are made up for the test."""
+    sources, wh = Sources(spark, f"{data_dir}/sf0.001"), Warehouse(spark, scratch_dir(spark, "rejected"))
+    at = "timestamp_ntz'2024-01-01 03:00:00'"
+    wh.run(sources.replacing(
+        user_docs=spark.sql(f"SELECT 'a' AS _id, 'n' AS name, 'l' AS login, {at} AS update_ts "
+                            f"UNION ALL SELECT 'b', 'n', NULL, {at}"),
+        courier_api=spark.sql(f"""SELECT {at} AS fetched_at, '{{"_id": "c"' AS doc
+                              UNION ALL SELECT {at}, '{{"_id": "c"}}' UNION ALL SELECT {at}, '{{"_id": "c", "name": "n"}}'"""),
+        order_docs=sources.order_docs.where("final_status = 'CLOSED'").limit(1).withColumn(
+            "date", F.lit(None).cast("timestamp_ntz")),
+        bonus_outbox=spark.sql(f"SELECT 1L AS id, {at} AS event_ts, 'bonus_transaction' AS event_type, '{{' AS event_value")),
+        targets=["stg_order_users", "stg_couriers", "stg_order_orders", "stg_bonus_events"])
+    save, wh.dds_cursors.save = wh.dds_cursors.save, lambda *args, **kwargs: None
+    loads = (wh.load_dm_users, wh.load_dm_couriers, wh.load_dm_timestamps, wh.load_fct_product_sales)
+    for load in (*loads, *loads):
+        load()
+    wh.dds_cursors.save = save
+    for _ in range(2):
+        wh.load_fct_product_sales()
+    assert sorted((r.source, *r.failed) for r in wh.dim("quarantine").collect()) == [
+        ("bonus_outbox", "malformed"), ("courier_api", "invalid_json"), ("courier_api", "missing_name"),
+        ("order_docs", "missing_date"), ("user_docs", "missing_login")]
+    assert [r.reason for r in wh.dim("sales_pending").collect()] == ["malformed"]
+
+
 def test_tables_are_empty_only_if_never_written(spark):
     store = TableStore(spark, scratch_dir(spark, "store"))
     assert store.read("a", schemas.BONUS_OUTBOX).isEmpty()
