@@ -1,4 +1,4 @@
-"""Document serialisation (X2, X3) and the staging envelope (P1).
+"""Document serialisation and the staging envelope.
 
 Order-system documents arrive as typed rows; staging stores them as JSON text.
 ``normalize`` renders every timestamp, at any depth, as whole-second text, and

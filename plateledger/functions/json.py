@@ -1,4 +1,4 @@
-"""JSON field access on payload text (X1), built on Spark's VARIANT type.
+"""JSON field access on payload text, built on Spark's VARIANT type.
 
 Payloads are parsed once with ``try_parse_json``; unreadable text becomes NULL
 instead of failing the job. Typed accessors below keep the source's rules:

@@ -1,4 +1,4 @@
-"""Exact decimal money rules (X6) shared by both payout reports.
+"""Exact decimal money rules shared by both payout reports.
 
 Rates are decimal literals, never Python floats: a float literal would turn
 the whole expression into a double.

@@ -1,4 +1,4 @@
-"""Strict timestamp parsing (X4) and calendar parts (X5).
+"""Strict timestamp parsing and calendar parts.
 
 Everything is zone-less (``timestamp_ntz``), so results never depend on the
 session time zone.

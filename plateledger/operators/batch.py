@@ -1,4 +1,4 @@
-"""Cursor batches: keyset reads (O1), high watermarks (A1), staged increments (S4).
+"""Cursor batches: keyset reads, high watermarks, staged increments.
 
 A batch is always a range of the cursor column, ``cursor < key <= upper``, so a
 batch read stays a parallel, pushed-down scan; only the upper bound is found

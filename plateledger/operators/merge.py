@@ -1,4 +1,4 @@
-"""Keyed merges (K1-K4) and surrogate keys (K7) as DataFrame plans.
+"""Keyed merges and surrogate keys as DataFrame plans.
 
 Every rule that depends on order (first version wins, last write wins, ids in
 load order) takes an explicit total order. Picking one row per key is an
@@ -111,7 +111,7 @@ def upsert_by_key(target: DataFrame, batch: DataFrame, keys: Cols, order: Cols,
 
 def upsert_columns(target: DataFrame, batch: DataFrame, keys: Cols, update: Cols,
                    order: Cols) -> DataFrame:
-    """Merged table where a conflict replaces only the ``update`` columns (K2).
+    """Merged table where a conflict replaces only the ``update`` columns.
 
     Within the batch, the listed columns come from each key's last row in
     ``order`` and the other columns from its first row, so one call over many
@@ -139,7 +139,7 @@ def upsert_columns(target: DataFrame, batch: DataFrame, keys: Cols, update: Cols
 
 
 def append_new(target: DataFrame, batch: DataFrame, identity: Cols) -> DataFrame:
-    """Rows of ``batch`` whose identity is not in ``target`` yet (K4).
+    """Rows of ``batch`` whose identity is not in ``target`` yet.
 
     Appending only these makes a replayed or overlapping batch add nothing.
     """

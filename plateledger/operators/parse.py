@@ -1,4 +1,4 @@
-"""Typed projections of JSON payloads (P2, P4) with their validity rules.
+"""Typed projections of JSON payloads with their validity rules.
 
 Each parser keeps the raw row, adds typed columns and adds the list of rules
 the row fails, so that loads, quarantine and quality reports share one
@@ -149,7 +149,7 @@ def parse_bonus_events(df: DataFrame, value: str = "event_value") -> DataFrame:
 
 
 def payment_lines(events: DataFrame) -> DataFrame:
-    """One row per payment line (P4), with its 0-based ``position``.
+    """One row per payment line, with its 0-based ``position``.
 
     A product ordered twice stays two lines. Events without lines give no rows.
     """

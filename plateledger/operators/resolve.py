@@ -1,4 +1,4 @@
-"""Key resolution against dimensions (J1-J5) and the star join (J6).
+"""Key resolution against dimensions and the star join.
 
 Dimensions are unique per business key, so a lookup never multiplies rows. A
 dimension is broadcast only when adaptive execution has measured it to be small;
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 def lookup(df: DataFrame, dim: DataFrame, left_key: str, dim_key: str,
            take: dict[str, str], found: str | None = None) -> DataFrame:
-    """Left join to a dimension that is unique per ``dim_key`` (J1).
+    """Left join to a dimension that is unique per ``dim_key``.
 
     ``take`` maps dimension columns to output names. ``found`` names a boolean
     column that tells whether the key matched. Rows are never added or dropped.
@@ -31,12 +31,12 @@ def lookup(df: DataFrame, dim: DataFrame, left_key: str, dim_key: str,
 
 
 def anti_join_existing(df: DataFrame, existing: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows whose key is not loaded yet (J2)."""
+    """Rows whose key is not loaded yet."""
     return df.join(existing.select(*keys).distinct(), keys, "left_anti")
 
 
 def resolve_until_missing(candidates: DataFrame, resolved: Column, order: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Split candidates at the first unresolved one in ``order`` (J3).
+    """Split candidates at the first unresolved one in ``order``.
 
     Returns (loadable, waiting): loadable rows come strictly before the first
     unresolved row; that row and every later one wait, resolved or not. Only
@@ -54,13 +54,13 @@ def resolve_until_missing(candidates: DataFrame, resolved: Column, order: list[s
 
 
 def resolve_or_skip(events: DataFrame, orders: DataFrame, key: str, order_key: str) -> tuple[DataFrame, DataFrame]:
-    """(resolved, skipped) events by whether their order exists (J4); never halts."""
+    """(resolved, skipped) events by whether their order exists; never halts."""
     keys = orders.select(F.col(order_key).alias(key)).distinct()
     return events.join(keys, key, "left_semi"), events.join(keys, key, "left_anti")
 
 
 def all_or_nothing(lines: DataFrame, group: list[str], known: Column, name: str = "complete") -> DataFrame:
-    """Flag every line of a group with whether all of the group's lines are known (J5).
+    """Flag every line of a group with whether all of the group's lines are known.
 
     An aggregate per group joined back (not a window), so a huge group is
     combined map-side instead of being sorted in one task.

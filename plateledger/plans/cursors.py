@@ -1,4 +1,4 @@
-"""Saved load positions (I1): one row per workflow.
+"""Saved load positions: one row per workflow.
 
 Each workflow's row lives in its own partition folder, so saving one cursor
 rewrites one tiny file and never touches another workflow's position.

@@ -1,4 +1,4 @@
-"""Staging → dimensions and facts (D1-D7, F1, F2).
+"""Staging → dimensions and facts.
 
 Each load reads the staged writes past its own cursor, parses them with a
 declared schema, keeps the first valid version of every business key, skips
@@ -145,7 +145,7 @@ def rejected_couriers(fetches: DataFrame) -> DataFrame:
 # ---- dimension builders: batch of versions + current dimension → new rows ---
 
 def new_users(dim: DataFrame, versions: DataFrame) -> DataFrame:
-    """D1: first version per user with _id, name and login all present."""
+    """First version per user with _id, name and login all present."""
     valid = versions.where(F.col("user_id").isNotNull() & F.col("user_name").isNotNull()
                            & F.col("user_login").isNotNull())
     rows = insert_if_absent(dim, valid, ["user_id"], ["update_ts"])
@@ -153,7 +153,7 @@ def new_users(dim: DataFrame, versions: DataFrame) -> DataFrame:
 
 
 def new_restaurants(dim: DataFrame, versions: DataFrame) -> DataFrame:
-    """D2: first version per restaurant with a name; validity open-ended."""
+    """First version per restaurant with a name; validity open-ended."""
     valid = versions.where(F.col("restaurant_id").isNotNull() & F.col("restaurant_name").isNotNull())
     rows = insert_if_absent(dim, valid.drop("menu"), ["restaurant_id"], ["update_ts"])
     return rows.select("id", "restaurant_id", "restaurant_name",
@@ -162,7 +162,7 @@ def new_restaurants(dim: DataFrame, versions: DataFrame) -> DataFrame:
 
 
 def menu_items(versions: DataFrame) -> DataFrame:
-    """P3: one row per menu element with its 0-based position."""
+    """One row per menu element with its 0-based position."""
     return versions.select("restaurant_id", "update_ts",
                            F.posexplode("menu").alias("position", "item")).select(
         "restaurant_id", "update_ts", F.col("position").cast("int").alias("position"),
@@ -171,7 +171,7 @@ def menu_items(versions: DataFrame) -> DataFrame:
 
 
 def new_products(dim: DataFrame, restaurants: DataFrame, versions: DataFrame) -> tuple[DataFrame, bool]:
-    """D4: first valid occurrence of each menu item, with its restaurant's surrogate.
+    """First valid occurrence of each menu item, with its restaurant's surrogate.
 
     Returns (rows, halted): items of a version whose restaurant is not in the
     dimension stop the load at that version; later versions wait.
@@ -194,12 +194,12 @@ def new_products(dim: DataFrame, restaurants: DataFrame, versions: DataFrame) ->
 
 
 def final_orders(versions: DataFrame) -> DataFrame:
-    """P5: order writes whose status is exactly CLOSED or CANCELLED."""
+    """Order writes whose status is exactly CLOSED or CANCELLED."""
     return versions.where(F.col("order_status").isin(*schemas.FINAL_STATUSES))
 
 
 def timestamp_rows(versions: DataFrame) -> DataFrame:
-    """Distinct order times of final orders with their calendar parts (X5)."""
+    """Distinct order times of final orders with their calendar parts."""
     ts = final_orders(versions).select(F.col("order_ts").alias("ts")).where(F.col("ts").isNotNull()).distinct()
     parts = calendar_parts(F.col("ts"))
     return ts.select("ts", *[parts[c].alias(c) for c in ("year", "month", "day", "time", "date")])
@@ -218,7 +218,7 @@ def order_candidates(versions: DataFrame) -> DataFrame:
 
 def new_orders(dim: DataFrame, users: DataFrame, restaurants: DataFrame, timestamps: DataFrame,
                versions: DataFrame) -> tuple[DataFrame, bool]:
-    """D5: resolve user, restaurant and time; halt at the first unresolved candidate."""
+    """Resolve user, restaurant and time; halt at the first unresolved candidate."""
     fresh = order_candidates(versions).join(dim.select("order_key"), "order_key", "left_anti")
     r = lookup(fresh, users, "user_key", "user_id", {"id": "user_sk"}, found="_u")
     r = lookup(r, restaurants, "restaurant_key", "restaurant_id", {"id": "restaurant_sk"}, found="_r")
@@ -233,14 +233,14 @@ def new_orders(dim: DataFrame, users: DataFrame, restaurants: DataFrame, timesta
 
 
 def new_couriers(dim: DataFrame, fetches: DataFrame) -> DataFrame:
-    """D6: first valid courier document by (fetched_at, doc text)."""
+    """First valid courier document by (fetched_at, doc text)."""
     valid = parse_couriers(fetches).where("valid").select("courier_id", "courier_name", "fetched_at", "doc")
     rows = insert_if_absent(dim, valid, ["courier_id"], ["fetched_at", "doc"])
     return rows.select(*DIM_COURIERS.fieldNames())
 
 
 def new_deliveries(dim: DataFrame, fetches: DataFrame) -> DataFrame:
-    """D7: first document per delivery with an id, an address and a parseable time."""
+    """First document per delivery with an id, an address and a parseable time."""
     valid = parse_deliveries(fetches).where("dim_ok").select("delivery_id", "delivery_ts", "address",
                                                               "fetched_at", "doc")
     rows = insert_if_absent(dim, valid, ["delivery_id"], ["fetched_at", "doc"])
@@ -250,7 +250,7 @@ def new_deliveries(dim: DataFrame, fetches: DataFrame) -> DataFrame:
 # ---- facts -----------------------------------------------------------------
 
 def sales_events(events: DataFrame) -> DataFrame:
-    """P6: outbox events of the bonus transaction type, before any parsing."""
+    """Outbox events of the bonus transaction type, before any parsing."""
     return events.where(F.col("event_type") == F.lit(schemas.BONUS_TRANSACTION))
 
 
@@ -275,7 +275,7 @@ def classify_sales_events(events: DataFrame, orders: DataFrame, products: DataFr
 
 
 def sales_fact_rows(classified: DataFrame, products: DataFrame) -> DataFrame:
-    """Lines of the events that load, with their surrogate references (F1)."""
+    """Lines of the events that load, with their surrogate references."""
     ok = classified.where(F.col("reason").isNull()).select("event_id", "order_sk", "order_id", "lines")
     lines = payment_lines(ok)
     lines = lookup(lines, products, "product_id", "product_id", {"id": "product_sk"})
@@ -301,7 +301,7 @@ def delivery_candidates(fetches: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def delivery_fact_rows(candidates: DataFrame, orders: DataFrame, couriers: DataFrame,
                        deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(facts, pending) for candidate delivery documents (F2).
+    """(facts, pending) for candidate delivery documents.
 
     A delivery loads once its order and courier exist; otherwise it stays
     pending with the reason, and later deliveries still load.

@@ -1,4 +1,4 @@
-"""Facts → marts (M1, M2): daily restaurant settlement and monthly courier ledger.
+"""Facts → marts: daily restaurant settlement and monthly courier ledger.
 
 Both marts aggregate first and look up names afterwards: the measures are
 summed map-side per (restaurant, day) or (courier, month) before any shuffle,
@@ -30,7 +30,7 @@ LEDGER_COLUMNS = ["courier_id", "courier_name", "settlement_year", "settlement_m
 
 
 def sales_star(facts: DataFrame, orders: DataFrame, timestamps: DataFrame | None = None) -> DataFrame:
-    """J6: sales lines with their order's restaurant and calendar date.
+    """Sales lines with their order's restaurant and calendar date.
 
     The order dimension grows with the facts, so it is joined by shuffle on its
     unique surrogate; the timestamp dimension is optional because the order
@@ -48,7 +48,7 @@ def sales_star(facts: DataFrame, orders: DataFrame, timestamps: DataFrame | None
 
 
 def settlement_report(facts: DataFrame, orders: DataFrame, restaurants: DataFrame) -> DataFrame:
-    """M1: amount owed to each restaurant per order date, over the given facts.
+    """Amount owed to each restaurant per order date, over the given facts.
 
     orders_count counts distinct orders (a twice-published event counts once
     there and twice in the sums); the fee is 25% of the total and the reward
@@ -73,7 +73,7 @@ def settlement_report(facts: DataFrame, orders: DataFrame, restaurants: DataFram
 
 
 def courier_month_totals(facts: DataFrame) -> DataFrame:
-    """A2/A4 inputs: per courier and order month, counts, sums and the pay of every tier.
+    """Per courier and order month, counts, sums and the pay of every tier.
 
     The tier depends on the group's mean rating, which is known only after the
     aggregation, so the per-delivery pay of all four tiers is summed in the
@@ -86,7 +86,7 @@ def courier_month_totals(facts: DataFrame) -> DataFrame:
 
 
 def ledger_from_totals(totals: DataFrame, couriers: DataFrame) -> DataFrame:
-    """M2 columns from per-group totals, with the courier's business key and name."""
+    """Ledger columns from per-group totals, with the courier's business key and name."""
     tier = M.tier_index(F.col("rating_sum"), F.col("deliveries"))
     order_sum = M.tier_pick(tier, [F.col(f"pay{i}") for i in range(len(M.COURIER_TIERS))])
     names = couriers.select(F.col("id").alias("courier_id"), F.col("courier_id").alias("courier_key"),
@@ -106,7 +106,7 @@ def ledger_from_totals(totals: DataFrame, couriers: DataFrame) -> DataFrame:
 
 
 def courier_ledger(facts: DataFrame, couriers: DataFrame, ds: dt.date | None = None) -> DataFrame:
-    """M2 for the month of ``ds`` (every month when ``ds`` is None).
+    """The courier ledger for the month of ``ds`` (every month when ``ds`` is None).
 
     Facts carry their order's year and month, so the month filter prunes
     partitions of a month-partitioned fact table.

@@ -1,4 +1,4 @@
-"""Source → staging loads (L1-L8).
+"""Source → staging loads.
 
 Three kinds of load, one per source system:
 
@@ -97,7 +97,7 @@ def _document_text(workflow: str, batch: DataFrame) -> DataFrame:
 
 def stage_documents(store, cursors: CursorTable, workflow: str, source: DataFrame,
                     limit: int | None) -> dict:
-    """One run of a time-cursor document copy (L4-L6).
+    """One run of a time-cursor document copy.
 
     The batch is the next ``limit`` writes by ``update_ts`` plus every write
     sharing the last time. The keyed table keeps the latest version of each
@@ -159,7 +159,7 @@ def fetch_keyed(fetch: DataFrame, key_path: str) -> DataFrame:
 
 
 def stage_fetches(store, workflow: str, fetches: DataFrame, as_of: dt.datetime | None = None) -> dict:
-    """Stage API fetches up to ``as_of`` (L7, L8).
+    """Stage API fetches up to ``as_of``.
 
     Every document not yet logged for its fetch is appended to the fetch log (for
     the dimension loads), so a fetch may arrive in parts. All logged documents of
@@ -189,6 +189,6 @@ def stage_fetches(store, workflow: str, fetches: DataFrame, as_of: dt.datetime |
 
 
 def replace_snapshot(store, table: str, rows: DataFrame) -> DataFrame:
-    """Replace ``table`` wholesale with ``rows`` (K5); empty rows leave it empty."""
+    """Replace ``table`` wholesale with ``rows``; empty rows leave it empty."""
     store.replace(table, rows)
     return store.read(table, rows.schema)

@@ -211,7 +211,7 @@ class Warehouse:
 
     # ---- fact loads ------------------------------------------------------
     def load_fct_product_sales(self) -> None:
-        """new bonus transactions plus pending ones; load complete events, keep the rest."""
+        """New bonus transactions plus pending ones; load complete events, keep the rest."""
         cursor = self.dds_cursors.get_id("fct_product_sales", -1)
         staged = self.store.read("stg/bonussystem_events", schemas.BONUS_OUTBOX)
         upper = staged.agg(F.max("id")).first()[0]
@@ -265,7 +265,7 @@ class Warehouse:
         self.store.drop_scratch(scratch)
 
     def load_fct_deliveries(self) -> None:
-        """first valid document per delivery; resolved ones load, others stay pending."""
+        """First valid document per delivery; resolved ones load, others stay pending."""
         batch, cursor, upper = self._increment("fct_deliveries", "stg/deliverysystem_deliveries_log")
         facts = self.dim("fct_deliveries")
         pending = self.dim("deliveries_pending")
@@ -288,7 +288,7 @@ class Warehouse:
 
     # ---- marts -----------------------------------------------------------
     def refresh_settlement(self) -> None:
-        """M1: the settlement mart, partitioned by settlement month.
+        """The settlement mart, partitioned by settlement month.
 
         The first refresh computes every restaurant-day. Later ones recompute
         only the restaurant-days of sales lines loaded since the mart's own
@@ -328,7 +328,7 @@ class Warehouse:
         return self.table(SETTLEMENT, marts.SETTLEMENT_SCHEMA).select(*marts.SETTLEMENT_COLUMNS)
 
     def refresh_ledger(self, months: list[tuple[int, int]] | None = None) -> None:
-        """M2 for every order month of delivery facts loaded since the ledger's cursor.
+        """The courier ledger for every order month of delivery facts loaded since the ledger's cursor.
 
         The months come from the facts themselves (their load sequence), not
         from the run that loaded them, so facts loaded by a run that stopped
@@ -356,7 +356,7 @@ class Warehouse:
         self.dds_cursors.save("dm_courier_ledger", last_id=upper)
 
     def replace_ledger_month(self, ds: dt.date) -> None:
-        """K6: the month of ``ds`` becomes exactly its recomputed rows; others stay."""
+        """The month of ``ds`` becomes exactly its recomputed rows; others stay."""
         rows = marts.courier_ledger(self.dim("fct_deliveries"), self.dim("dm_couriers"), ds)
         self.store.replace_partition("cdm/dm_courier_ledger",
                                      {"settlement_year": ds.year, "settlement_month": ds.month}, rows)

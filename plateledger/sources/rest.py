@@ -1,4 +1,4 @@
-"""Paginated delivery API as a Spark data source (S3).
+"""Paginated delivery API as a Spark data source.
 
 The API serves ``/{entity}?sort_field&sort_direction&limit&offset[&from&to]``
 and signals the end with an empty page; it gives no total count. The reader
