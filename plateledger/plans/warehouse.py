@@ -347,8 +347,7 @@ class Warehouse:
         rows = marts.courier_ledger(facts.where(wanted), self.dim("dm_couriers"))
         staged, scratch = self.store.materialize(rows, "ledger_months")
         present = {(r[0], r[1]) for r in staged.select("settlement_year", "settlement_month").distinct().collect()}
-        self.store.replace_partitions("cdm/dm_courier_ledger", staged, ["settlement_year", "settlement_month"],
-                                      materialize=False)
+        self.store.replace_partitions("cdm/dm_courier_ledger", staged, ["settlement_year", "settlement_month"])
         for year, month in months:
             if (year, month) not in present:
                 self.replace_ledger_month(dt.date(year, month, 1))

@@ -23,7 +23,7 @@ from plateledger.operators.batch import DEFAULT_TIME_CURSOR, keyset_batch
 from plateledger.operators.merge import (append_new, assign_surrogate_keys, first_per_key, last_per_key,
                                          upsert_by_key, upsert_columns)
 from plateledger.operators.parse import parse_bonus_events, parse_couriers, parse_deliveries, payment_lines
-from plateledger.plans import dds, marts, quality, staging
+from plateledger.plans import audit, dds, marts, quality, staging
 from plateledger.plans.warehouse import Warehouse
 from plateledger.session import apply_warehouse_conf, scratch_dir
 from plateledger.sources.tables import Sources, TableStore
@@ -675,6 +675,37 @@ def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
     return quality.foreign_key_violations(_src(spark, folder))
 
 
+def rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Source rows that the loads reject for good, kept once in a quarantine table."""
+    store = TableStore(spark, scratch_dir(spark, "rejected_rows"))
+    return audit.quarantine(store, "rejected_rows", audit.rejected_rows(_src(spark, folder)))
+
+
+def order_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Every order's amounts in order documents, loyalty sales and deliveries."""
+    return audit.order_reconciliation(_src(spark, folder))
+
+
+def settlement_restatement(spark: SparkSession, folder: str, c: dt.datetime = DEFAULT_CUT) -> DataFrame:
+    """Settlement days before ``c`` whose reward changed with data that arrived after it."""
+    then, src = _warehouse(spark, folder, "settlement_reported")
+    then.run(src, targets=["dm_settlement_report"], as_of=c)
+    now = _loaded(spark, folder, ["dm_settlement_report"], "settlement_current")
+    return audit.restated(*[wh.settlement().where(F.col("settlement_date") < F.lit(c.date())) for wh in (then, now)])
+
+
+def menu_price_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Menu names and prices with the time each was in force."""
+    return audit.menu_price_history(_src(spark, folder).restaurant_docs)
+
+
+def api_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    """New and changed delivery API documents, each version stored once."""
+    store = TableStore(spark, scratch_dir(spark, "api_change_log"))
+    known = store.read("changes", audit.CHANGES)
+    store.append("changes", append_new(known, audit.api_changes(_src(spark, folder)), ["source", "object_id", "fetched_at"]))
+    return store.read("changes", audit.CHANGES)
+
 
 # ---- whole-warehouse runs --------------------------------------------------
 

@@ -68,7 +68,13 @@ class TableStore:
         return max((int(f.getPath().getParent().getName().rpartition("@")[2]) for f in found), default=0)
 
     def path(self, name: str) -> str:
-        """Folder of the table's current content."""
+        """Folder of the table's current content, after any partition replacement that a stopped run left half done."""
+        fs, pattern = _hadoop_path(self.spark, f"{self.root}/_partitions/{name}/*/_SUCCESS")
+        for found in fs.globStatus(pattern) or []:
+            self._apply_partitions(name, found.getPath().getParent())
+        return self._folder(name)
+
+    def _folder(self, name: str) -> str:
         n = self._generation(name)
         return f"{self.root}/{name}@{n}" if n else f"{self.root}/{name}"
 
@@ -134,28 +140,40 @@ class TableStore:
             fs, old = _hadoop_path(self.spark, made.pop(0))
             fs.delete(old, True)
 
-    def replace_partitions(self, name: str, df: DataFrame, partition_by: list[str],
-                           materialize: bool = True) -> None:
-        """Overwrite only the partitions that ``df`` has rows for.
+    def _write_partitions(self, name: str, where: str, df: DataFrame) -> None:
+        """Write new partition content in full, then move it into place.
 
-        ``materialize=False`` skips the scratch copy when ``df`` does not read
-        the table it replaces.
+        The finished copy stays until it is applied, so the next reader completes a
+        replacement that was stopped half way.
         """
-        staged, scratch = self.materialize(df, name.replace("/", "_")) if materialize else (df, None)
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*partition_by).parquet(self.path(name)))
-        if scratch:
-            self.drop_scratch(scratch)
-
-    def replace_partition(self, name: str, spec: dict[str, object], df: DataFrame,
-                          materialize: bool = True) -> None:
-        """Static overwrite of one partition: rows of ``df`` become its whole content.
-
-        An empty ``df`` clears the partition, unlike a dynamic overwrite.
+        self.path(name)
+        copy = f"{self.root}/_partitions/{name}/{where}@{uuid.uuid4().hex[:12]}"
+        df.write.parquet(copy)
+        fs, made = _hadoop_path(self.spark, copy)
+        self._apply_partitions(name, made)
+        fs.delete(made, True)
+
+    def _apply_partitions(self, name: str, copy) -> None:
+        """Put the partitions of a finished copy in place, once; doing it again changes nothing."""
+        fs, applied = _hadoop_path(self.spark, f"{copy.toString()}/_APPLIED")
+        if fs.exists(applied):
+            return
+        where = copy.getName().rpartition("@")[0]
+        rows = self.spark.read.parquet(copy.toString())
+        if "=" in where:
+            rows.write.mode("overwrite").parquet(f"{self._folder(name)}/{where.replace('&', '/')}")
+        else:
+            (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(*where.split("&")).parquet(self._folder(name)))
+        fs.create(applied).close()
+
+    def replace_partitions(self, name: str, df: DataFrame, partition_by: list[str]) -> None:
+        """Overwrite only the partitions that ``df`` (which may read the table itself) has rows for."""
+        self._write_partitions(name, "&".join(partition_by), df)
+
+    def replace_partition(self, name: str, spec: dict[str, object], df: DataFrame) -> None:
+        """Rows of ``df`` become the whole content of one partition.
+
+        An empty ``df`` clears the partition, unlike ``replace_partitions``.
         """
-        sub = "/".join(f"{k}={v}" for k, v in spec.items())
-        rows = df.drop(*spec.keys())
-        staged, scratch = self.materialize(rows, name.replace("/", "_")) if materialize else (rows, None)
-        staged.write.mode("overwrite").parquet(f"{self.path(name)}/{sub}")
-        if scratch:
-            self.drop_scratch(scratch)
+        self._write_partitions(name, "&".join(f"{k}={v}" for k, v in spec.items()), df.drop(*spec))

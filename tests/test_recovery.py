@@ -127,3 +127,21 @@ def test_a_stopped_replacement_leaves_the_old_table(spark):
     for n in range(4):
         store.replace("a", store.read("a").unionByName(spark.range(1)))
     assert TableStore(spark, store.root).read("a").count() == 7
+
+
+@pytest.mark.parametrize("replace, expected", [
+    (lambda store, rows: store.replace_partitions("a", rows, ["part"]), {(0, 9), (1, 1)}),
+    (lambda store, rows: store.replace_partition("a", {"part": 0}, rows.where("id < 0")), {(1, 1)})])
+def test_a_partition_replacement_stopped_half_way_is_completed(spark, monkeypatch, replace, expected):
+    store = TableStore(spark, scratch_dir(spark, "store"))
+    store.append("a", spark.range(2).withColumn("part", F.col("id")), ["part"])
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(store, "_apply_partitions", stop)
+        with pytest.raises(RuntimeError):
+            replace(store, spark.sql("SELECT 9L AS id, 0L AS part"))
+    for _ in range(2):
+        assert {(r.part, r.id) for r in TableStore(spark, store.root).read("a").collect()} == expected
