@@ -49,11 +49,12 @@ def telling_features(texts: list[str], toxic: list[bool], lift: float = 12.0) ->
     return {f for f, n in seen.items() if n / len(bad) > lift * (plain[f] + 0.5) / (len(good) + 1)}
 
 
-def labelled_tokens(texts: list[str], toxic: list[bool], telling: set[str], reach: int = 8,
-                    most: int = 4000) -> tuple[np.ndarray, np.ndarray, list[str]]:
+def labelled_tokens(texts: list[str], toxic: list[bool], telling: set[str],
+                    reach: int = 8) -> tuple[np.ndarray, np.ndarray, list[str]]:
     """Token windows for training: feature ids (0: none) and labels (-1: beyond the text).
 
     A word with a telling feature is toxic in a toxic document and plain elsewhere.
+    Every text with words gives windows; one with many telling words gives up to 15, spread over it.
     """
     names = {f: i for i, f in enumerate(sorted(telling), 1)}
     width = 2 * reach + 1
@@ -69,8 +70,6 @@ def labelled_tokens(texts: list[str], toxic: list[bool], telling: set[str], reac
                 mark[k] = bool(found) and label
             rows.append(row)
             marks.append(mark)
-        if len(rows) >= most:
-            break
     if not rows:
         return np.zeros((0, width, 1 + len(PREFIXES)), np.int32), np.zeros((0, width), int), sorted(telling)
     return np.stack(rows), np.stack(marks), sorted(telling)
@@ -224,7 +223,7 @@ def train(docs: DataFrame, labels: DataFrame, most: int = TRAINING_ROWS) -> Toxi
     """Fit a tagger on ``docs(doc_id, text)`` and up to ``most`` rows of ``labels(doc_id, toxic)``.
 
     The labels with the smallest id hashes are drawn before their texts are looked up,
-    and each distinct text is used once. Rows without a text or label are skipped;
+    and each distinct text is used once, in both the chain and the calibration. Rows without a text or label are skipped;
     without any rows the scores are constant.
     """
     drawn = (labels.where("toxic IS NOT NULL").select("doc_id", F.col("toxic").cast("int").alias("toxic"))

@@ -17,7 +17,7 @@ from plateledger.llm.secrets import find_secrets, labelled_strings, markov_ratio
 from plateledger.llm.simhash import fingerprint, near_duplicates
 from plateledger.llm.substring_dedup import remove_repeated_passages
 from plateledger.llm.suffix_dedup import remove_repeated_strings
-from plateledger.llm.toxicity import score_documents, train
+from plateledger.llm.toxicity import ToxicTagger, score_documents, train
 
 WORDS = ["river", "stone", "Ödland", "cloud,", "maple", "türe", "quick", "lamp", "fern", "glass", "北京", "oak"]
 DOCS = "doc_id long, text string"
@@ -127,6 +127,16 @@ def test_toxicity_on_held_out_documents(spark):
     assert score_documents(odd, unlabelled).count() == 3
 
 
+def test_toxicity_learns_from_every_labelled_text():
+    # Made-up offensive words; the second is only in texts that sort last.
+    texts = [f"a{i} table water grobnak paper" if i % 10 == 0 else f"a{i} table water paper" for i in range(4500)]
+    texts += [f"я{i} стол вода хмырбак бумага" for i in range(60)]
+    tagger = ToxicTagger().fit(texts, ["grobnak" in t or "хмырбак" in t for t in texts])
+    for word in ("grobnak", "хмырбак"):
+        score, spans = tagger.score(f"water {word} paper")
+        assert score >= 0.5 and spans == [(6, 13)]
+
+
 def test_benchmark_items_are_found_whole_only(spark):
     items = [(1, "What colour is the quiet harbour at dawn today? It is a pale and even silver."), (2, "One two three four five six seven."),
              (3, None), (2, "Another item with the same number and quite different words in it.")]
