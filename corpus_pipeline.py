@@ -24,15 +24,25 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group (repeated rows of it once)."""
-    first = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """One row of each near-duplicate group: the one with the smallest id, or without an id if none has one.
+
+    Rows are told apart by a number of their own, so texts without an id or with the
+    same id are separate documents. The numbered rows are written once to stay the same.
+    """
+    place = f"{scratch_dir(spark, 'numbered')}/rows"
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(place)
+    rows = spark.read.parquet(place)
+    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(F.min_by("_row", order).alias("_row"))
+    return rows.join(first, "_row", "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    leaks = contaminated(docs, spark.read.parquet(f"{folder}/benchmark.parquet")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    """Documents that hold no benchmark item; texts are told apart by their hash, as ids can be missing or repeated."""
+    texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
+    leaks = contaminated(texts, spark.read.parquet(f"{folder}/benchmark.parquet")).select(F.col("doc_id").alias("_text")).distinct()
+    return docs.withColumn("_text", F.xxhash64("text")).join(leaks, "_text", "left_anti").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
