@@ -4,7 +4,8 @@ The pages of a host are merged into one tree of element paths. How much the
 contents and the layout under a path vary between the site's pages gives the
 path's importance: what nearly every page repeats is boilerplate. Branches of low
 importance are cut from each page, as are elements whose name or class says that
-they are menus, adverts, forms and the like.
+they are menus, adverts, forms and the like, unless they hold the article or most
+of the page's text.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe",
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "mark", "q",
           "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
-# Elements and parts of class names that are never article text.
+# Elements and whole class names (a number at the end aside) that are not article text.
 ASIDE_TAGS = {"head", "nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "object", "canvas"}
 ASIDE_NAMES = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "cookie",
                "cookies", "disclaimer", "footer", "menu", "nav", "navbar", "navigation", "newsletter", "notice", "popup",
@@ -39,15 +40,18 @@ def blocks(html: str) -> list[tuple[str, bool, bool, str]]:
     White space is collapsed and character references are decoded. Elements that are
     never closed end with their parent.
     """
-    stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
-    out, parts, at = [], [], 0
+    stack: list[tuple[str, str, bool, int]] = [("", "", False, 0)]
+    found, parts, at = [], [], 0
+    # Asides and articles: the one around each, whether it is an aside, an article, and its length of text.
+    around, aside, article, size = [0], [False], [False], [0]
 
     def end_block() -> None:
         text = " ".join(unescape("".join(parts)).split())
         parts.clear()
         if text:
-            _, path, article, aside = next(x for x in reversed(stack) if x[0] not in INLINE)
-            out.append((path, article, aside, text))
+            _, path, inside, part = next(x for x in reversed(stack) if x[0] not in INLINE)
+            found.append((path, inside, part, text))
+            size[part] += len(text)
 
     while m := TAG.search(html, at):
         parts.append(html[at : m.start()])
@@ -76,13 +80,46 @@ def blocks(html: str) -> list[tuple[str, bool, bool, str]]:
                 if stack[i][0] not in INLINE:
                     break
         labels = [x.lower() for g in NAMED.findall(m[3]) for x in re.split(r"[^a-zA-Z]+", "".join(g)) if x]
-        _, path, article, aside = stack[-1]
-        aside = aside or name in ASIDE_TAGS or name == "header" and not article or not ASIDE_NAMES.isdisjoint(labels)
+        names = {x.lower().rstrip("0123456789-_") for g in NAMED.findall(m[3]) for x in "".join(g).split()}
+        _, path, inside, part = stack[-1]
+        main = name in ("article", "main")
+        apart = name in ASIDE_TAGS or name == "header" and not inside or not ASIDE_NAMES.isdisjoint(names)
+        if main or apart:
+            around.append(part)
+            aside.append(apart)
+            article.append(main)
+            size.append(0)
+            part = len(around) - 1
         own = "" if name in INLINE else f"/{name}" + "".join(f".{x}" for x in sorted(set(labels)))
-        stack.append((name, path + own, article or name in ("article", "main"), aside))
+        stack.append((name, path + own, inside or main, part))
     parts.append(html[at:])
     end_block()
-    return out
+    cut = cut_parts(around, aside, article, size)
+    return [(path, inside, cut[part], text) for path, inside, part, text in found]
+
+
+def cut_parts(around: list[int], aside: list[bool], article: list[bool], size: list[int]) -> list[bool]:
+    """Which parts of a page are in an aside; part 0 is the page, and outer parts come first.
+
+    What holds most of the page's text is no aside. Neither is what holds the longest
+    article, if that is longer than all text outside of asides: teasers and comments
+    can be article elements too.
+    """
+    whole, apart = size.copy(), aside.copy()
+    for i in range(len(size) - 1, 0, -1):
+        whole[around[i]] += whole[i]
+    for i in range(1, len(size)):
+        apart[i] |= apart[around[i]]
+    kept = {i for i in range(1, len(size)) if 2 * whole[i] > whole[0]}
+    longest = max((i for i in range(len(size)) if article[i]), key=whole.__getitem__, default=0)
+    if whole[longest] > sum(n for n, x in zip(size, apart) if not x):
+        while longest:
+            kept.add(longest)
+            longest = around[longest]
+    cut = [False] * len(size)
+    for i in range(1, len(size)):
+        cut[i] = cut[around[i]] or aside[i] and i not in kept
+    return cut
 
 
 def style_nodes(html: str) -> list[tuple[int, str, int, int]]:

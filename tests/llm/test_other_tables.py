@@ -58,6 +58,14 @@ def test_page_text_without_boilerplate(spark):
     assert main_text(PAGE).endswith("Read our guide")
 
 
+def test_wrappers_of_the_article_are_kept():
+    story, menu = "A long story about a river and a bridge.", '<div class="menu">Home</div>'
+    for page in (f'<body class="no-sidebar">{menu}<p>{story}</body>', f'<div class="content has-sidebar">{menu}<article>{story}</article></div>',
+                 f'<div class="widget">{menu}<main>{story}</main></div>', f'<form id="form1">{menu}<p>{story}</form>',
+                 f'<p>{story}<div class="related"><article>Next</article></div><div id="ad-2">Buy</div>'):
+        assert main_text(page) == story
+
+
 def test_calls_are_linked_ordered_and_checked(spark):
     # Chat turns made up for the test.
     messages = spark.createDataFrame([(1, 0, "user", "How warm is it?"), (1, 1, None, None)], "conv_id long, turn long, role string, text string")
