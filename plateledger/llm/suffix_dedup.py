@@ -1,8 +1,8 @@
 """Removes byte strings that an earlier document already has.
 
-Positions are ranked by ever longer prefixes: first by a short gram, then by the
-full length. Positions whose prefix is unique drop out after the first ranking,
-and only the others are sorted again.
+No suffix array is built. Neighbouring windows of the full length that share their
+smallest short gram are first compared together; where that gram also occurs in
+other text, the windows are then compared one by one by their hash.
 """
 
 from __future__ import annotations
