@@ -12,6 +12,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plateledger.operators.merge import assign_surrogate_keys
+
 DEFAULT_TIME_CURSOR = dt.datetime(2022, 1, 1)
 DEFAULT_ID_CURSOR = -1
 
@@ -50,12 +52,15 @@ def keyset_batch(df: DataFrame, key: str, cursor, limit: int | None,
     return batch, upper
 
 
-def high_watermark(batch: DataFrame, key: str, cursor):
-    """Next cursor after writing ``batch``: its largest key, or the old cursor."""
-    value = batch.agg(F.max(key)).first()[0]
-    return cursor if value is None else value
-
+def id_batch_bounds(df: DataFrame, key: str, cursor: int, limit: int | None) -> list[int]:
+    """Largest id of every batch after ``cursor``, with ``limit`` ids in each but the last.
 
-def staged_increment(staged: DataFrame, cursor: int, seq_col: str = "load_seq") -> DataFrame:
-    """Staged writes a consumer has not seen: ``load_seq`` past its own cursor."""
-    return staged.where(F.col(seq_col) > F.lit(int(cursor)))
+    Ids are unique. One sorted pass numbers them; only the bounds reach the driver.
+    """
+    after = df.where(F.col(key) > F.lit(cursor)).select(key)
+    if limit is None:
+        upper = after.agg(F.max(key)).first()[0]
+        return [] if upper is None else [upper]
+    numbered = assign_surrogate_keys(after, [key], id_col="_n")
+    ends = numbered.groupBy(F.floor((F.col("_n") - 1) / F.lit(int(limit))).alias("batch")).agg(F.max(key).alias("upper"))
+    return sorted(r["upper"] for r in ends.collect())

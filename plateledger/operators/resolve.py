@@ -57,13 +57,3 @@ def resolve_or_skip(events: DataFrame, orders: DataFrame, key: str, order_key: s
     """(resolved, skipped) events by whether their order exists; never halts."""
     keys = orders.select(F.col(order_key).alias(key)).distinct()
     return events.join(keys, key, "left_semi"), events.join(keys, key, "left_anti")
-
-
-def all_or_nothing(lines: DataFrame, group: list[str], known: Column, name: str = "complete") -> DataFrame:
-    """Flag every line of a group with whether all of the group's lines are known.
-
-    An aggregate per group joined back (not a window), so a huge group is
-    combined map-side instead of being sorted in one task.
-    """
-    flags = lines.groupBy(*group).agg(F.bool_and(known).alias(name))
-    return lines.join(flags, group, "inner")

@@ -15,9 +15,10 @@ from pyspark.sql import types as T
 
 from plateledger import schemas
 from plateledger.functions.time import calendar_parts, open_end, parse_timestamp, truncate_seconds
-from plateledger.operators.merge import first_per_key, insert_if_absent
-from plateledger.operators.parse import parse_bonus_events, parse_couriers, parse_deliveries, payment_lines
+from plateledger.operators.merge import assign_surrogate_keys, first_per_key, insert_if_absent, max_id
+from plateledger.operators.parse import parse_bonus_events, payment_lines
 from plateledger.operators.resolve import lookup, resolve_until_missing
+from plateledger.session import checkpoint_root
 
 # JSON text schemas of the staged order-system documents.
 USER_JSON = "_id string, name string, login string, update_ts string"
@@ -63,13 +64,14 @@ FCT_PRODUCT_SALES = T.StructType([
     T.StructField("product_key", T.StringType()), T.StructField("order_key", T.StringType()),
     T.StructField("count", T.IntegerType()), T.StructField("price", schemas.MONEY),
     T.StructField("total_sum", schemas.MONEY), T.StructField("bonus_payment", schemas.MONEY),
-    T.StructField("bonus_grant", schemas.MONEY), T.StructField("load_seq", T.LongType())])
+    T.StructField("bonus_grant", schemas.MONEY), T.StructField("restaurant_id", T.LongType()),
+    T.StructField("order_date", T.DateType())])
 FCT_DELIVERIES = T.StructType([
     T.StructField("delivery_id", T.LongType()), T.StructField("order_id", T.LongType()),
     T.StructField("courier_id", T.LongType()), T.StructField("delivery_key", T.StringType()),
     T.StructField("order_key", T.StringType()), T.StructField("courier_key", T.StringType()),
     T.StructField("rate", T.IntegerType()), T.StructField("tip_sum", schemas.MONEY),
-    T.StructField("total_sum", schemas.MONEY), T.StructField("load_seq", T.LongType()),
+    T.StructField("total_sum", schemas.MONEY),
     T.StructField("order_year", T.IntegerType()), T.StructField("order_month", T.IntegerType())])
 SALES_PENDING = T.StructType([
     T.StructField("event_id", T.LongType()), T.StructField("order_key", T.StringType()),
@@ -77,7 +79,14 @@ SALES_PENDING = T.StructType([
     T.StructField("event_value", T.StringType())])
 DELIVERIES_PENDING = T.StructType([
     T.StructField("delivery_key", T.StringType()), T.StructField("reason", T.StringType()),
-    T.StructField("fetched_at", T.TimestampNTZType()), T.StructField("doc", T.StringType())])
+    *[f for f in schemas.DELIVERY_LOG if f.name in (
+        "fetched_at", "doc", "order_id", "delivery_id", "courier_id", "rate", "tip_sum", "total_sum")]])
+# Final orders behind the first one whose user or restaurant is missing.
+ORDERS_WAITING = T.StructType([
+    T.StructField("order_key", T.StringType()), T.StructField("order_status", T.StringType()),
+    T.StructField("user_key", T.StringType()), T.StructField("restaurant_key", T.StringType()),
+    T.StructField("order_ts", T.TimestampNTZType()), T.StructField("update_ts", T.TimestampNTZType()),
+    T.StructField("reason", T.StringType()), T.StructField("missing_key", T.StringType())])
 QUARANTINE = T.StructType([
     T.StructField("source", T.StringType()), T.StructField("fetched_at", T.TimestampNTZType()),
     T.StructField("doc", T.StringType()), T.StructField("failed", T.ArrayType(T.StringType()))])
@@ -111,10 +120,10 @@ def order_versions(staged: DataFrame) -> DataFrame:
 # ---- rejected input: rows for the quarantine table --------------------------
 
 def rejected(rows: DataFrame, source: str, at: str, doc: str, rules: dict[str, Column]) -> DataFrame:
-    """Input that breaks a rule, with the names of all rules it breaks."""
+    """Input that breaks a rule, once, with the names of all rules it breaks."""
     failed = F.array_compact(F.array(*[F.when(broken, F.lit(name)) for name, broken in rules.items()]))
     return rows.select(F.lit(source).alias("source"), F.col(at).alias("fetched_at"), F.col(doc).alias("doc"),
-                       failed.alias("failed")).where(F.size("failed") > 0)
+                       failed.alias("failed")).where(F.size("failed") > 0).distinct()
 
 
 def rejected_users(staged: DataFrame) -> DataFrame:
@@ -134,10 +143,10 @@ def rejected_order_times(staged: DataFrame) -> DataFrame:
                                      "date_out_of_range": ~F.year(ts).between(*ORDER_YEARS)})
 
 
-def rejected_couriers(fetches: DataFrame) -> DataFrame:
+def rejected_couriers(parsed: DataFrame) -> DataFrame:
     """Courier documents that are no JSON object or lack an id or a name."""
     ok = F.col("parse_ok")
-    return rejected(parse_couriers(fetches), "courier_api", "fetched_at", "doc", {
+    return rejected(parsed, "courier_api", "fetched_at", "doc", {
         "invalid_json": ~F.coalesce(ok, F.lit(False)), "missing__id": ok & F.col("courier_id").isNull(),
         "missing_name": ok & F.col("courier_name").isNull()})
 
@@ -148,14 +157,14 @@ def new_users(dim: DataFrame, versions: DataFrame) -> DataFrame:
     """First version per user with _id, name and login all present."""
     valid = versions.where(F.col("user_id").isNotNull() & F.col("user_name").isNotNull()
                            & F.col("user_login").isNotNull())
-    rows = insert_if_absent(dim, valid, ["user_id"], ["update_ts"])
+    rows = insert_if_absent(dim, valid, ["user_id"], ["update_ts", "user_id"])
     return rows.select(*DIM_USERS.fieldNames())
 
 
 def new_restaurants(dim: DataFrame, versions: DataFrame) -> DataFrame:
     """First version per restaurant with a name; validity open-ended."""
     valid = versions.where(F.col("restaurant_id").isNotNull() & F.col("restaurant_name").isNotNull())
-    rows = insert_if_absent(dim, valid.drop("menu"), ["restaurant_id"], ["update_ts"])
+    rows = insert_if_absent(dim, valid.drop("menu"), ["restaurant_id"], ["update_ts", "restaurant_id"])
     return rows.select("id", "restaurant_id", "restaurant_name",
                        truncate_seconds(F.col("update_ts")).alias("active_from"),
                        open_end().alias("active_to"))
@@ -216,32 +225,40 @@ def order_candidates(versions: DataFrame) -> DataFrame:
     return first_per_key(final_orders(versions), ["order_key"], ["update_ts"])
 
 
-def new_orders(dim: DataFrame, users: DataFrame, restaurants: DataFrame, timestamps: DataFrame,
-               versions: DataFrame) -> tuple[DataFrame, bool]:
-    """Resolve user, restaurant and time; halt at the first unresolved candidate."""
-    fresh = order_candidates(versions).join(dim.select("order_key"), "order_key", "left_anti")
-    r = lookup(fresh, users, "user_key", "user_id", {"id": "user_sk"}, found="_u")
+def resolve_orders(candidates: DataFrame, users: DataFrame, restaurants: DataFrame,
+                   timestamps: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(loadable, waiting) candidates, split at the first one that lacks its user, restaurant or time.
+
+    Waiting orders tell what they wait for: ``missing_user``, ``missing_restaurant`` or an ``earlier_order``.
+    """
+    r = lookup(candidates, users, "user_key", "user_id", {"id": "user_sk"}, found="_u")
     r = lookup(r, restaurants, "restaurant_key", "restaurant_id", {"id": "restaurant_sk"}, found="_r")
     r = lookup(r, timestamps, "order_ts", "ts", {"id": "timestamp_sk"}, found="_t")
-    loadable, waiting = resolve_until_missing(r, F.col("_u") & F.col("_r") & F.col("_t"),
-                                              ["update_ts", "order_key"])
-    halted = waiting.limit(1).count() > 0
-    rows = insert_if_absent(dim, loadable, ["order_key"], ["update_ts", "order_key"])
+    checkpoint_root(candidates.sparkSession)
+    loadable, waiting = resolve_until_missing(r.checkpoint(), F.col("_u") & F.col("_r") & F.col("_t"), ["update_ts", "order_key"])
+    reason = F.when(~F.col("_u"), "missing_user").when(~F.col("_r"), "missing_restaurant").otherwise("earlier_order")
+    missing = F.when(~F.col("_u"), F.col("user_key")).when(~F.col("_r"), F.col("restaurant_key"))
+    return loadable, waiting.withColumn("reason", reason).withColumn("missing_key", missing).select(*ORDERS_WAITING.fieldNames())
+
+
+def order_rows(dim: DataFrame, loadable: DataFrame) -> DataFrame:
+    """Rows of the order dimension, numbered after those it has."""
+    rows = assign_surrogate_keys(loadable, ["update_ts", "order_key"], start=max_id(dim))
     return rows.select("id", "order_key", "order_status", F.col("user_sk").alias("user_id"),
                        F.col("restaurant_sk").alias("restaurant_id"), F.col("timestamp_sk").alias("timestamp_id"),
-                       "user_key", "restaurant_key", "order_ts"), halted
+                       "user_key", "restaurant_key", "order_ts")
 
 
-def new_couriers(dim: DataFrame, fetches: DataFrame) -> DataFrame:
+def new_couriers(dim: DataFrame, parsed: DataFrame) -> DataFrame:
     """First valid courier document by (fetched_at, doc text)."""
-    valid = parse_couriers(fetches).where("valid").select("courier_id", "courier_name", "fetched_at", "doc")
+    valid = parsed.where("valid").select("courier_id", "courier_name", "fetched_at", "doc")
     rows = insert_if_absent(dim, valid, ["courier_id"], ["fetched_at", "doc"])
     return rows.select(*DIM_COURIERS.fieldNames())
 
 
-def new_deliveries(dim: DataFrame, fetches: DataFrame) -> DataFrame:
+def new_deliveries(dim: DataFrame, parsed: DataFrame) -> DataFrame:
     """First document per delivery with an id, an address and a parseable time."""
-    valid = parse_deliveries(fetches).where("dim_ok").select("delivery_id", "delivery_ts", "address",
+    valid = parsed.where("dim_ok").select("delivery_id", "delivery_ts", "address",
                                                               "fetched_at", "doc")
     rows = insert_if_absent(dim, valid, ["delivery_id"], ["fetched_at", "doc"])
     return rows.select(*DIM_DELIVERIES.fieldNames())
@@ -262,7 +279,8 @@ def classify_sales_events(events: DataFrame, orders: DataFrame, products: DataFr
     keeps the typed ``lines`` array.
     """
     parsed = parse_bonus_events(events).withColumnRenamed("id", "event_id")
-    parsed = lookup(parsed, orders, "order_id", "order_key", {"id": "order_sk"}, found="_order_found")
+    parsed = lookup(parsed, orders, "order_id", "order_key",
+                    {"id": "order_sk", "restaurant_id": "restaurant_sk", "order_ts": "order_ts"}, found="_order_found")
     lines = payment_lines(parsed.where(~F.col("malformed")).select("event_id", "lines"))
     known = lookup(lines, products, "product_id", "product_id", {"id": "product_sk"}, found="_known")
     per_event = known.groupBy("event_id").agg(F.bool_and("_known").alias("_all_known"))
@@ -276,49 +294,47 @@ def classify_sales_events(events: DataFrame, orders: DataFrame, products: DataFr
 
 def sales_fact_rows(classified: DataFrame, products: DataFrame) -> DataFrame:
     """Lines of the events that load, with their surrogate references."""
-    ok = classified.where(F.col("reason").isNull()).select("event_id", "order_sk", "order_id", "lines")
+    ok = classified.where(F.col("reason").isNull()).select("event_id", "order_sk", "order_id", "restaurant_sk", "order_ts", "lines")
     lines = payment_lines(ok)
     lines = lookup(lines, products, "product_id", "product_id", {"id": "product_sk"})
     return lines.select("event_id", "position", F.col("product_sk").alias("product_id"),
                         F.col("order_sk").alias("order_id"), F.col("product_id").alias("product_key"),
                         F.col("order_id").alias("order_key"), F.col("quantity").alias("count"), "price",
-                        F.col("product_cost").alias("total_sum"), "bonus_payment", "bonus_grant")
+                        F.col("product_cost").alias("total_sum"), "bonus_payment", "bonus_grant",
+                        F.col("restaurant_sk").alias("restaurant_id"), F.to_date("order_ts").alias("order_date"))
 
 
-def delivery_candidates(fetches: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(first fact-valid document per delivery, documents failing a rule).
+def first_deliveries(parsed: DataFrame) -> DataFrame:
+    """The first document of each delivery that may become a fact."""
+    rows = parsed.where("fact_ok").select(*DELIVERIES_PENDING.fieldNames()[2:])
+    return first_per_key(rows, ["delivery_id"], ["fetched_at", "doc"])
 
-    The quarantine keeps each failing document with its failed rule names.
-    """
-    parsed = parse_deliveries(fetches)
-    ok = parsed.where("fact_ok")
-    first = first_per_key(ok.select("delivery_id", "fetched_at", "doc"), ["delivery_id"], ["fetched_at", "doc"])
-    bad = parsed.where(~F.col("fact_ok")).select(
+
+def rejected_deliveries(parsed: DataFrame) -> DataFrame:
+    """Delivery documents that can never become a fact, with the names of the rules they break."""
+    return parsed.where(~F.col("fact_ok")).select(
         F.lit("delivery_api").alias("source"), "fetched_at", "doc",
         F.array_sort(F.array_distinct(F.concat("failed", "range_failed"))).alias("failed"))
-    return first, bad
 
 
 def delivery_fact_rows(candidates: DataFrame, orders: DataFrame, couriers: DataFrame,
                        deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(facts, pending) for candidate delivery documents.
+    """(facts, pending) for each delivery's first valid document.
 
     A delivery loads once its order and courier exist; otherwise it stays
     pending with the reason, and later deliveries still load.
     """
-    parsed = parse_deliveries(candidates.select("fetched_at", "doc"))
-    r = lookup(parsed, orders, "order_id", "order_key",
-               {"id": "order_sk", "order_ts": "_order_ts"}, found="_o")
+    r = lookup(candidates, orders, "order_id", "order_key", {"id": "order_sk", "order_ts": "_order_ts"}, found="_o")
     r = lookup(r, couriers, "courier_id", "courier_id", {"id": "courier_sk"}, found="_c")
     r = lookup(r, deliveries, "delivery_id", "delivery_id", {"id": "delivery_sk"}, found="_d")
+    checkpoint_root(candidates.sparkSession)
+    r = r.checkpoint()
     facts = r.where(F.col("_o") & F.col("_c") & F.col("_d")).select(
         F.col("delivery_sk").alias("delivery_id"), F.col("order_sk").alias("order_id"),
         F.col("courier_sk").alias("courier_id"), F.col("delivery_id").alias("delivery_key"),
-        F.col("order_id").alias("order_key"), F.col("courier_id").alias("courier_key"),
-        "rate", "tip_sum", "total_sum", "fetched_at", "doc",
+        F.col("order_id").alias("order_key"), F.col("courier_id").alias("courier_key"), "rate", "tip_sum", "total_sum",
         F.year("_order_ts").alias("order_year"), F.month("_order_ts").alias("order_month"))
     reason = (F.when(~F.col("_o"), "unknown_order").when(~F.col("_c"), "unknown_courier")
               .when(~F.col("_d"), "unknown_delivery"))
-    pending = r.where(~(F.col("_o") & F.col("_c") & F.col("_d"))).select(
-        F.col("delivery_id").alias("delivery_key"), reason.alias("reason"), "fetched_at", "doc")
-    return facts, pending
+    pending = r.withColumn("reason", reason).where("reason IS NOT NULL").withColumn("delivery_key", F.col("delivery_id"))
+    return facts, pending.select(*DELIVERIES_PENDING.fieldNames())

@@ -24,39 +24,42 @@ SETTLEMENT_SCHEMA = T.StructType(
      T.StructField("settlement_date", T.DateType()), T.StructField("orders_count", T.IntegerType())]
     + [T.StructField(c, T.DecimalType(19, 5)) for c in SETTLEMENT_COLUMNS[4:]]
     + [T.StructField("settlement_month", T.StringType())])
+LEDGER_SCHEMA = T.StructType(
+    [T.StructField("courier_id", T.StringType()), T.StructField("courier_name", T.StringType()),
+     T.StructField("orders_count", T.IntegerType())]
+    + [T.StructField(c, T.DecimalType(19, 5)) for c in (
+        "orders_total_sum", "rate_avg", "order_processing_fee", "courier_order_sum", "courier_tips_sum", "courier_reward_sum")]
+    + [T.StructField("settlement_year", T.IntegerType()), T.StructField("settlement_month", T.IntegerType())])
 LEDGER_COLUMNS = ["courier_id", "courier_name", "settlement_year", "settlement_month", "orders_count",
                   "orders_total_sum", "rate_avg", "order_processing_fee", "courier_order_sum",
                   "courier_tips_sum", "courier_reward_sum"]
 
 
-def sales_star(facts: DataFrame, orders: DataFrame, timestamps: DataFrame | None = None) -> DataFrame:
-    """Sales lines with their order's restaurant and calendar date.
+ORDER_TOTALS = T.StructType([
+    T.StructField("order_id", T.LongType()), T.StructField("restaurant_id", T.LongType()),
+    T.StructField("order_date", T.DateType()), *[T.StructField(c, T.DecimalType(24, 2)) for c in ("total", "bonus", "granted")],
+    T.StructField("order_month", T.StringType())])
+ORDER_BITMAPS = T.StructType([
+    T.StructField("restaurant_id", T.LongType()), T.StructField("order_date", T.DateType()),
+    T.StructField("bucket", T.LongType()), T.StructField("orders", T.BinaryType()), T.StructField("lines", T.LongType())])
 
-    The order dimension grows with the facts, so it is joined by shuffle on its
-    unique surrogate; the timestamp dimension is optional because the order
-    carries its time.
-    """
-    o = orders.select(F.col("id").alias("order_id"), "restaurant_id", "restaurant_key",
-                      "timestamp_id", "order_ts")
-    star = facts.join(o, "order_id", "inner")
-    if timestamps is not None:
-        t = timestamps.select(F.col("id").alias("timestamp_id"), F.col("date").alias("order_date"))
-        star = star.join(t, "timestamp_id", "inner")
-    else:
-        star = star.withColumn("order_date", F.to_date("order_ts"))
-    return star
+
+def order_totals(facts: DataFrame) -> DataFrame:
+    """Sums of the given sales lines for each order; those of several loads add up."""
+    return facts.groupBy("order_id", "restaurant_id", "order_date").agg(
+        F.sum("total_sum").alias("total"), F.sum("bonus_payment").alias("bonus"), F.sum("bonus_grant").alias("granted")).withColumn(
+        "order_month", F.date_format("order_date", "yyyy-MM"))
 
 
-def settlement_report(facts: DataFrame, orders: DataFrame, restaurants: DataFrame) -> DataFrame:
-    """Amount owed to each restaurant per order date, over the given facts.
+def settlement_report(totals: DataFrame, restaurants: DataFrame) -> DataFrame:
+    """Amount owed to each restaurant per order date, over the given order totals.
 
     orders_count counts distinct orders (a twice-published event counts once
     there and twice in the sums); the fee is 25% of the total and the reward
     total - bonus payments - fee, which may be negative.
     """
-    star = sales_star(facts, orders)
-    per_order = star.groupBy("restaurant_id", "order_date", "order_id").agg(
-        F.sum("total_sum").alias("t"), F.sum("bonus_payment").alias("b"), F.sum("bonus_grant").alias("g"))
+    per_order = totals.groupBy("restaurant_id", "order_date", "order_id").agg(
+        F.sum("total").alias("t"), F.sum("bonus").alias("b"), F.sum("granted").alias("g"))
     daily = per_order.groupBy("restaurant_id", "order_date").agg(
         F.count("*").alias("orders_count"), F.sum("t").alias("t"), F.sum("b").alias("b"), F.sum("g").alias("g"))
     names = restaurants.select(F.col("id").alias("restaurant_id"), F.col("restaurant_id").alias("restaurant_key"),
@@ -69,7 +72,24 @@ def settlement_report(facts: DataFrame, orders: DataFrame, restaurants: DataFram
         M.measure(total).alias("orders_total_sum"), M.measure(bonus).alias("orders_bonus_payment_sum"),
         M.measure(F.col("g")).alias("orders_bonus_granted_sum"),
         M.measure(M.processing_fee(total)).alias("order_processing_fee"),
-        M.measure(M.restaurant_reward(total, bonus)).alias("restaurant_reward_sum"))
+        M.measure(M.restaurant_reward(total, bonus)).alias("restaurant_reward_sum"),
+        F.date_format("order_date", "yyyy-MM").alias("settlement_month"))
+
+
+def order_bitmaps(facts: DataFrame) -> DataFrame:
+    """The orders of each restaurant and day as bitmaps over order ids, with the number of lines."""
+    return facts.groupBy("restaurant_id", "order_date", F.bitmap_bucket_number("order_id").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("order_id")).alias("orders"), F.count("*").alias("lines"))
+
+
+def distinct_orders(bitmaps: DataFrame) -> DataFrame:
+    """Exact distinct orders and lines of each restaurant and day.
+
+    Bitmaps of different loads are merged, so an order in several of them counts once.
+    """
+    merged = bitmaps.groupBy("restaurant_id", "order_date", "bucket").agg(
+        F.bitmap_count(F.bitmap_or_agg("orders")).alias("orders"), F.sum("lines").alias("lines"))
+    return merged.groupBy("restaurant_id", "order_date").agg(F.sum("orders").alias("orders"), F.sum("lines").alias("lines"))
 
 
 def courier_month_totals(facts: DataFrame) -> DataFrame:
@@ -114,9 +134,3 @@ def courier_ledger(facts: DataFrame, couriers: DataFrame, ds: dt.date | None = N
     if ds is not None:
         facts = facts.where((F.col("order_year") == ds.year) & (F.col("order_month") == ds.month))
     return ledger_from_totals(courier_month_totals(facts), couriers)
-
-
-def touched_months(new_facts: DataFrame) -> list[tuple[int, int]]:
-    """(year, month) of the orders behind newly loaded delivery facts (a few rows)."""
-    rows = new_facts.select("order_year", "order_month").distinct().collect()
-    return sorted((int(r[0]), int(r[1])) for r in rows if r[0] is not None)

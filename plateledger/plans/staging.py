@@ -2,15 +2,12 @@
 
 Three kinds of load, one per source system:
 
-* relational rows with an id cursor (loyalty ranks, accounts, outbox events),
-* document versions with a time cursor, merged last-write-wins into a keyed
-  envelope table, plus an append-only log of every staged write that the
-  dimension loads consume (so an update is never hidden behind a kept id),
-* API fetches, each replacing a snapshot table, also logged per fetch.
-
-Every load writes its data first and moves its cursor last; every write is
-idempotent, so a rerun after a failure between the two neither loses nor
-duplicates rows.
+* relational rows, read by an id cursor (loyalty ranks, accounts, outbox events),
+* document versions, read by a time cursor and kept as one row for each write with
+  the id that the document got at its first version,
+* API fetches: a snapshot of the latest one, and a log of new and changed documents.
+
+Every load writes its data first and saves its position last.
 """
 
 from __future__ import annotations
@@ -23,9 +20,10 @@ from pyspark.sql import functions as F
 from plateledger import schemas
 from plateledger.functions import json as J
 from plateledger.functions.documents import document_json
-from plateledger.operators.batch import DEFAULT_ID_CURSOR, DEFAULT_TIME_CURSOR, keyset_batch
-from plateledger.operators.merge import append_new, assign_surrogate_keys, first_per_key, last_per_key
-from plateledger.plans.cursors import CursorTable
+from plateledger.operators.batch import DEFAULT_ID_CURSOR, DEFAULT_TIME_CURSOR, batch_upper_bound, id_batch_bounds
+from plateledger.operators.merge import assign_surrogate_keys, first_per_key, last_per_key
+from plateledger.operators.parse import parse_couriers, parse_deliveries
+from plateledger.sources.tables import Table, Tables
 
 # Source batch sizes of the scheduled loads (rows per run). A catch-up load
 # passes None to take the whole backlog in one batch.
@@ -38,12 +36,6 @@ SCHEDULED_BATCH = {
     "stg_order_orders": 10_000,
 }
 
-# Rows per partition of the keyed envelope tables. Ids follow each document's
-# first version, and revisions arrive soon after a document appears, so a batch
-# touches the newest blocks and the blocks of recently created documents; a
-# merge rewrites only those.
-ID_BLOCK_ROWS = 1_000_000
-
 ID_TABLES = {
     "stg_bonus_ranks": ("loyalty_ranks", "stg/bonussystem_ranks"),
     "stg_bonus_users": ("bonus_users", "stg/bonussystem_users"),
@@ -57,94 +49,86 @@ DOCUMENT_TABLES = {
 }
 
 FETCH_TABLES = {
-    "stg_couriers": ("courier_api", "stg/deliverysystem_couriers", "$._id"),
-    "stg_deliveries": ("delivery_api", "stg/deliverysystem_deliveries", "$.delivery_id"),
+    "stg_couriers": ("courier_api", "stg/deliverysystem_couriers", "$._id", parse_couriers),
+    "stg_deliveries": ("delivery_api", "stg/deliverysystem_deliveries", "$.delivery_id", parse_deliveries),
+}
+
+LAYOUT = {
+    **{table: Table(step, schemas.SOURCES[source]) for step, (source, table) in ID_TABLES.items()},
+    **{table: Table(step, schemas.ENVELOPE, bucket_by="object_id") for step, (_, table) in DOCUMENT_TABLES.items()},
+    **{spec[1]: Table(step, schemas.ENVELOPE_SNAPSHOT, latest=True) for step, spec in FETCH_TABLES.items()},
+    "stg/deliverysystem_couriers_log": Table("stg_couriers", schemas.COURIER_LOG),
+    "stg/deliverysystem_deliveries_log": Table("stg_deliveries", schemas.DELIVERY_LOG),
 }
 
 
-def _max_or(df: DataFrame, col: str, default):
-    value = df.agg(F.max(col)).first()[0]
-    return default if value is None else value
+def stage_id_rows(tables: Tables, step: str, source: DataFrame, limit: int | None = None) -> int:
+    """Copy rows past the saved id, in batches of ``limit`` ids; returns the number of batches.
+
+    The bounds of all batches come from one search of the source.
+    """
+    cursor = tables.position(step, "id", DEFAULT_ID_CURSOR)
+    bounds = id_batch_bounds(source, "id", cursor, limit)
+    for upper in bounds:
+        tables.write(ID_TABLES[step][1], source.where((F.col("id") > F.lit(cursor)) & (F.col("id") <= F.lit(upper))))
+        tables.save(step, id=upper)
+        cursor = upper
+    if not step_known(tables, step):
+        tables.save(step, id=cursor, wrote=False)
+    return len(bounds)
+
+
+def step_known(tables: Tables, step: str) -> bool:
+    """Whether the step has a saved position, which an empty source gets too."""
+    return tables.position(step, "id") is not None or tables.position(step, "ts") is not None
 
 
-def stage_id_rows(store, cursors: CursorTable, workflow: str, source: DataFrame,
-                  limit: int | None) -> dict:
-    """One run of an id-cursor copy: next batch after the cursor, upsert on id, cursor.
+def stage_documents(tables: Tables, step: str, source: DataFrame, limit: int | None = None) -> int:
+    """Copy document writes past the saved time; returns the number of batches.
 
-    Ids only grow, so every id above the saved cursor is new unless an earlier
-    run wrote it and stopped before saving the cursor; only that tail of the
-    target is checked, which keeps the merge proportional to the batch.
+    A batch is the next ``limit`` writes plus every write sharing the last time.
     """
-    _, table = ID_TABLES[workflow]
-    cursor = cursors.get_id(workflow, DEFAULT_ID_CURSOR)
-    batch, upper = keyset_batch(source, "id", cursor, limit)
-    if upper == cursor:
-        cursors.start(workflow, last_id=cursor)
-        return {"workflow": workflow, "rows": 0, "cursor": cursor}
-    target = store.read(table, source.schema)
-    tail = target.where(F.col("id") > F.lit(cursor))
-    new_rows = append_new(tail, batch, ["id"])
-    store.append(table, new_rows)
-    cursors.save(workflow, last_id=int(upper))
-    return {"workflow": workflow, "rows": None, "cursor": upper}
-
-
-def _document_text(workflow: str, batch: DataFrame) -> DataFrame:
-    """Envelope of a document batch: key, whole document as JSON text, source time."""
-    return batch.select(F.col("_id").alias("object_id"), document_json(batch).alias("object_value"),
-                        F.col("update_ts"))
-
-
-def stage_documents(store, cursors: CursorTable, workflow: str, source: DataFrame,
-                    limit: int | None) -> dict:
-    """One run of a time-cursor document copy.
-
-    The batch is the next ``limit`` writes by ``update_ts`` plus every write
-    sharing the last time. The keyed table keeps the latest version of each
-    document and the id given at its first version; the log gets every write
-    with the run's ``load_seq``. The table is partitioned in blocks of ids and
-    only the blocks the batch touches are rewritten.
+    batches = 0
+    cursor = tables.position(step, "ts", DEFAULT_TIME_CURSOR)
+    while (upper := batch_upper_bound(source, "update_ts", cursor, limit)) is not None:
+        batch = source.where((F.col("update_ts") > F.lit(cursor).cast("timestamp_ntz"))
+                             & (F.col("update_ts") <= F.lit(upper).cast("timestamp_ntz")))
+        write_documents(tables, step, batch)
+        tables.save(step, ts=upper)
+        cursor, batches = upper, batches + 1
+        if limit is None:
+            break
+    if not step_known(tables, step):
+        tables.save(step, ts=cursor, wrote=False)
+    return batches
+
+
+def write_documents(tables: Tables, step: str, batch: DataFrame) -> None:
+    """Stage the writes of ``batch`` as JSON envelopes.
+
+    Known documents keep their id and new ones are numbered by their first write. The
+    stored rows are bucketed by document, so only the batch moves to look the ids up.
     """
-    _, table = DOCUMENT_TABLES[workflow]
-    log_name = f"{table}_log"
-    cursor = cursors.get_ts(workflow, DEFAULT_TIME_CURSOR)
-    batch, upper = keyset_batch(source, "update_ts", cursor, limit)
-    if upper == cursor:
-        cursors.start(workflow, last_ts=cursor)
-        return {"workflow": workflow, "rows": 0, "cursor": cursor}
-    log = store.read(log_name, schemas.ENVELOPE_LOG)
-    seq = int(_max_or(log, "load_seq", 0)) + 1
-    cursor_lit = F.lit(cursor).cast("timestamp_ntz")
-    in_batch = (F.col("update_ts") > cursor_lit) & (F.col("update_ts") <= F.lit(upper).cast("timestamp_ntz"))
-    logged = log.where(F.col("update_ts") > cursor_lit).select("object_id", "update_ts")
-    fresh = _document_text(workflow, batch).join(logged.distinct(), ["object_id", "update_ts"], "left_anti")
-    store.append(log_name, fresh.withColumn("load_seq", F.lit(seq).cast("bigint")))
-    # The batch's writes are read back from the log instead of serialising the
-    # documents a second time; a replayed batch finds them there as well.
-    writes = store.read(log_name, schemas.ENVELOPE_LOG).where(in_batch).select("object_id", "object_value",
-                                                                              "update_ts")
-
-    current = store.read(table, schemas.ENVELOPE_BLOCKED)
-    latest = last_per_key(writes, ["object_id"], ["update_ts"])
-    known = current.select("object_id", "id").join(latest.select("object_id"), "object_id", "left_semi")
-    old = latest.join(known, "object_id", "inner")
-    first = first_per_key(writes.select("object_id", "update_ts"), ["object_id"], ["update_ts"])
-    new_keys = first.join(known.select("object_id"), "object_id", "left_anti")
-    start = int(_max_or(current, "id", 0))
-    new_ids = assign_surrogate_keys(new_keys, ["update_ts", "object_id"], start=start)
-    new = latest.join(new_ids.select("object_id", "id"), "object_id", "inner")
-    block = F.floor((F.col("id") - F.lit(1)) / F.lit(ID_BLOCK_ROWS)).cast("bigint")
-    cols = ["id", "object_id", "object_value", "update_ts", "load_seq", "id_block"]
-    changed = (old.unionByName(new).withColumn("load_seq", F.lit(seq).cast("bigint"))
-               .withColumn("id_block", block).select(*cols))
-    staged_changes, scratch = store.materialize(changed, "envelope_changes")
-    touched = staged_changes.select("id_block").distinct()
-    keep = (current.join(F.broadcast(touched), "id_block", "left_semi")
-            .join(staged_changes.select("object_id"), "object_id", "left_anti").select(*cols))
-    store.replace_partitions(table, keep.unionByName(staged_changes), ["id_block"])
-    store.drop_scratch(scratch)
-    cursors.save(workflow, last_ts=upper)
-    return {"workflow": workflow, "rows": None, "cursor": upper}
+    table = DOCUMENT_TABLES[step][1]
+    first = batch.groupBy(F.col("_id").alias("object_id")).agg(F.min("update_ts").alias("first_ts"))
+    known = known_ids(tables, table)
+    matched = first.join(known, "object_id", "left")
+    new = matched.where("id IS NULL").drop("id")
+    last = tables.read(table).agg(F.max("id")).first()[0] or 0
+    ids = matched.where("id IS NOT NULL").unionByName(assign_surrogate_keys(new, ["first_ts", "object_id"], start=last)).checkpoint()
+    envelope = batch.select(F.col("_id").alias("object_id"), document_json(batch).alias("object_value"), "update_ts")
+    tables.write(table, envelope.join(ids.select("object_id", "id"), "object_id"))
+
+
+def known_ids(tables: Tables, table: str) -> DataFrame:
+    """Each staged document's key and id."""
+    return tables.read(table).groupBy("object_id").agg(F.min("id").alias("id"))
+
+
+def latest_documents(tables: Tables, step: str) -> DataFrame:
+    """The newest version of every staged document."""
+    rows = tables.read(DOCUMENT_TABLES[step][1]).select("id", "object_id", "object_value", "update_ts")
+    return last_per_key(rows, ["object_id"], ["update_ts"])
 
 
 def fetch_keyed(fetch: DataFrame, key_path: str) -> DataFrame:
@@ -158,37 +142,29 @@ def fetch_keyed(fetch: DataFrame, key_path: str) -> DataFrame:
     return last_per_key(keyed, ["object_id"], ["object_value"])
 
 
-def stage_fetches(store, workflow: str, fetches: DataFrame, as_of: dt.datetime | None = None) -> dict:
-    """Stage API fetches up to ``as_of``.
+def stage_fetches(tables: Tables, step: str, fetches: DataFrame, as_of: dt.datetime | None = None) -> None:
+    """Stage API fetches from the last staged one on, up to ``as_of``.
 
-    Every document not yet logged for its fetch is appended to the fetch log (for
-    the dimension loads), so a fetch may arrive in parts. All logged documents of
-    the latest fetch make the snapshot table, which is rewritten only if that
-    fetch has grown.
+    The log gets each document once, when it is new or changed, parsed for the loads that
+    follow; it is compared by digest, so stored texts are not read again. The snapshot
+    table becomes the latest fetch. A fetch may arrive in parts.
     """
-    _, table, key_path = FETCH_TABLES[workflow]
-    log_name = f"{table}_log"
-    if as_of is not None:
-        fetches = fetches.where(F.col("fetched_at") <= F.lit(as_of).cast("timestamp_ntz"))
-    log = store.read(log_name, schemas.FETCH_LOG)
-    seq = int(_max_or(log, "load_seq", 0)) + 1
-    logged = log.select("fetched_at", "doc").distinct()
-    fresh, scratch = store.materialize(fetches.join(logged, ["fetched_at", "doc"], "left_anti").select(
-        "fetched_at", "doc", F.lit(seq).cast("bigint").alias("load_seq")), "fetched")
-    newest = _max_or(fresh, "fetched_at", None)
-    before = _max_or(log, "fetched_at", None)
-    if newest is not None:
-        store.append(log_name, fresh)
-    latest = max((t for t in (newest, before) if t is not None), default=None)
-    # A part of the latest fetch, or a stop before the snapshot was written, makes it out of date.
-    if latest is not None and (newest == latest or not store.exists(table)):
-        rows = store.read(log_name, schemas.FETCH_LOG).where(F.col("fetched_at") == F.lit(latest))
-        store.replace(table, fetch_keyed(rows, key_path))
-    store.drop_scratch(scratch)
-    return {"workflow": workflow, "fetch": latest}
-
-
-def replace_snapshot(store, table: str, rows: DataFrame) -> DataFrame:
-    """Replace ``table`` wholesale with ``rows``; empty rows leave it empty."""
-    store.replace(table, rows)
-    return store.read(table, rows.schema)
+    _, table, key_path, parse = FETCH_TABLES[step]
+    cursor = tables.position(step, "ts")
+    rows = fetches if as_of is None else fetches.where(F.col("fetched_at") <= F.lit(as_of).cast("timestamp_ntz"))
+    if cursor is not None:
+        rows = rows.where(F.col("fetched_at") >= F.lit(cursor).cast("timestamp_ntz"))
+    latest = rows.agg(F.max("fetched_at")).first()[0]
+    if latest is None:
+        return
+    known = tables.read(f"{table}_log").select("digest")
+    fresh = first_per_key(rows.select("doc", "fetched_at", F.md5(F.col("doc").cast("binary")).alias("digest")), ["doc", "digest"], ["fetched_at"]).join(
+        known, "digest", "left_anti")
+    if latest == cursor and fresh.isEmpty():
+        return
+    tables.write(f"{table}_log", parse(fresh))
+    snapshot = fetch_keyed(rows.where(F.col("fetched_at") == F.lit(latest).cast("timestamp_ntz")), key_path)
+    if latest == cursor:
+        snapshot = last_per_key(snapshot.unionByName(tables.read(table).drop("load_seq")), ["object_id"], ["object_value"])
+    tables.write(table, snapshot)
+    tables.save(step, ts=latest)

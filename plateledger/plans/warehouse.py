@@ -1,33 +1,35 @@
-"""The warehouse as a sequence of idempotent, cursor-driven loads.
+"""The incremental warehouse: its tables and one ``run`` from sources to marts.
 
-``Warehouse`` owns one root folder holding the staging (``stg``), dimension and
-fact (``dds``) and mart (``cdm``) tables plus two cursor tables. ``run`` loads
-whatever the sources hold past the saved cursors, in dependency order:
+A warehouse lives under one root folder and holds staging (``stg``), dimension and
+fact (``dds``) and mart (``cdm``) tables. ``run`` loads whatever the sources hold
+past the saved positions, in dependency order:
 
     staging → {users, restaurants, timestamps, couriers, deliveries}
             → {products, orders} → product sales → delivery facts → marts
 
-Each step writes its data, then its cursor. Running again with no new input
-changes nothing; a run cut short between a data write and its cursor write
-is repaired by simply running again.
+Each step reads the loads that it has not seen, writes its rows and then saves its
+position, which makes them visible. A step without new input writes nothing, and a
+run that stops in a step is continued by running again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plateledger import schemas
-from plateledger.operators.batch import staged_increment
+from plateledger.operators.merge import first_per_key
 from plateledger.plans import dds, marts, staging
-from plateledger.plans.cursors import CursorTable
-from plateledger.sources.tables import Sources, TableStore
+from plateledger.sources.tables import Sources, Table, Tables
 
 DDS_STEPS = ("dm_users", "dm_restaurants", "dm_timestamps", "dm_couriers", "dm_deliveries",
              "dm_products", "dm_orders", "fct_product_sales", "fct_deliveries")
 MART_STEPS = ("dm_settlement_report", "dm_courier_ledger")
+STAGING_STEPS = (*staging.ID_TABLES, *staging.DOCUMENT_TABLES, *staging.FETCH_TABLES)
+ORDER = (*STAGING_STEPS, *DDS_STEPS, *MART_STEPS)
 
 # What each step needs before it can run.
 NEEDS = {
@@ -43,7 +45,30 @@ NEEDS = {
     "dm_settlement_report": {"fct_product_sales"},
     "dm_courier_ledger": {"fct_deliveries"},
 }
-ORDER = (*staging.ID_TABLES, *staging.DOCUMENT_TABLES, *staging.FETCH_TABLES, *DDS_STEPS, *MART_STEPS)
+
+SETTLEMENT, LEDGER = "cdm/dm_settlement_report", "cdm/dm_courier_ledger"
+REJECTED = {"dm_users": "users", "dm_timestamps": "order_times", "dm_couriers": "couriers", "fct_deliveries": "deliveries"}
+LAYOUT = {
+    **staging.LAYOUT,
+    "dds/dm_users": Table("dm_users", dds.DIM_USERS),
+    "dds/dm_restaurants": Table("dm_restaurants", dds.DIM_RESTAURANTS),
+    "dds/dm_products": Table("dm_products", dds.DIM_PRODUCTS),
+    "dds/dm_timestamps": Table("dm_timestamps", dds.DIM_TIMESTAMPS),
+    "dds/dm_orders": Table("dm_orders", dds.DIM_ORDERS),
+    "dds/orders_waiting": Table("dm_orders", dds.ORDERS_WAITING, latest=True),
+    "dds/dm_couriers": Table("dm_couriers", dds.DIM_COURIERS),
+    "dds/dm_deliveries": Table("dm_deliveries", dds.DIM_DELIVERIES),
+    "dds/fct_product_sales": Table("fct_product_sales", dds.FCT_PRODUCT_SALES),
+    "dds/order_totals": Table("fct_product_sales", marts.ORDER_TOTALS, months=("order_month",)),
+    "dds/order_bitmaps": Table("fct_product_sales", marts.ORDER_BITMAPS),
+    "dds/sales_waiting": Table("fct_product_sales", dds.SALES_PENDING, latest=True),
+    "dds/sales_malformed": Table("fct_product_sales", dds.SALES_PENDING),
+    "dds/fct_deliveries": Table("fct_deliveries", dds.FCT_DELIVERIES, months=("order_year", "order_month")),
+    "dds/deliveries_pending": Table("fct_deliveries", dds.DELIVERIES_PENDING, latest=True),
+    **{f"dds/rejected_{what}": Table(step, dds.QUARANTINE) for step, what in REJECTED.items()},
+    SETTLEMENT: Table("dm_settlement_report", marts.SETTLEMENT_SCHEMA, months=("settlement_month",), in_place=True),
+    LEDGER: Table("dm_courier_ledger", marts.LEDGER_SCHEMA, months=("settlement_year", "settlement_month"), in_place=True),
+}
 
 
 def closure(targets) -> list[str]:
@@ -57,14 +82,6 @@ def closure(targets) -> list[str]:
     return [s for s in ORDER if s in need]
 
 
-SETTLEMENT = "cdm/dm_settlement_report"
-
-
-def _with_month(report: DataFrame) -> DataFrame:
-    """Settlement rows with their partition column, the settlement month as 'yyyy-MM'."""
-    return report.withColumn("settlement_month", F.date_format("settlement_date", "yyyy-MM"))
-
-
 def _id_prefix(outbox: DataFrame, as_of: dt.datetime) -> int:
     """Largest outbox id whose event happened by ``as_of``: the part of an
     insertion-ordered outbox that existed then is the id prefix up to it."""
@@ -73,302 +90,205 @@ def _id_prefix(outbox: DataFrame, as_of: dt.datetime) -> int:
 
 
 class Warehouse:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 8):
         self.spark = spark
-        self.store = TableStore(spark, root)
-        self.stg_cursors = CursorTable(self.store, "stg/srv_wf_settings")
-        self.dds_cursors = CursorTable(self.store, "dds/srv_wf_settings")
-        self.log: list[dict] = []
+        self.tables = Tables(spark, root, LAYOUT, buckets)
 
     # ---- tables --------------------------------------------------------
-    def table(self, name: str, schema=None) -> DataFrame:
-        return self.store.read(name, schema)
+    def table(self, name: str) -> DataFrame:
+        """Rows of a table, such as ``stg/bonussystem_events``, without their load number."""
+        return self.tables.read(name).drop("load_seq")
 
     def dim(self, name: str) -> DataFrame:
-        schema = {"dm_users": dds.DIM_USERS, "dm_restaurants": dds.DIM_RESTAURANTS,
-                  "dm_products": dds.DIM_PRODUCTS, "dm_timestamps": dds.DIM_TIMESTAMPS,
-                  "dm_orders": dds.DIM_ORDERS, "dm_couriers": dds.DIM_COURIERS,
-                  "dm_deliveries": dds.DIM_DELIVERIES, "fct_product_sales": dds.FCT_PRODUCT_SALES,
-                  "fct_deliveries": dds.FCT_DELIVERIES, "sales_pending": dds.SALES_PENDING,
-                  "deliveries_pending": dds.DELIVERIES_PENDING, "quarantine": dds.QUARANTINE}[name]
-        return self.store.read(f"dds/{name}", schema)
+        """Rows of a dimension, fact or waiting table."""
+        return self.table(f"dds/{name}")
+
+    def sales_pending(self) -> DataFrame:
+        """Bonus transactions without facts: those that wait, and malformed ones that no later run can mend."""
+        return self.dim("sales_waiting").unionByName(self.dim("sales_malformed"))
+
+    def quarantine(self) -> DataFrame:
+        """Input that was rejected for good, with the rules it breaks."""
+        events = self.dim("sales_malformed").select(
+            F.lit("bonus_outbox").alias("source"), F.col("event_ts").alias("fetched_at"), F.col("event_value").alias("doc"),
+            F.array("reason").alias("failed"))
+        return reduce(DataFrame.unionByName, [self.dim(f"rejected_{what}") for what in REJECTED.values()], events)
+
+    def settlement(self) -> DataFrame:
+        """The settlement mart's rows."""
+        return self.table(SETTLEMENT).select(*marts.SETTLEMENT_COLUMNS)
+
+    def ledger(self) -> DataFrame:
+        """The courier ledger's rows."""
+        return self.table(LEDGER).select(*marts.LEDGER_COLUMNS)
 
     # ---- runs ----------------------------------------------------------
-    def run(self, sources: Sources, targets=None, limits: dict | None = None,
-            as_of: dt.datetime | None = None, months: list[tuple[int, int]] | None = None) -> list[dict]:
+    def run(self, sources: Sources, targets=None, limits: dict | None = None, as_of: dt.datetime | None = None) -> None:
         """Run the steps needed for ``targets`` (default: all) once.
 
-        ``limits`` overrides staging batch sizes (None = whole backlog);
-        ``as_of`` hides source data written after it (document writes, API
-        fetches, and the outbox beyond the last id whose event had happened). Staging document and id loads repeat
-        until their source is drained.
+        ``limits`` sets staging batch sizes (default: the whole backlog at once);
+        ``as_of`` hides source data written after it (document writes, API fetches, and
+        the outbox beyond the last id whose event had happened).
         """
-        steps = closure(targets or ORDER)
-        limits = limits or {}
-        for step in steps:
-            if step in staging.ID_TABLES:
-                src = getattr(sources, staging.ID_TABLES[step][0])
-                if as_of is not None and step == "stg_bonus_events":
-                    src = src.where(F.col("id") <= F.lit(_id_prefix(src, as_of)))
-                self._drain(lambda: staging.stage_id_rows(self.store, self.stg_cursors, step, src,
-                                                          limits.get(step)), limits.get(step))
-            elif step in staging.DOCUMENT_TABLES:
-                src = getattr(sources, staging.DOCUMENT_TABLES[step][0])
-                if as_of is not None:
-                    src = src.where(F.col("update_ts") <= F.lit(as_of).cast("timestamp_ntz"))
-                self._drain(lambda: staging.stage_documents(self.store, self.stg_cursors, step, src,
-                                                            limits.get(step)), limits.get(step))
-            elif step in staging.FETCH_TABLES:
-                src = getattr(sources, staging.FETCH_TABLES[step][0])
-                self.log.append(staging.stage_fetches(self.store, step, src, as_of))
-            elif step == "dm_courier_ledger":
-                self.refresh_ledger(months)
-            elif step == "dm_settlement_report":
-                self.refresh_settlement()
-            else:
-                getattr(self, f"load_{step}")()
-        return self.log
-
-    def _drain(self, once, limit) -> None:
-        while True:
-            result = once()
-            self.log.append(result)
-            if result.get("rows") == 0 or limit is None:
-                return
-
-    # ---- helpers -------------------------------------------------------
-    def _increment(self, consumer: str, log_name: str) -> tuple[DataFrame, int, int]:
-        cursor = self.dds_cursors.get_id(consumer, 0)
-        log = self.store.read(log_name, schemas.ENVELOPE_LOG if "ordersystem" in log_name else schemas.FETCH_LOG)
-        upper = log.agg(F.max("load_seq")).first()[0]
-        return staged_increment(log, cursor), cursor, int(upper or cursor)
-
-    def _append_dim(self, name: str, rows: DataFrame, partition_by=None) -> None:
-        self.store.append(f"dds/{name}", rows, partition_by)
-
-    def _quarantine(self, rows: DataFrame) -> None:
-        """Keep rejected input once, also if a stopped load reads it again."""
-        key = ["source", "fetched_at", "doc"]
-        rows, known = rows.dropDuplicates(key), self.dim("quarantine").select(*key)
-        same = rows["source"].eqNullSafe(known["source"])
-        for c in key[1:]:
-            same = same & rows[c].eqNullSafe(known[c])
-        self.store.append("dds/quarantine", rows.join(known, same, "left_anti"))
+        for step in closure(targets or ORDER):
+            self.step(step, sources, (limits or {}).get(step), as_of)
+
+    def step(self, step: str, sources: Sources, limit: int | None = None, as_of: dt.datetime | None = None) -> None:
+        """Run one step on what it has not seen yet."""
+        if step in staging.ID_TABLES:
+            rows = getattr(sources, staging.ID_TABLES[step][0])
+            if as_of is not None and step == "stg_bonus_events":
+                rows = rows.where(F.col("id") <= F.lit(_id_prefix(rows, as_of)))
+            staging.stage_id_rows(self.tables, step, rows, limit)
+        elif step in staging.DOCUMENT_TABLES:
+            rows = getattr(sources, staging.DOCUMENT_TABLES[step][0])
+            if as_of is not None:
+                rows = rows.where(F.col("update_ts") <= F.lit(as_of).cast("timestamp_ntz"))
+            staging.stage_documents(self.tables, step, rows, limit)
+        elif step in staging.FETCH_TABLES:
+            staging.stage_fetches(self.tables, step, getattr(sources, staging.FETCH_TABLES[step][0]), as_of)
+        else:
+            getattr(self, f"load_{step}")()
+
+    def _unseen(self, step: str, table: str) -> tuple[DataFrame, int, bool]:
+        """Rows of loads that ``step`` has not read, the number of the last one, and whether there are any."""
+        seen, last = self.tables.position(step, "id", 0), self.tables.load(LAYOUT[table].step)
+        return self.tables.read(table).where(F.col("load_seq") > F.lit(seen)), last, last > seen
 
     # ---- dimension loads -------------------------------------------------
     def load_dm_users(self) -> None:
-        batch, cursor, upper = self._increment("dm_users", "stg/ordersystem_users_log")
-        if upper > cursor:
-            self._append_dim("dm_users", dds.new_users(self.dim("dm_users"), dds.user_versions(batch)))
-            self._quarantine(dds.rejected_users(batch))
-            self.dds_cursors.save("dm_users", last_id=upper)
+        batch, last, new = self._unseen("dm_users", "stg/ordersystem_users")
+        if new:
+            self.tables.write("dds/dm_users", dds.new_users(self.dim("dm_users"), dds.user_versions(batch)))
+            self.tables.write("dds/rejected_users", dds.rejected_users(batch))
+            self.tables.save("dm_users", id=last)
 
     def load_dm_restaurants(self) -> None:
-        batch, cursor, upper = self._increment("dm_restaurants", "stg/ordersystem_restaurants_log")
-        if upper > cursor:
-            rows = dds.new_restaurants(self.dim("dm_restaurants"), dds.restaurant_versions(batch))
-            self._append_dim("dm_restaurants", rows)
-            self.dds_cursors.save("dm_restaurants", last_id=upper)
+        batch, last, new = self._unseen("dm_restaurants", "stg/ordersystem_restaurants")
+        if new:
+            self.tables.write("dds/dm_restaurants", dds.new_restaurants(self.dim("dm_restaurants"), dds.restaurant_versions(batch)))
+            self.tables.save("dm_restaurants", id=last)
 
     def load_dm_timestamps(self) -> None:
-        batch, cursor, upper = self._increment("dm_timestamps", "stg/ordersystem_orders_log")
-        if upper > cursor:
-            self._append_dim("dm_timestamps", dds.new_timestamps(self.dim("dm_timestamps"), dds.order_versions(batch)))
-            self._quarantine(dds.rejected_order_times(batch))
-            self.dds_cursors.save("dm_timestamps", last_id=upper)
+        batch, last, new = self._unseen("dm_timestamps", "stg/ordersystem_orders")
+        if new:
+            self.tables.write("dds/dm_timestamps", dds.new_timestamps(self.dim("dm_timestamps"), dds.order_versions(batch)))
+            self.tables.write("dds/rejected_order_times", dds.rejected_order_times(batch))
+            self.tables.save("dm_timestamps", id=last)
 
     def load_dm_products(self) -> None:
-        batch, cursor, upper = self._increment("dm_products", "stg/ordersystem_restaurants_log")
-        if upper > cursor:
-            rows, halted = dds.new_products(self.dim("dm_products"), self.dim("dm_restaurants"),
-                                            dds.restaurant_versions(batch))
-            self._append_dim("dm_products", rows)
-            if not halted:
-                self.dds_cursors.save("dm_products", last_id=upper)
+        batch, last, new = self._unseen("dm_products", "stg/ordersystem_restaurants")
+        if new:
+            rows, halted = dds.new_products(self.dim("dm_products"), self.dim("dm_restaurants"), dds.restaurant_versions(batch))
+            self.tables.write("dds/dm_products", rows)
+            self.tables.save("dm_products", id=self.tables.position("dm_products", "id") if halted else last)
 
     def load_dm_orders(self) -> None:
-        batch, cursor, upper = self._increment("dm_orders", "stg/ordersystem_orders_log")
-        if upper > cursor:
-            rows, halted = dds.new_orders(self.dim("dm_orders"), self.dim("dm_users"),
-                                          self.dim("dm_restaurants"), self.dim("dm_timestamps"),
-                                          dds.order_versions(batch))
-            self._append_dim("dm_orders", rows)
-            if not halted:
-                self.dds_cursors.save("dm_orders", last_id=upper)
+        """Load new and waiting final orders in time order, up to the first that lacks a parent.
+
+        That one and all behind it go to the waiting table, so the next run reads only
+        those and new writes. The saved time and key are those of the last loaded order.
+        """
+        batch, last, new = self._unseen("dm_orders", "stg/ordersystem_orders")
+        waiting = self.dim("orders_waiting").drop("reason", "missing_key")
+        if not new and waiting.isEmpty():
+            return
+        fresh = dds.order_candidates(dds.order_versions(batch)).join(self.dim("dm_orders").select("order_key"), "order_key", "left_anti")
+        candidates = first_per_key(waiting.unionByName(fresh), ["order_key"], ["update_ts"])
+        loadable, waits = dds.resolve_orders(candidates, self.dim("dm_users"), self.dim("dm_restaurants"), self.dim("dm_timestamps"))
+        end = loadable.agg(F.max(F.struct("update_ts", "order_key"))).first()[0]
+        if not new and end is None:
+            return
+        self.tables.write("dds/dm_orders", dds.order_rows(self.dim("dm_orders"), loadable))
+        self.tables.write("dds/orders_waiting", waits)
+        at, key = end or (self.tables.position("dm_orders", "ts"), self.tables.position("dm_orders", "key"))
+        self.tables.save("dm_orders", id=last, ts=at, key=key)
 
     def load_dm_couriers(self) -> None:
-        batch, cursor, upper = self._increment("dm_couriers", "stg/deliverysystem_couriers_log")
-        if upper > cursor:
-            self._append_dim("dm_couriers", dds.new_couriers(self.dim("dm_couriers"), batch))
-            self._quarantine(dds.rejected_couriers(batch))
-            self.dds_cursors.save("dm_couriers", last_id=upper)
+        batch, last, new = self._unseen("dm_couriers", "stg/deliverysystem_couriers_log")
+        if new:
+            self.tables.write("dds/dm_couriers", dds.new_couriers(self.dim("dm_couriers"), batch))
+            self.tables.write("dds/rejected_couriers", dds.rejected_couriers(batch))
+            self.tables.save("dm_couriers", id=last)
 
     def load_dm_deliveries(self) -> None:
-        batch, cursor, upper = self._increment("dm_deliveries", "stg/deliverysystem_deliveries_log")
-        if upper > cursor:
-            self._append_dim("dm_deliveries", dds.new_deliveries(self.dim("dm_deliveries"), batch))
-            self.dds_cursors.save("dm_deliveries", last_id=upper)
+        batch, last, new = self._unseen("dm_deliveries", "stg/deliverysystem_deliveries_log")
+        if new:
+            self.tables.write("dds/dm_deliveries", dds.new_deliveries(self.dim("dm_deliveries"), batch))
+            self.tables.save("dm_deliveries", id=last)
 
     # ---- fact loads ------------------------------------------------------
     def load_fct_product_sales(self) -> None:
-        """New bonus transactions plus pending ones; load complete events, keep the rest."""
-        cursor = self.dds_cursors.get_id("fct_product_sales", -1)
-        staged = self.store.read("stg/bonussystem_events", schemas.BONUS_OUTBOX)
-        upper = staged.agg(F.max("id")).first()[0]
-        upper = cursor if upper is None else int(upper)
-        # Events past the cursor are read from staging, also if a stopped run already kept them.
-        kept = self.dim("sales_pending").where(F.col("event_id") <= F.lit(cursor))
-        # A malformed payload stays listed, but no later run can mend it.
-        malformed = F.col("reason").eqNullSafe("malformed")
-        pending = kept.where(~malformed)
-        if upper <= cursor and pending.isEmpty():
+        """Load new and waiting bonus transactions whose order and products are known; the rest wait.
+
+        Sums and bitmaps of the new facts' orders are kept beside them for the marts.
+        """
+        batch, last, new = self._unseen("fct_product_sales", "stg/bonussystem_events")
+        waiting = self.dim("sales_waiting")
+        if not new and waiting.isEmpty():
             return
-        new_events = dds.sales_events(staged.where(F.col("id") > F.lit(cursor)))
-        retry = pending.select(F.col("event_id").alias("id"), "event_ts",
+        retry = waiting.select(F.col("event_id").alias("id"), "event_ts",
                                F.lit(schemas.BONUS_TRANSACTION).alias("event_type"), "event_value")
-        events = new_events.unionByName(retry)
         products = self.dim("dm_products")
-        classified, scratch = self.store.materialize(
-            dds.classify_sales_events(events, self.dim("dm_orders"), products), "sales_events")
-        rows = dds.sales_fact_rows(classified, products)
-        facts = self.dim("fct_product_sales")
-        done = facts.join(classified.select("event_id"), "event_id", "left_semi").select("event_id", "position")
-        seq = int(facts.agg(F.max("load_seq")).first()[0] or 0) + 1
-        self._append_dim("fct_product_sales", rows.join(done, ["event_id", "position"], "left_anti")
-                         .withColumn("load_seq", F.lit(seq).cast("bigint")))
-        still = classified.where(F.col("reason").isNotNull()).select(
-            "event_id", F.col("order_id").alias("order_key"), "reason", "event_ts", "event_value")
-        self._quarantine(dds.rejected(still, "bonus_outbox", "event_ts", "event_value", {"malformed": malformed}))
-        self.store.replace("dds/sales_pending", still.unionByName(kept.where(malformed)))
-        self.store.drop_scratch(scratch)
-        self.dds_cursors.save("fct_product_sales", last_id=upper)
-
-    def add_late_events(self, batch: DataFrame) -> None:
-        """Take in outbox rows whose ids lie behind the cursors, which the id-cursor loads pass over.
-
-        Those behind the fact load's cursor are kept as pending first, so a stop in
-        between loses nothing and a repeated call adds nothing.
-        """
-        staged = self.store.read("stg/bonussystem_events", schemas.BONUS_OUTBOX)
-        behind = batch.where(F.col("id") <= F.lit(self.stg_cursors.get_id("stg_bonus_events", staging.DEFAULT_ID_CURSOR)))
-        late, scratch = self.store.materialize(behind.join(staged.select("id"), "id", "left_anti").dropDuplicates(["id"])
-                                               .select(*schemas.BONUS_OUTBOX.fieldNames()), "late_events")
-        if not late.isEmpty():
-            pending = self.dim("sales_pending")
-            passed = late.where((F.col("id") <= F.lit(self.dds_cursors.get_id("fct_product_sales", -1)))
-                                & (F.col("event_type") == schemas.BONUS_TRANSACTION))
-            new = passed.select(F.col("id").alias("event_id"), F.lit(None).cast("string").alias("order_key"),
-                                F.lit("late").alias("reason"), "event_ts", "event_value").join(
-                pending.select("event_id"), "event_id", "left_anti")
-            self.store.replace("dds/sales_pending", pending.unionByName(new))
-            self.store.append("stg/bonussystem_events", late)
-        self.store.drop_scratch(scratch)
+        events = dds.sales_events(batch.drop("load_seq")).unionByName(retry)
+        classified = dds.classify_sales_events(events, self.dim("dm_orders"), products).checkpoint()
+        if not new and classified.where("reason IS NULL").isEmpty():
+            return
+        self.tables.write("dds/fct_product_sales", dds.sales_fact_rows(classified, products))
+        facts = self.tables.read("dds/fct_product_sales", saved=False).where(
+            F.col("load_seq") > F.lit(self.tables.load("fct_product_sales")))
+        self.tables.write("dds/order_totals", marts.order_totals(facts))
+        self.tables.write("dds/order_bitmaps", marts.order_bitmaps(facts))
+        left = classified.withColumn("order_key", F.col("order_id"))
+        self.tables.write("dds/sales_waiting", left.where("reason <> 'malformed'"))
+        self.tables.write("dds/sales_malformed", left.where("reason = 'malformed'"))
+        self.tables.save("fct_product_sales", id=last)
 
     def load_fct_deliveries(self) -> None:
         """First valid document per delivery; resolved ones load, others stay pending."""
-        batch, cursor, upper = self._increment("fct_deliveries", "stg/deliverysystem_deliveries_log")
-        facts = self.dim("fct_deliveries")
-        pending = self.dim("deliveries_pending")
-        first, bad = dds.delivery_candidates(batch.select("fetched_at", "doc"))
-        seen = facts.select(F.col("delivery_key").alias("delivery_id")).unionByName(
-            pending.select(F.col("delivery_key").alias("delivery_id")))
-        fresh = first.join(seen, "delivery_id", "left_anti")
-        candidates = fresh.select("fetched_at", "doc").unionByName(pending.select("fetched_at", "doc"))
-        new_facts, still = dds.delivery_fact_rows(candidates, self.dim("dm_orders"), self.dim("dm_couriers"),
-                                                  self.dim("dm_deliveries"))
-        seq = int(facts.agg(F.max("load_seq")).first()[0] or 0) + 1
-        fresh = (new_facts.join(facts.select("delivery_key"), "delivery_key", "left_anti")
-                 .withColumn("load_seq", F.lit(seq).cast("bigint")))
-        self._append_dim("fct_deliveries", fresh.select(*dds.FCT_DELIVERIES.fieldNames()),
-                         ["order_year", "order_month"])
-        self.store.replace("dds/deliveries_pending", still)
-        if upper > cursor:
-            self._quarantine(bad)
-        self.dds_cursors.save("fct_deliveries", last_id=upper)
-
-    # ---- marts -----------------------------------------------------------
-    def refresh_settlement(self) -> None:
-        """The settlement mart, partitioned by settlement month.
-
-        The first refresh computes every restaurant-day. Later ones recompute
-        only the restaurant-days of sales lines loaded since the mart's own
-        cursor (facts are append-only and dimensions never change a loaded
-        row, so no other day can change) and upsert them with every measure,
-        rewriting only the months they fall in. The cursor moves after the
-        write, so a refresh cut short is redone in full by the next run.
-        """
-        facts = self.dim("fct_product_sales")
-        upper = int(facts.agg(F.max("load_seq")).first()[0] or 0)
-        if not self.store.exists(SETTLEMENT):
-            report = marts.settlement_report(facts, self.dim("dm_orders"), self.dim("dm_restaurants"))
-            self.store.replace(SETTLEMENT, _with_month(report), ["settlement_month"])
-            self.dds_cursors.save("dm_settlement_report", last_id=upper)
+        batch, last, new = self._unseen("fct_deliveries", "stg/deliverysystem_deliveries_log")
+        pending = self.dim("deliveries_pending").drop("delivery_key", "reason")
+        if not new and pending.isEmpty():
             return
-        cursor = self.dds_cursors.get_id("dm_settlement_report", 0)
-        if upper <= cursor:
+        seen = self.dim("fct_deliveries").select(F.col("delivery_key").alias("delivery_id")).unionByName(pending.select("delivery_id"))
+        fresh = dds.first_deliveries(batch).join(seen, "delivery_id", "left_anti")
+        facts, still = dds.delivery_fact_rows(fresh.unionByName(pending), self.dim("dm_orders"), self.dim("dm_couriers"),
+                                              self.dim("dm_deliveries"))
+        if not new and facts.isEmpty():
             return
-        star = marts.sales_star(facts, self.dim("dm_orders"))
-        touched = star.where(F.col("load_seq") > F.lit(cursor)).select("restaurant_id", "order_date").distinct()
-        lines = star.join(touched, ["restaurant_id", "order_date"], "left_semi").select(
-            *dds.FCT_PRODUCT_SALES.fieldNames())
-        report, scratch = self.store.materialize(
-            _with_month(marts.settlement_report(lines, self.dim("dm_orders"), self.dim("dm_restaurants"))),
-            "settlement_days")
-        months = [r[0] for r in report.select("settlement_month").distinct().collect()]
-        current = self.table(SETTLEMENT, marts.SETTLEMENT_SCHEMA).where(F.col("settlement_month").isin(*months))
-        kept = current.join(report.select("restaurant_id", "settlement_date"),
-                            ["restaurant_id", "settlement_date"], "left_anti")
-        self.store.replace_partitions(SETTLEMENT, kept.unionByName(report.select(*kept.columns)),
-                                      ["settlement_month"])
-        self.store.drop_scratch(scratch)
-        self.dds_cursors.save("dm_settlement_report", last_id=upper)
-
-    def settlement(self) -> DataFrame:
-        """The settlement mart's rows."""
-        return self.table(SETTLEMENT, marts.SETTLEMENT_SCHEMA).select(*marts.SETTLEMENT_COLUMNS)
+        self.tables.write("dds/fct_deliveries", facts)
+        self.tables.write("dds/deliveries_pending", still)
+        self.tables.write("dds/rejected_deliveries", dds.rejected_deliveries(batch))
+        self.tables.save("fct_deliveries", id=last)
 
-    def refresh_ledger(self, months: list[tuple[int, int]] | None = None) -> None:
-        """The courier ledger for every order month of delivery facts loaded since the ledger's cursor.
-
-        The months come from the facts themselves (their load sequence), not
-        from the run that loaded them, so facts loaded by a run that stopped
-        early still reach the ledger. ``months`` refreshes the given months.
-        """
-        facts = self.dim("fct_deliveries")
-        upper = int(facts.agg(F.max("load_seq")).first()[0] or 0)
-        if months is None:
-            cursor = self.dds_cursors.get_id("dm_courier_ledger", 0)
-            months = marts.touched_months(facts.where(F.col("load_seq") > F.lit(cursor)))
-        if not months:
-            return
-        wanted = F.lit(False)
-        for year, month in months:
-            wanted = wanted | ((F.col("order_year") == year) & (F.col("order_month") == month))
-        rows = marts.courier_ledger(facts.where(wanted), self.dim("dm_couriers"))
-        staged, scratch = self.store.materialize(rows, "ledger_months")
-        present = {(r[0], r[1]) for r in staged.select("settlement_year", "settlement_month").distinct().collect()}
-        self.store.replace_partitions("cdm/dm_courier_ledger", staged, ["settlement_year", "settlement_month"])
-        for year, month in months:
-            if (year, month) not in present:
-                self.replace_ledger_month(dt.date(year, month, 1))
-        self.store.drop_scratch(scratch)
-        self.dds_cursors.save("dm_courier_ledger", last_id=upper)
+    # ---- marts -----------------------------------------------------------
+    def load_dm_settlement_report(self) -> None:
+        """Recompute the months whose orders got new sales, from the totals kept for each order."""
+        totals, last, new = self._unseen("dm_settlement_report", "dds/order_totals")
+        if new:
+            months = [r[0] for r in totals.select("order_month").distinct().collect()]
+            self.tables.write(SETTLEMENT, self.settled(months))
+            self.tables.save("dm_settlement_report", id=last)
+
+    def settled(self, months: list[str]) -> DataFrame:
+        """The settlement of the given months ('yyyy-MM'); only their partitions are read."""
+        totals = self.dim("order_totals").where(F.col("order_month").isin(months))
+        return marts.settlement_report(totals, self.dim("dm_restaurants"))
+
+    def load_dm_courier_ledger(self) -> None:
+        """Recompute the months whose deliveries got new facts."""
+        facts, last, new = self._unseen("dm_courier_ledger", "dds/fct_deliveries")
+        if new:
+            wanted = F.lit(False)
+            for year, month in facts.select("order_year", "order_month").distinct().collect():
+                wanted = wanted | ((F.col("order_year") == year) & (F.col("order_month") == month))
+            rows = marts.courier_ledger(self.dim("fct_deliveries").where(wanted), self.dim("dm_couriers"))
+            self.tables.write(LEDGER, rows)
+            self.tables.save("dm_courier_ledger", id=last)
 
     def replace_ledger_month(self, ds: dt.date) -> None:
         """The month of ``ds`` becomes exactly its recomputed rows; others stay."""
         rows = marts.courier_ledger(self.dim("fct_deliveries"), self.dim("dm_couriers"), ds)
-        self.store.replace_partition("cdm/dm_courier_ledger",
-                                     {"settlement_year": ds.year, "settlement_month": ds.month}, rows)
-
-    def ledger(self) -> DataFrame:
-        schema = ("courier_id string, courier_name string, orders_count int, orders_total_sum decimal(19,5), "
-                  "rate_avg decimal(19,5), order_processing_fee decimal(19,5), courier_order_sum decimal(19,5), "
-                  "courier_tips_sum decimal(19,5), courier_reward_sum decimal(19,5), "
-                  "settlement_year int, settlement_month int")
-        if not self.store.exists("cdm/dm_courier_ledger"):
-            return self.spark.createDataFrame([], schema).select(*marts.LEDGER_COLUMNS)
-        df = self.store.read("cdm/dm_courier_ledger")
-        return df.select(*[F.col(c).cast(t) for c, t in [
-            ("courier_id", "string"), ("courier_name", "string"), ("settlement_year", "int"),
-            ("settlement_month", "int"), ("orders_count", "int")]],
-            *[F.col(c).cast("decimal(19,5)") for c in marts.LEDGER_COLUMNS[5:]])
+        self.tables.write_month(LEDGER, {"settlement_year": ds.year, "settlement_month": ds.month}, rows)
+        if not self.tables.load("dm_courier_ledger"):
+            self.tables.save("dm_courier_ledger")

@@ -9,6 +9,7 @@ return the tables they leave behind, read back from storage.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from plateledger.operators.parse import parse_bonus_events, parse_couriers, pars
 from plateledger.plans import audit, dds, marts, quality, staging
 from plateledger.plans.warehouse import Warehouse
 from plateledger.session import apply_warehouse_conf, scratch_dir
-from plateledger.sources.tables import Sources, TableStore
+from plateledger.sources.tables import Sources
 
 DEFAULT_DS = dt.date(2024, 6, 15)
 DEFAULT_CUT = dt.datetime(2024, 7, 1)
@@ -51,12 +52,11 @@ def _first_final_orders(src: Sources, columns: list[str]) -> DataFrame:
     return first_per_key(final.select("_id", "update_ts", *columns), ["_id"], ["update_ts"])
 
 
-def _restaurant_dimension(src: Sources) -> DataFrame:
-    """dm_restaurants computed straight from the documents (first named version)."""
-    versions = src.restaurant_docs.select(F.col("_id").alias("restaurant_id"),
-                                          F.col("name").alias("restaurant_name"), "update_ts", "menu")
-    empty = src.spark.createDataFrame([], dds.DIM_RESTAURANTS)
-    return dds.new_restaurants(empty, versions)
+def _restaurant_names(src: Sources) -> DataFrame:
+    """Each restaurant's first name, as the restaurant dimension keeps it."""
+    named = src.restaurant_docs.where("_id IS NOT NULL AND name IS NOT NULL")
+    return first_per_key(named.select("_id", "update_ts", "name"), ["_id"], ["update_ts"]).select(
+        F.col("_id").alias("restaurant_id"), F.col("name").alias("restaurant_name"))
 
 
 def _bonus_transactions(src: Sources) -> DataFrame:
@@ -78,6 +78,17 @@ def scan_documents_by_ts(spark: SparkSession, folder: str, c: dt.datetime = DEFA
     return batch
 
 
+def scan_rest_pages(spark: SparkSession, folder: str, f: dt.datetime | None = None, limit: int = 50) -> DataFrame:
+    """One delivery fetch (default: the latest) as the API serves it: sorted by key, in pages of ``limit`` documents."""
+    d = _src(spark, folder).delivery_api
+    f = f or d.agg(F.max("fetched_at")).first()[0]
+    key = J.string_of(J.field(J.parse("doc"), "$.delivery_id"))
+    fetch = d.where(F.col("fetched_at") == F.lit(f).cast("timestamp_ntz")).select(key.alias("delivery_id"), "doc")
+    served = assign_surrogate_keys(fetch, ["delivery_id", "doc"], start=-1, id_col="at")
+    return served.select(F.floor(F.col("at") / limit).cast("int").alias("page_no"), (F.col("at") % limit).cast("int").alias("row_in_page"),
+                         "delivery_id", "doc")
+
+
 def keyset_batch_query(spark: SparkSession, folder: str, c: dt.datetime = DEFAULT_TIME_CURSOR,
                        n: int = 10_000) -> DataFrame:
     """Next ``n`` final-status order writes after ``c`` (plus ties); the filter applies first."""
@@ -250,7 +261,7 @@ def lookup_surrogate(spark: SparkSession, folder: str) -> DataFrame:
     orders = _first_final_orders(src, ["restaurant"]).select(F.col("_id").alias("order_key"),
                                                              F.col("restaurant.id").alias("restaurant_key"))
     from plateledger.operators.resolve import lookup
-    out = lookup(orders, _restaurant_dimension(src), "restaurant_key", "restaurant_id",
+    out = lookup(orders, _restaurant_names(src), "restaurant_key", "restaurant_id",
                  {"restaurant_name": "restaurant_name"}, found="found")
     return out.select("order_key", "restaurant_key", "found", "restaurant_name")
 
@@ -319,7 +330,7 @@ def star_join(spark: SparkSession, folder: str) -> DataFrame:
     lines = payment_lines(ev.select(F.col("id").alias("event_id"), "order_id", "lines"))
     orders = _first_final_orders(src, ["date", "restaurant"]).select(F.col("_id").alias("order_id"), "date",
                                              F.col("restaurant.id").alias("restaurant_id"))
-    rests = _restaurant_dimension(src).select("restaurant_id", "restaurant_name")
+    rests = _restaurant_names(src)
     star = lines.join(orders, "order_id", "inner").join(rests, "restaurant_id", "inner")
     return star.select("event_id", "position", F.col("order_id").alias("order_key"), "restaurant_id",
                        "restaurant_name", F.to_date("date").alias("order_date"),
@@ -349,11 +360,11 @@ def _loaded(spark: SparkSession, folder: str, targets, purpose: str, limits=None
 
 
 def distinct_order_count(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct orders and lines per restaurant and order date over loaded sales facts."""
+    """Distinct orders and lines per restaurant and order date, from the bitmaps kept by each sales load."""
     wh = _loaded(spark, folder, ["fct_product_sales"], "distinct_order_count")
-    star = marts.sales_star(wh.dim("fct_product_sales"), wh.dim("dm_orders"))
-    return star.groupBy(F.col("restaurant_key"), F.col("order_date")).agg(
-        F.count_distinct("order_id").alias("orders"), F.count("*").alias("lines"))
+    names = wh.dim("dm_restaurants").select(F.col("id").alias("restaurant_id"), F.col("restaurant_id").alias("restaurant_key"))
+    return marts.distinct_orders(wh.dim("order_bitmaps")).join(names, "restaurant_id").select(
+        "restaurant_key", "order_date", "orders", "lines")
 
 
 def tiered_payout(spark: SparkSession, folder: str) -> DataFrame:
@@ -411,27 +422,25 @@ def insert_if_absent_query(spark: SparkSession, folder: str) -> DataFrame:
 def append_rows(spark: SparkSession, folder: str, c1: int = 1_000, c2: int = 3_000) -> DataFrame:
     """Overlapping outbox batches A, B, then A again, appended idempotently."""
     o = _src(spark, folder).bonus_outbox
-    store = TableStore(spark, scratch_dir(spark, "append_rows"))
-    for batch in (o.where(F.col("id") <= c2), o.where(F.col("id") > c1), o.where(F.col("id") <= c2)):
-        store.append("target", append_new(store.read("target", schemas.BONUS_OUTBOX), batch, ["id"]))
-    return store.read("target", schemas.BONUS_OUTBOX)
+    target = f"{scratch_dir(spark, 'append_rows')}/target"
+    o.where(F.col("id") <= c2).write.parquet(target)
+    for batch in (o.where(F.col("id") > c1), o.where(F.col("id") <= c2)):
+        append_new(spark.read.parquet(target), batch, ["id"]).write.mode("append").parquet(target)
+    return spark.read.parquet(target)
 
 
 def replace_snapshot(spark: SparkSession, folder: str, f: dt.datetime | None = None) -> DataFrame:
-    """The delivery snapshot after replacing the previous fetch's rows with fetch ``f``."""
-    d = _src(spark, folder).delivery_api
-    fetches = [r[0] for r in d.select("fetched_at").distinct().orderBy("fetched_at").collect()]
-    f = f or (fetches[-1] if fetches else None)
-    store = TableStore(spark, scratch_dir(spark, "replace_snapshot"))
-
-    def snapshot(at):
-        keyed = staging.fetch_keyed(d.where(F.col("fetched_at") == F.lit(at).cast("timestamp_ntz")), "$.delivery_id")
-        return keyed.select(F.col("object_id").alias("delivery_id"), F.col("object_value").alias("doc"),
-                            F.col("update_ts").alias("fetched_at"))
-    before = [x for x in fetches if f is not None and x < f]
-    if before:
-        staging.replace_snapshot(store, "snapshot", snapshot(before[-1]))
-    return staging.replace_snapshot(store, "snapshot", snapshot(f))
+    """The delivery snapshot after replacing the previous fetch's rows with fetch ``f`` (default: the latest)."""
+    wh, src = _warehouse(spark, folder, "replace_snapshot")
+    fetches = src.delivery_api if f is None else src.delivery_api.where(F.col("fetched_at") <= F.lit(f).cast("timestamp_ntz"))
+    last = fetches.agg(F.max("fetched_at")).first()[0]
+    if last is not None:
+        before = fetches.where(F.col("fetched_at") < F.lit(last).cast("timestamp_ntz")).agg(F.max("fetched_at")).first()[0]
+        for at in (before, last):
+            if at is not None:
+                staging.stage_fetches(wh.tables, "stg_deliveries", fetches.where(F.col("fetched_at") == F.lit(at).cast("timestamp_ntz")))
+    return wh.table("stg/deliverysystem_deliveries").select(
+        F.col("object_id").alias("delivery_id"), F.col("object_value").alias("doc"), F.col("update_ts").alias("fetched_at"))
 
 
 def assign_surrogate_keys_query(spark: SparkSession, folder: str, start: int = 0) -> DataFrame:
@@ -443,33 +452,29 @@ def assign_surrogate_keys_query(spark: SparkSession, folder: str, start: int = 0
 
 # ---- staging loads ---------------------------------------------------------
 
-def _staged(spark, folder, workflow, limits=None) -> Warehouse:
-    return _loaded(spark, folder, [workflow], workflow, limits=limits)
+def _stg_rows(spark, folder, step) -> DataFrame:
+    wh = _loaded(spark, folder, [step], step, {step: staging.SCHEDULED_BATCH[step]})
+    return wh.table(staging.ID_TABLES[step][1])
 
 
 def stg_bonus_ranks(spark: SparkSession, folder: str) -> DataFrame:
     """Loyalty ranks copied into staging by id cursor."""
-    wh = _staged(spark, folder, "stg_bonus_ranks", {"stg_bonus_ranks": staging.SCHEDULED_BATCH["stg_bonus_ranks"]})
-    return wh.table("stg/bonussystem_ranks", schemas.LOYALTY_RANKS)
+    return _stg_rows(spark, folder, "stg_bonus_ranks")
 
 
 def stg_bonus_users(spark: SparkSession, folder: str) -> DataFrame:
-    """Loyalty accounts copied into staging, 100 ids per run."""
-    wh = _staged(spark, folder, "stg_bonus_users", {"stg_bonus_users": staging.SCHEDULED_BATCH["stg_bonus_users"]})
-    return wh.table("stg/bonussystem_users", schemas.BONUS_USERS)
+    """Loyalty accounts copied into staging; the first load takes the whole backlog."""
+    return _loaded(spark, folder, ["stg_bonus_users"], "stg_bonus_users").table("stg/bonussystem_users")
 
 
 def stg_bonus_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Every outbox event copied into staging, 20,000 ids per run."""
-    wh = _staged(spark, folder, "stg_bonus_events",
-                 {"stg_bonus_events": staging.SCHEDULED_BATCH["stg_bonus_events"]})
-    return wh.table("stg/bonussystem_events", schemas.BONUS_OUTBOX)
+    """Every outbox event copied into staging in batches of 20,000 ids."""
+    return _stg_rows(spark, folder, "stg_bonus_events")
 
 
-def _stg_documents(spark, folder, workflow) -> DataFrame:
-    wh = _staged(spark, folder, workflow, {workflow: staging.SCHEDULED_BATCH[workflow]})
-    table = staging.DOCUMENT_TABLES[workflow][1]
-    return wh.table(table, schemas.ENVELOPE_BLOCKED).select("id", "object_id", "object_value", "update_ts")
+def _stg_documents(spark, folder, step) -> DataFrame:
+    wh = _loaded(spark, folder, [step], step, {step: staging.SCHEDULED_BATCH[step]})
+    return staging.latest_documents(wh.tables, step)
 
 
 def stg_order_restaurants(spark: SparkSession, folder: str) -> DataFrame:
@@ -487,11 +492,10 @@ def stg_order_orders(spark: SparkSession, folder: str) -> DataFrame:
     return _stg_documents(spark, folder, "stg_order_orders")
 
 
-def _stg_fetch(spark, folder, workflow, as_of) -> DataFrame:
-    wh, src = _warehouse(spark, folder, workflow)
-    fetches = getattr(src, staging.FETCH_TABLES[workflow][0])
-    staging.stage_fetches(wh.store, workflow, fetches, as_of)
-    return wh.table(staging.FETCH_TABLES[workflow][1], schemas.ENVELOPE_SNAPSHOT)
+def _stg_fetch(spark, folder, step, as_of) -> DataFrame:
+    wh, src = _warehouse(spark, folder, step)
+    wh.step(step, src, as_of=as_of)
+    return wh.table(staging.FETCH_TABLES[step][1])
 
 
 def stg_couriers(spark: SparkSession, folder: str, as_of: dt.datetime | None = None) -> DataFrame:
@@ -505,50 +509,36 @@ def stg_deliveries(spark: SparkSession, folder: str, as_of: dt.datetime | None =
 
 
 def load_cursor(spark: SparkSession, folder: str) -> DataFrame:
-    """The staging cursor table after every staging load ran to completion."""
-    targets = [*staging.ID_TABLES, *staging.DOCUMENT_TABLES]
-    wh = _loaded(spark, folder, targets, "load_cursor")
-    return wh.stg_cursors.table()
+    """The saved position of every staging load that has a cursor, after all ran to completion."""
+    steps = [*staging.ID_TABLES, *staging.DOCUMENT_TABLES]
+    tables = _loaded(spark, folder, steps, "load_cursor").tables
+    return spark.createDataFrame([(s, tables.position(s, "id"), tables.position(s, "ts")) for s in steps], schemas.CURSORS)
 
 
 def incremental_load(spark: SparkSession, folder: str, k: int = 1) -> DataFrame:
     """The staged outbox after ``k`` cursor runs of 20,000 ids."""
     wh, src = _warehouse(spark, folder, "incremental_load")
     for _ in range(int(k)):
-        staging.stage_id_rows(wh.store, wh.stg_cursors, "stg_bonus_events", src.bonus_outbox,
-                              staging.SCHEDULED_BATCH["stg_bonus_events"])
-    return wh.table("stg/bonussystem_events", schemas.BONUS_OUTBOX)
-
-
-def _drain_report(spark, folder, workflow, key: str, names: tuple[str, str]) -> DataFrame:
-    wh, src = _warehouse(spark, folder, workflow)
-    source = getattr(src, (staging.ID_TABLES.get(workflow) or staging.DOCUMENT_TABLES[workflow])[0])
-    step = staging.stage_id_rows if workflow in staging.ID_TABLES else staging.stage_documents
-    cursors = wh.stg_cursors
-    reports = []
-    while True:
-        default = -1 if workflow in staging.ID_TABLES else DEFAULT_TIME_CURSOR
-        before = (cursors.get_id(workflow, default) if workflow in staging.ID_TABLES
-                  else cursors.get_ts(workflow, default))
-        batch, upper = keyset_batch(source, key, before, staging.SCHEDULED_BATCH[workflow])
-        if upper == before:
-            break
-        stats = batch.agg(F.count("*"), F.min(key), F.max(key)).first()
-        step(wh.store, cursors, workflow, source, staging.SCHEDULED_BATCH[workflow])
-        reports.append((len(reports) + 1, int(stats[0]), stats[1], stats[2]))
-    kind = "bigint" if workflow in staging.ID_TABLES else "timestamp_ntz"
-    return spark.createDataFrame(
-        reports, f"batch_no int, row_count bigint, {names[0]} {kind}, {names[1]} {kind}")
+        cursor = wh.tables.position("stg_bonus_events", "id", -1)
+        batch, _ = keyset_batch(src.bonus_outbox, "id", cursor, staging.SCHEDULED_BATCH["stg_bonus_events"])
+        staging.stage_id_rows(wh.tables, "stg_bonus_events", batch)
+    return wh.table("stg/bonussystem_events")
 
 
 def drain_order_backlog(spark: SparkSession, folder: str) -> DataFrame:
     """Order documents staged in cursor batches of 10,000 (plus ties), one report row per batch."""
-    return _drain_report(spark, folder, "stg_order_orders", "update_ts", ("min_update_ts", "max_update_ts"))
+    wh, src = _warehouse(spark, folder, "drain_order_backlog")
+    staging.stage_documents(wh.tables, "stg_order_orders", src.order_docs, staging.SCHEDULED_BATCH["stg_order_orders"])
+    return wh.tables.read("stg/ordersystem_orders").groupBy(F.col("load_seq").cast("int").alias("batch_no")).agg(
+        F.count("*").alias("row_count"), F.min("update_ts").alias("min_update_ts"), F.max("update_ts").alias("max_update_ts"))
 
 
 def drain_outbox_backlog(spark: SparkSession, folder: str) -> DataFrame:
     """Outbox staged in id batches of 20,000, one report row per batch."""
-    return _drain_report(spark, folder, "stg_bonus_events", "id", ("min_id", "max_id"))
+    wh = _loaded(spark, folder, ["stg_bonus_events"], "drain_outbox_backlog",
+                 {"stg_bonus_events": staging.SCHEDULED_BATCH["stg_bonus_events"]})
+    return wh.tables.read("stg/bonussystem_events").groupBy(F.col("load_seq").cast("int").alias("batch_no")).agg(
+        F.count("*").alias("row_count"), F.min("id").alias("min_id"), F.max("id").alias("max_id"))
 
 
 # ---- dimensions, facts and marts --------------------------------------------
@@ -628,7 +618,7 @@ def courier_ledger_all_months(spark: SparkSession, folder: str) -> DataFrame:
 def sales_pending_events(spark: SparkSession, folder: str) -> DataFrame:
     """Bonus transactions without sales facts after a full load, with the reason."""
     wh = _loaded(spark, folder, ["fct_product_sales"], "sales_pending_events")
-    return wh.dim("sales_pending").select("event_id", "order_key", "reason")
+    return wh.sales_pending().select("event_id", "order_key", "reason")
 
 
 def deliveries_pending(spark: SparkSession, folder: str) -> DataFrame:
@@ -650,9 +640,9 @@ def load_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     Failing rows are first written to a quarantine table with their rule
     names; the report counts from that table.
     """
-    store = TableStore(spark, scratch_dir(spark, "load_quality_report"))
-    store.append("quarantine", quality.quarantine_rows(_src(spark, folder)))
-    return quality.count_violations(store.read("quarantine"))
+    quarantine = f"{scratch_dir(spark, 'load_quality_report')}/quarantine"
+    quality.quarantine_rows(_src(spark, folder)).write.parquet(quarantine)
+    return quality.count_violations(spark.read.parquet(quarantine))
 
 
 def check_required(spark: SparkSession, folder: str) -> DataFrame:
@@ -675,10 +665,18 @@ def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
     return quality.foreign_key_violations(_src(spark, folder))
 
 
+def orders_waiting(spark: SparkSession, folder: str, c: dt.datetime = DEFAULT_CUT) -> DataFrame:
+    """Final orders that the order load holds back at time ``c``, and the missing user or restaurant behind it."""
+    wh, src = _warehouse(spark, folder, "orders_waiting")
+    wh.run(src, targets=["dm_orders"], as_of=c)
+    return wh.dim("orders_waiting").select("order_key", F.col("update_ts").alias("final_ts"), "reason", "missing_key")
+
+
 def rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Source rows that the loads reject for good, kept once in a quarantine table."""
-    store = TableStore(spark, scratch_dir(spark, "rejected_rows"))
-    return audit.quarantine(store, "rejected_rows", audit.rejected_rows(_src(spark, folder)))
+    place = f"{scratch_dir(spark, 'rejected_rows')}/rejected"
+    audit.rejected_rows(_src(spark, folder)).write.parquet(place)
+    return spark.read.parquet(place)
 
 
 def order_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
@@ -701,10 +699,9 @@ def menu_price_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def api_change_log(spark: SparkSession, folder: str) -> DataFrame:
     """New and changed delivery API documents, each version stored once."""
-    store = TableStore(spark, scratch_dir(spark, "api_change_log"))
-    known = store.read("changes", audit.CHANGES)
-    store.append("changes", append_new(known, audit.api_changes(_src(spark, folder)), ["source", "object_id", "fetched_at"]))
-    return store.read("changes", audit.CHANGES)
+    place = f"{scratch_dir(spark, 'api_change_log')}/changes"
+    audit.api_changes(_src(spark, folder)).write.parquet(place)
+    return spark.read.parquet(place)
 
 
 # ---- whole-warehouse runs --------------------------------------------------
@@ -727,22 +724,17 @@ CONTENT = {
 
 
 def _content(wh: Warehouse, name: str) -> DataFrame:
-    if name == "cdm/dm_courier_ledger":
-        return wh.ledger().select(*CONTENT[name])
-    if name == "cdm/dm_settlement_report":
-        return wh.settlement()
-    if name.startswith("dds/"):
-        return wh.dim(name[4:]).select(*CONTENT[name])
     return wh.table(name).select(*CONTENT[name])
 
 
 def _summary(wh: Warehouse) -> DataFrame:
     """Rows in each staging, dimension, fact and mart table, named by the job that fills it."""
-    staged = {job: spec[1] for jobs in (staging.ID_TABLES, staging.DOCUMENT_TABLES, staging.FETCH_TABLES)
-              for job, spec in jobs.items()}
-    rows = [(job, wh.store.read(table).count() if wh.store.exists(table) else 0) for job, table in staged.items()]
-    rows += [(name.split("/")[1], _content(wh, name).count()) for name in CONTENT]
-    return wh.spark.createDataFrame(rows, "table_name string, row_count bigint")
+    counts = [wh.table(spec[1]).agg(F.lit(step).alias("table_name"), F.count("*").alias("row_count"))
+              for jobs in (staging.ID_TABLES, staging.FETCH_TABLES) for step, spec in jobs.items()]
+    counts += [staging.known_ids(wh.tables, table).agg(F.lit(step).alias("table_name"), F.count("*").alias("row_count"))
+               for step, (_, table) in staging.DOCUMENT_TABLES.items()]
+    counts += [wh.table(name).agg(F.lit(name.split("/")[1]).alias("table_name"), F.count("*").alias("row_count")) for name in CONTENT]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def warehouse_full_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -773,34 +765,38 @@ def warehouse_incremental_run(spark: SparkSession, folder: str, cut: dt.datetime
     return _summary(split_load(spark, folder, cut))
 
 
-class _StopBeforeCursor(RuntimeError):
-    pass
+class Stopped(RuntimeError):
+    """Raised where a run is stopped on purpose."""
 
 
-def restarted_load(spark: SparkSession, folder: str, workflow: str = "fct_deliveries") -> Warehouse:
-    """A run that stops between a data write and its cursor write, then reruns.
+def stop_before_saving(wh: Warehouse, step: str, sources: Sources) -> None:
+    """Run the warehouse until ``step`` has written its data, and stop before its position is saved."""
+    save = wh.tables.save
 
-    The failed step's data is written but its cursor is not; the rerun must
-    leave the warehouse equal to one clean load (no lost, no doubled rows).
-    """
-    src = _src(spark, folder)
-    crashed = Warehouse(spark, scratch_dir(spark, "restarted_load"))
-    for cursors in (crashed.stg_cursors, crashed.dds_cursors):
-        original = cursors.save
-
-        def failing(name, *args, _orig=original, **kwargs):
-            if name == workflow:
-                raise _StopBeforeCursor(name)
-            return _orig(name, *args, **kwargs)
-        cursors.save = failing
+    def stopping(name: str, *args, **kwargs) -> None:
+        if name == step:
+            raise Stopped(name)
+        save(name, *args, **kwargs)
+
+    wh.tables.save = stopping
     try:
-        crashed.run(src)
-    except _StopBeforeCursor:
+        wh.run(sources)
+    except Stopped:
         pass
-    for cursors in (crashed.stg_cursors, crashed.dds_cursors):
-        del cursors.save
-    crashed.run(src)
-    return crashed
+    finally:
+        wh.tables.save = save
+
+
+def restarted_load(spark: SparkSession, folder: str, workflow: str = "fct_deliveries") -> Warehouse:
+    """A run that stops between a data write and saving its position, then a new run on the same folder.
+
+    The second run must leave the warehouse equal to one clean load (no lost, no doubled rows).
+    """
+    wh, src = _warehouse(spark, folder, "restarted_load")
+    stop_before_saving(wh, workflow, src)
+    again = Warehouse(spark, wh.tables.root)
+    again.run(src)
+    return again
 
 
 def warehouse_restart_after_failure(spark: SparkSession, folder: str, workflow: str = "fct_deliveries") -> DataFrame:

@@ -95,13 +95,12 @@ SOURCES = {
     "delivery_api": API_FETCH,
 }
 
-# Staging envelope: one document per key, its JSON text and its source time.
+# Staging envelope: one row for each write of a document, with the document's id, JSON text and source time.
 ENVELOPE = T.StructType([
     T.StructField("id", T.LongType()),
     T.StructField("object_id", T.StringType()),
     T.StructField("object_value", T.StringType()),
     T.StructField("update_ts", T.TimestampNTZType()),
-    T.StructField("load_seq", T.LongType()),
 ])
 
 # Cursor table: one saved position per load workflow.
@@ -114,21 +113,26 @@ CURSORS = T.StructType([
 FINAL_STATUSES = ("CLOSED", "CANCELLED")
 BONUS_TRANSACTION = "bonus_transaction"
 
-ENVELOPE_BLOCKED = T.StructType(ENVELOPE.fields + [T.StructField("id_block", T.LongType())])
-
-# Append-only log of staged document writes; consumers read past their load_seq.
-ENVELOPE_LOG = T.StructType([
-    T.StructField("object_id", T.StringType()),
-    T.StructField("object_value", T.StringType()),
-    T.StructField("update_ts", T.TimestampNTZType()),
-    T.StructField("load_seq", T.LongType()),
+# New and changed API documents, parsed; later loads read these columns instead of the text.
+FETCHED = [T.StructField("fetched_at", T.TimestampNTZType()), T.StructField("doc", T.StringType()),
+           T.StructField("digest", T.StringType()), T.StructField("parse_ok", T.BooleanType())]
+COURIER_LOG = T.StructType([
+    *FETCHED,
+    T.StructField("courier_id", T.StringType()),
+    T.StructField("courier_name", T.StringType()),
+    T.StructField("valid", T.BooleanType()),
 ])
-
-# Append-only log of API fetches.
-FETCH_LOG = T.StructType([
-    T.StructField("fetched_at", T.TimestampNTZType()),
-    T.StructField("doc", T.StringType()),
-    T.StructField("load_seq", T.LongType()),
+DELIVERY_LOG = T.StructType([
+    *FETCHED,
+    *[T.StructField(c, T.StringType()) for c in ("order_id", "delivery_id", "courier_id", "address")],
+    T.StructField("delivery_ts", T.TimestampNTZType()),
+    T.StructField("rate", T.IntegerType()),
+    T.StructField("tip_sum", MONEY),
+    T.StructField("total_sum", MONEY),
+    T.StructField("failed", T.ArrayType(T.StringType())),
+    T.StructField("range_failed", T.ArrayType(T.StringType())),
+    T.StructField("fact_ok", T.BooleanType()),
+    T.StructField("dim_ok", T.BooleanType()),
 ])
 
 # A snapshot table of API documents: one envelope per key, stamped with the fetch time.

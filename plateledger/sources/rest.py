@@ -14,11 +14,13 @@ default speaks HTTP with the API's three authentication headers.
 
 from __future__ import annotations
 
+import datetime as dt
 import importlib
 import json
 import urllib.parse
 import urllib.request
 
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 
@@ -93,3 +95,11 @@ def read_pages(spark, options: dict[str, str]):
     for key, value in options.items():
         reader = reader.option(key, str(value))
     return reader.load()
+
+
+def api_fetch(spark, options: dict[str, str], fetched_at: dt.datetime):
+    """One fetch as the staging loads take it: ``Sources.replacing(delivery_api=api_fetch(...))``.
+
+    The time is fixed by the caller, so all pages belong to the same fetch.
+    """
+    return read_pages(spark, options).select(F.lit(fetched_at).cast("timestamp_ntz").alias("fetched_at"), "doc")

@@ -1,18 +1,23 @@
-"""Raw input tables and the warehouse's own Parquet table store.
+"""Raw inputs and the warehouse's own tables, as folders of Parquet files.
 
-Raw inputs are read with their declared schemas. Warehouse tables are plain
-Parquet folders under one root; the store adds the few write patterns Parquet
-lacks (replace a table that the new content was computed from, replace one
-partition, keep a small cursor per workflow).
+A load writes its rows into the partition ``load_seq=n`` of its tables and then
+saves n together with its position. Readers see saved loads only. A load that
+stops before that leaves nothing to repair: it is repeated from its sources under
+the same number and overwrites what it had written.
 """
 
 from __future__ import annotations
 
-import uuid
+import datetime as dt
+import zlib
+from typing import NamedTuple
 
+import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from plateledger import schemas
 
@@ -46,134 +51,107 @@ class Sources:
         return out
 
 
-def _hadoop_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs, hpath
+class Table(NamedTuple):
+    """How a table is kept: the load that writes it, its columns, and what a read returns."""
 
+    step: str
+    schema: T.StructType
+    latest: bool = False  # only the newest load counts, as in a snapshot
+    months: tuple[str, ...] = ()  # partition columns
+    in_place: bool = False  # months are overwritten and no load number is kept
+    bucket_by: str | None = None  # key that stored rows are never shuffled by again
 
-class TableStore:
-    """Parquet tables under one root folder, addressed by name ('dds/dm_users')."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self._replaced: dict[str, list[str]] = {}
-
-    def _generation(self, name: str) -> int:
-        """Number of the newest complete replacement of a table; 0 for the table as first written."""
-        fs, pattern = _hadoop_path(self.spark, f"{self.root}/{name}@*/_SUCCESS")
-        found = fs.globStatus(pattern) or []
-        return max((int(f.getPath().getParent().getName().rpartition("@")[2]) for f in found), default=0)
-
-    def path(self, name: str) -> str:
-        """Folder of the table's current content, after any partition replacement that a stopped run left half done."""
-        fs, pattern = _hadoop_path(self.spark, f"{self.root}/_partitions/{name}/*/_SUCCESS")
-        for found in fs.globStatus(pattern) or []:
-            self._apply_partitions(name, found.getPath().getParent())
-        return self._folder(name)
-
-    def _folder(self, name: str) -> str:
-        n = self._generation(name)
-        return f"{self.root}/{name}@{n}" if n else f"{self.root}/{name}"
-
-    def exists(self, name: str) -> bool:
-        fs, hpath = _hadoop_path(self.spark, self.path(name))
-        return bool(fs.exists(hpath))
-
-    def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
-        """The table, or an empty frame of ``schema`` when it holds no file yet.
-
-        A table that lacks a column of ``schema`` raises an error.
-        """
-        path = self.path(name)
+LOADS = T.StructType([
+    T.StructField("version", T.LongType()), T.StructField("step", T.StringType()), T.StructField("load_seq", T.LongType()),
+    T.StructField("last_loaded_id", T.LongType()), T.StructField("last_loaded_ts", T.TimestampNTZType()),
+    T.StructField("last_loaded_key", T.StringType())])
+
+
+class Tables:
+    """The tables of ``layout`` under one root folder, and the position of each load.
+
+    ``buckets`` applies to bucketed tables and must stay the same for a folder;
+    choose it so that one bucket of all stored keys fits a task.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, layout: dict[str, Table], buckets: int = 8):
+        self.spark, self.root, self.layout, self.buckets = spark, root.rstrip("/"), layout, buckets
+        self._version, self._loads = 0, {}
         try:
-            df = self.spark.read.option("basePath", path).parquet(path)
+            rows = spark.read.schema(LOADS).parquet(f"{self.root}/loads").collect()
         except AnalysisException as error:
-            if schema is None or error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            if error.getCondition() != "PATH_NOT_FOUND":
                 raise
+            rows = []
+        # Two copies take turns, so one is whole at any time.
+        self._version = max((r.version for r in rows), default=0)
+        self._loads = {r.step: r for r in rows if r.version == self._version}
+
+    # ---- positions -------------------------------------------------------
+    def load(self, step: str) -> int:
+        """Number of the step's last saved load, 0 before the first."""
+        return self._loads[step].load_seq if step in self._loads else 0
+
+    def position(self, step: str, kind: str, default=None):
+        """Where the step's last load ended: ``kind`` is id, ts or key."""
+        value = self._loads[step][f"last_loaded_{kind}"] if step in self._loads else None
+        return default if value is None else value
+
+    def save(self, step: str, id: int | None = None, ts: dt.datetime | None = None, key: str | None = None,
+             wrote: bool = True) -> None:
+        """Make what the step has written visible and keep its position; the last thing a load does."""
+        row = T.Row(*LOADS.fieldNames())(0, step, self.load(step) + wrote, id, ts, key)
+        loads = {**self._loads, step: row}
+        version = self._version + 1
+        rows = pa.Table.from_pylist([{**r.asDict(), "version": version} for r in loads.values()], to_arrow_schema(LOADS))
+        self.spark.createDataFrame(rows).write.mode("overwrite").parquet(f"{self.root}/loads/copy={version % 2}")
+        self._version, self._loads = version, loads
+
+    # ---- rows ------------------------------------------------------------
+    def read(self, name: str, saved: bool = True) -> DataFrame:
+        """The table with its ``load_seq``; with ``saved`` false also what the load in progress has written."""
+        table = self.layout[name]
+        last = self.load(table.step) + (not saved)
+        schema = table.schema if table.in_place else T.StructType([*table.schema, T.StructField("load_seq", T.LongType())])
+        if not last:
             return self.spark.createDataFrame([], schema)
-        if schema is not None:
-            df = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
-        return df
-
-    def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
-        writer = df.write.mode("append")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
-
-    def materialize(self, df: DataFrame, purpose: str) -> tuple[DataFrame, str]:
-        """Write ``df`` to a private scratch table and read it back.
-
-        Cuts the lineage to the inputs, so the result can replace a table it was
-        computed from, and a retried task re-reads finished output instead of
-        recomputing it.
-        """
-        path = f"{self.root}/_scratch/{purpose}-{uuid.uuid4().hex[:12]}"
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path), path
-
-    def drop_scratch(self, path: str) -> None:
-        """Remove a scratch table this store created."""
-        if not path.startswith(f"{self.root}/_scratch/"):
-            raise ValueError("only scratch tables made by this store can be removed")
-        fs, hpath = _hadoop_path(self.spark, path)
-        fs.delete(hpath, True)
-
-    def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
-        """Replace the whole table with ``df`` (which may read the table itself).
-
-        The new content is written beside the old and becomes current once it is
-        complete, so a stop at any point leaves one whole table. Replacements
-        made by this store are removed when two newer ones exist.
-        """
-        path = f"{self.root}/{name}@{self._generation(name) + 1}"
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        made = self._replaced.setdefault(name, [])
-        made.append(path)
-        if len(made) > 2:
-            fs, old = _hadoop_path(self.spark, made.pop(0))
-            fs.delete(old, True)
-
-    def _write_partitions(self, name: str, where: str, df: DataFrame) -> None:
-        """Write new partition content in full, then move it into place.
-
-        The finished copy stays until it is applied, so the next reader completes a
-        replacement that was stopped half way.
-        """
-        self.path(name)
-        copy = f"{self.root}/_partitions/{name}/{where}@{uuid.uuid4().hex[:12]}"
-        df.write.parquet(copy)
-        fs, made = _hadoop_path(self.spark, copy)
-        self._apply_partitions(name, made)
-        fs.delete(made, True)
-
-    def _apply_partitions(self, name: str, copy) -> None:
-        """Put the partitions of a finished copy in place, once; doing it again changes nothing."""
-        fs, applied = _hadoop_path(self.spark, f"{copy.toString()}/_APPLIED")
-        if fs.exists(applied):
+        if table.in_place:
+            return self.spark.read.schema(schema).parquet(f"{self.root}/{name}")
+        rows = self.spark.table(self._bucketed(name)) if table.bucket_by else self.spark.read.schema(schema).parquet(f"{self.root}/{name}")
+        return rows.where(F.col("load_seq") == last if table.latest else F.col("load_seq") <= last)
+
+    def write(self, name: str, rows: DataFrame) -> None:
+        """Rows of the load in progress; for a table kept in place, the new content of the months that have rows."""
+        table = self.layout[name]
+        rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in table.schema])
+        number = self.load(table.step) + 1
+        if table.bucket_by:
+            rows = rows.repartition(self.buckets, table.bucket_by)
+            rows.sparkSession.sql(f"INSERT OVERWRITE TABLE {self._bucketed(name)} PARTITION (load_seq = {number}) SELECT * FROM {{rows}}", rows=rows)
             return
-        where = copy.getName().rpartition("@")[0]
-        rows = self.spark.read.parquet(copy.toString())
-        if "=" in where:
-            rows.write.mode("overwrite").parquet(f"{self._folder(name)}/{where.replace('&', '/')}")
+        writer = rows.write.mode("overwrite")
+        if table.months:
+            writer = writer.partitionBy(*table.months)
+        if table.in_place:
+            writer.option("partitionOverwriteMode", "dynamic").parquet(f"{self.root}/{name}")
         else:
-            (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(*where.split("&")).parquet(self._folder(name)))
-        fs.create(applied).close()
-
-    def replace_partitions(self, name: str, df: DataFrame, partition_by: list[str]) -> None:
-        """Overwrite only the partitions that ``df`` (which may read the table itself) has rows for."""
-        self._write_partitions(name, "&".join(partition_by), df)
-
-    def replace_partition(self, name: str, spec: dict[str, object], df: DataFrame) -> None:
-        """Rows of ``df`` become the whole content of one partition.
-
-        An empty ``df`` clears the partition, unlike ``replace_partitions``.
-        """
-        self._write_partitions(name, "&".join(f"{k}={v}" for k, v in spec.items()), df.drop(*spec))
+            writer.parquet(f"{self.root}/{name}/load_seq={number}")
+
+    def write_month(self, name: str, month: dict[str, int | str], rows: DataFrame) -> None:
+        """The given month of a table kept in place becomes exactly ``rows``, which may be none."""
+        columns = [F.col(f.name).cast(f.dataType) for f in self.layout[name].schema if f.name not in month]
+        folder = "/".join(f"{k}={v}" for k, v in month.items())
+        rows.select(*columns).write.mode("overwrite").parquet(f"{self.root}/{name}/{folder}")
+
+    def _bucketed(self, name: str) -> str:
+        """The session's name for a bucketed table; a new session finds its partitions in the folder."""
+        table = self.layout[name]
+        known = f"{name.replace('/', '_')}_{zlib.crc32(self.root.encode()):08x}"
+        if not self.spark.catalog.tableExists(known):
+            columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in table.schema)
+            self.spark.sql(f"CREATE TABLE {known} ({columns}, load_seq BIGINT) USING parquet PARTITIONED BY (load_seq) "
+                           f"CLUSTERED BY ({table.bucket_by}) INTO {self.buckets} BUCKETS LOCATION '{self.root}/{name}'")
+            if self.load(table.step):
+                self.spark.catalog.recoverPartitions(known)
+        return known

@@ -178,11 +178,10 @@ def test_replacing_a_month_without_facts_empties_it(spark):
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="warehouse-"))
     facts, couriers = _deliveries(spark, [(5, 1000, 0)], month=3)
     rows = marts.courier_ledger(facts, couriers)
-    wh.store.append("cdm/dm_courier_ledger", rows, ["settlement_year", "settlement_month"])
     other, _ = _deliveries(spark, [(4, 500, 0)], month=4)
-    wh.store.append("cdm/dm_courier_ledger", marts.courier_ledger(other, couriers),
-                    ["settlement_year", "settlement_month"])
-    wh.store.append("dds/dm_couriers", couriers)
+    for part in (rows, marts.courier_ledger(other, couriers)):
+        wh.tables.write("cdm/dm_courier_ledger", part)
+        wh.tables.save("dm_courier_ledger")
     wh.replace_ledger_month(dt.date(2024, 3, 1))
     months = sorted((r.settlement_year, r.settlement_month) for r in wh.ledger().collect())
     assert months == [(2024, 4)]
