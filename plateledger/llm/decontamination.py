@@ -15,12 +15,15 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from itertools import repeat
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plateledger.llm.components import saved
+
 WORD = re.compile(r"[^\W_]+")
 SHINGLE = 5
 OVERLAP = 0.8
@@ -43,29 +46,41 @@ def shingles(words: list[str]) -> set[tuple[str, ...]]:
     return {tuple(words[i : i + SHINGLE]) for i in range(max(1, len(words) - SHINGLE + 1))} if words else set()
 
 
+class Benchmark(NamedTuple):
+    """What scores need to know of all items: how many hold each word, their number, words and longest length."""
+
+    holders: dict[str, int]
+    items: int
+    words: int
+    longest: int
+
+
 class ItemIndex:
-    """BM25 index of test items with per-block maxima."""
+    """BM25 index of test items with per-block maxima.
 
-    def __init__(self, items: list[tuple[int, str]], k1: float = 1.2, b: float = 0.75, block: int = 4):
+    ``whole`` describes the benchmark that the items are part of; without it they are all of it.
+    """
+
+    def __init__(self, items: list[tuple[int, str]], whole: Benchmark | None = None, k1: float = 1.2, b: float = 0.75, block: int = 4):
         found = [(i, WORD.findall((t or "").lower()), t) for i, t in items]
         found = sorted((x for x in found if x[1]), key=lambda x: len(x[1]))
         self.ids = [i for i, _, _ in found]
         self.texts = [words for _, words, _ in found]
         self.parts = [question_and_answer(t) for _, _, t in found]
-        self.passage = 2 * max(map(len, self.texts), default=1)
-        average = sum(map(len, self.texts)) / max(1, len(self.texts))
-        holders = Counter(w for t in self.texts for w in set(t))
-        self.terms = {w: n for n, w in enumerate(holders, 1)}
+        holders = whole.holders if whole else Counter(w for t in self.texts for w in set(t))
+        count, total, longest = whole[1:] if whole else (len(self.texts), sum(map(len, self.texts)), max(map(len, self.texts), default=0))
+        self.passage, average = 2 * max(longest, 1), total / max(1, count)
+        self.terms = {w: n for n, w in enumerate(sorted({w for t in self.texts for w in t}), 1)}
         self.postings: dict[tuple[int, int], list[tuple[int, float]]] = defaultdict(list)
         self.tops = np.zeros((len(self.terms) + 1, math.ceil(len(self.ids) / block)), dtype=np.float32)
         for n, words in enumerate(self.texts):
-            impacts = {w: math.log(1 + (len(self.ids) - holders[w] + 0.5) / (holders[w] + 0.5))
+            impacts = {w: math.log(1 + (count - holders[w] + 0.5) / (holders[w] + 0.5))
                        * f * (k1 + 1) / (f + k1 * (1 - b + b * len(words) / average)) for w, f in Counter(words).items()}
-            whole = sum(impacts.values())
+            full = sum(impacts.values())
             for w, x in impacts.items():
-                self.postings[self.terms[w], n // block].append((n, x / whole))
+                self.postings[self.terms[w], n // block].append((n, x / full))
                 top = self.tops[self.terms[w]]
-                top[n // block] = max(top[n // block], x / whole)
+                top[n // block] = max(top[n // block], x / full)
 
     def search(self, words: list[str], threshold: float) -> dict[int, float]:
         """Items (by position in the index) whose best score against any passage reaches ``threshold``."""
@@ -115,6 +130,14 @@ class ItemIndex:
         return out
 
 
+def _item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Items with their distinct words and number of words."""
+    for batch in batches:
+        words = [WORD.findall(t.lower()) for t in batch.column(1).to_pylist()]
+        yield pa.record_batch([*batch.columns, pa.array([sorted(set(w)) for w in words], pa.list_(pa.string())),
+                               pa.array(list(map(len, words)), pa.int32())], names=["item_id", "text", "words", "size"])
+
+
 def contaminated(docs: DataFrame, items: DataFrame, threshold: float = 0.6) -> DataFrame:
     """``(doc_id, item_id, score, overlap)`` for every benchmark item found in a document.
 
@@ -125,11 +148,18 @@ def contaminated(docs: DataFrame, items: DataFrame, threshold: float = 0.6) -> D
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     left = items.where("text IS NOT NULL").select(F.col("item_id").cast("long").alias("item_id"), "text")
-    slices = max(1, math.ceil(left.count() / ITEMS_AT_ONCE))
+    items = saved(left.mapInArrow(_item_words, "item_id long, text string, words array<string>, size int").where("size > 0"))
+    count, total, longest = items.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0)), F.coalesce(F.max("size"), F.lit(0))).first()
+    words = items.select("item_id", F.explode("words").alias("word"))
+    holders = words.groupBy("word").agg(F.count("*").alias("holders"))
+    slices = max(1, math.ceil(count / ITEMS_AT_ONCE))
     out = None
     for n in range(slices):
-        part = left.where(F.pmod(F.xxhash64("item_id"), F.lit(slices)) == n).toArrow()
-        index = ItemIndex(list(zip(part["item_id"].to_pylist(), part["text"].to_pylist())))
+        mine = F.pmod(F.xxhash64("item_id"), F.lit(slices)) == n
+        part = items.where(mine).select("item_id", "text").toArrow()
+        known = holders.join(words.where(mine).select("word").distinct(), "word", "left_semi").toArrow()
+        whole = Benchmark(dict(zip(known["word"].to_pylist(), known["holders"].to_pylist())), count, total, longest)
+        index = ItemIndex(list(zip(part["item_id"].to_pylist(), part["text"].to_pylist())), whole)
 
         def run(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
             for batch in batches:

@@ -26,14 +26,29 @@ RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe",
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "mark", "q",
           "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
-# Elements and whole class names (a number at the end aside) that are not article text.
+# Elements, and words in class names, that are not article text.
 ASIDE_TAGS = {"head", "nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "object", "canvas"}
 ASIDE_NAMES = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "cookie",
                "cookies", "disclaimer", "footer", "menu", "nav", "navbar", "navigation", "newsletter", "notice", "popup",
                "promo", "related", "share", "sidebar", "social", "sponsor", "sponsored", "subscribe", "widget"}
+# A class name such as no-sidebar or has-comments describes what is around, not the element itself.
+ABOUT_OTHERS = {"no", "has", "with", "without"}
+READERS = {"comment", "comments"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 CLOSED_BY_BLOCK = {"p"}
 
 
+def aside_words(names: str) -> set[str]:
+    """The words in class names that say that an element is not article text."""
+    found = set()
+    for name in names.split():
+        words = re.findall(r"[A-Z]?[a-z]+|[A-Z]+", name)
+        for before, word in zip(["", *words], words):
+            if word.lower() in ASIDE_NAMES and before.lower() not in ABOUT_OTHERS:
+                found.add(word.lower())
+    return found
+
+
 def blocks(html: str) -> list[tuple[str, bool, bool, str]]:
     """Text blocks in page order: element path, inside an article, inside an aside, text.
 
@@ -43,7 +58,7 @@ def blocks(html: str) -> list[tuple[str, bool, bool, str]]:
     stack: list[tuple[str, str, bool, int]] = [("", "", False, 0)]
     found, parts, at = [], [], 0
     # Asides and articles: the one around each, whether it is an aside, an article, and its length of text.
-    around, aside, article, size = [0], [False], [False], [0]
+    around, aside, article, size, readers = [0], [False], [False], [0], [False]
 
     def end_block() -> None:
         text = " ".join(unescape("".join(parts)).split())
@@ -80,31 +95,37 @@ def blocks(html: str) -> list[tuple[str, bool, bool, str]]:
                 if stack[i][0] not in INLINE:
                     break
         labels = [x.lower() for g in NAMED.findall(m[3]) for x in re.split(r"[^a-zA-Z]+", "".join(g)) if x]
-        names = {x.lower().rstrip("0123456789-_") for g in NAMED.findall(m[3]) for x in "".join(g).split()}
+        names = aside_words(" ".join("".join(g) for g in NAMED.findall(m[3]))) if name != "body" else set()
         _, path, inside, part = stack[-1]
         main = name in ("article", "main")
-        apart = name in ASIDE_TAGS or name == "header" and not inside or not ASIDE_NAMES.isdisjoint(names)
+        apart = name in ASIDE_TAGS or name == "header" and not inside or bool(names)
         if main or apart:
             around.append(part)
             aside.append(apart)
             article.append(main)
             size.append(0)
+            readers.append(not READERS.isdisjoint(names))
             part = len(around) - 1
         own = "" if name in INLINE else f"/{name}" + "".join(f".{x}" for x in sorted(set(labels)))
         stack.append((name, path + own, inside or main, part))
     parts.append(html[at:])
     end_block()
-    cut = cut_parts(around, aside, article, size)
+    cut = cut_parts(around, aside, article, size, readers)
     return [(path, inside, cut[part], text) for path, inside, part, text in found]
 
 
-def cut_parts(around: list[int], aside: list[bool], article: list[bool], size: list[int]) -> list[bool]:
+def cut_parts(around: list[int], aside: list[bool], article: list[bool], size: list[int], readers: list[bool]) -> list[bool]:
     """Which parts of a page are in an aside; part 0 is the page, and outer parts come first.
 
     What holds most of the page's text is no aside. Neither is what holds the longest
-    article, if that is longer than all text outside of asides: teasers and comments
-    can be article elements too.
+    article, if that is longer than all text outside of asides: teasers can be article
+    elements too. Reader comments stay asides however long they are.
     """
+    # Comments do not count in what decides about the rest of the page.
+    comments = readers.copy()
+    for i in range(1, len(size)):
+        comments[i] |= comments[around[i]]
+    size = [0 if x else n for n, x in zip(size, comments)]
     whole, apart = size.copy(), aside.copy()
     for i in range(len(size) - 1, 0, -1):
         whole[around[i]] += whole[i]
@@ -118,7 +139,7 @@ def cut_parts(around: list[int], aside: list[bool], article: list[bool], size: l
             longest = around[longest]
     cut = [False] * len(size)
     for i in range(1, len(size)):
-        cut[i] = cut[around[i]] or aside[i] and i not in kept
+        cut[i] = cut[around[i]] or readers[i] or aside[i] and i not in kept
     return cut
 
 
@@ -138,7 +159,9 @@ def main_text(html: str | None, dull: list[str] | None = None) -> str:
 
 
 def chosen_text(parsed: list[tuple[str, bool, bool, str]], cut: tuple[str, ...]) -> str:
-    left = [b for b in parsed if not b[2] and not (cut and f"{b[0]}/".startswith(cut))]
+    # Within an article only elements with a class or id of their own are cut as dull, and no headings.
+    own = tuple(p for p in cut if "." in (last := p[:-1].rpartition("/")[2]) and last.partition(".")[0] not in HEADINGS)
+    left = [b for b in parsed if not b[2] and not f"{b[0]}/".startswith(own if b[1] else cut)]
     inside = [b for b in left if b[1]]
     return " ".join(text for _, _, _, text in inside or left)
 

@@ -9,6 +9,8 @@ document's shares and the steps taken so far, so no state is kept between jobs.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
@@ -27,8 +29,8 @@ def _words(text: str = "text") -> Column:
     return F.filter(F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), r"[ \t\n\r\x0B\f]+"), lambda w: w != "")
 
 
-def domain_shares(docs: DataFrame, labelled: DataFrame, most: int = TRAINING_ROWS) -> tuple[DataFrame, list[str]]:
-    """``(doc_id, n_tokens, shares)`` for every row of ``docs``, and the domain of each share.
+def domain_classifier(labelled: DataFrame, most: int = TRAINING_ROWS) -> tuple[Callable[[DataFrame], DataFrame], list[str]]:
+    """A function that adds ``n_tokens`` and ``shares`` to documents, and the domain of each share.
 
     ``labelled(doc_id, text, domain)`` trains the classifier; rows without a text or
     domain are skipped. With fewer than two domains every document belongs wholly to
@@ -39,16 +41,21 @@ def domain_shares(docs: DataFrame, labelled: DataFrame, most: int = TRAINING_ROW
                    .select("text", F.col("domain").cast("string").alias("domain"), F.xxhash64("doc_id").alias("draw"))
                    .orderBy("draw", "text").limit(most))
     domains = sorted(r.domain for r in sample.select("domain").distinct().collect())
-    rows = docs.select("doc_id", _words().alias("words"))
+    size = F.size(_words()).cast("long")
     if len(domains) < 2:
-        return rows.select("doc_id", F.size("words").cast("long").alias("n_tokens"),
-                           F.array(F.lit(1.0)).alias("shares")), domains or ["all"]
+        return lambda docs: docs.withColumns({"n_tokens": size, "shares": F.array(F.lit(1.0))}), domains or ["all"]
     label = (F.array_position(F.array(*map(F.lit, domains)), F.col("domain")) - 1).cast("double")
     model = LogisticRegression(regParam=0.01, maxIter=30, probabilityCol="chance").fit(
         hashing.transform(sample.repartition(8).select(label.alias("label"), _words().alias("words"))))
-    found = model.transform(hashing.transform(rows))
-    return found.select("doc_id", F.size("words").cast("long").alias("n_tokens"),
-                        vector_to_array("chance").alias("shares")), domains
+
+    def classify(docs: DataFrame) -> DataFrame:
+        # The model sees the text alone, so no column of the documents can clash with its own.
+        rows = docs.select(F.struct("*").alias("row"), _words().alias("words"))
+        found = model.transform(hashing.transform(rows)).select("row", F.size("words").cast("long").alias("n"), vector_to_array("chance").alias("p"))
+        return found.select(*[F.col(f"row.`{c}`") for c in docs.columns if c not in ("n_tokens", "shares")],
+                            F.col("n").alias("n_tokens"), F.col("p").alias("shares"))
+
+    return classify, domains
 
 
 def _rate(steps: list[np.ndarray]) -> Column:
@@ -90,16 +97,18 @@ def fit_rates(shares: DataFrame, target: list[float], rounds: int = 30, close: f
 
 
 def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]) -> DataFrame:
-    """``(doc_id, n_tokens, shares, rate)`` for every row of ``docs``.
+    """All columns of ``docs`` with ``n_tokens``, ``shares`` and ``rate``, which replace columns of those names.
 
     ``targets`` gives each domain's part of the token total; missing domains get 0.
-    ``shares`` maps each domain to the document's share in it. Repeated rows are rated alike.
+    ``shares`` maps each domain to the document's share in it. Repeated rows are rated
+    alike, and rows need no id. The shares are kept for fitting without the texts and are
+    worked out once more for the result, which is cheaper than moving the texts to them.
     """
-    found, domains = domain_shares(docs, labelled)
-    found = saved(found)
-    rate = fit_rates(found, [targets.get(d, 1.0 if domains == ["all"] else 0.0) for d in domains])
+    classify, domains = domain_classifier(labelled)
+    shares = saved(classify(docs.select("text")).select("n_tokens", "shares"))
+    rate = fit_rates(shares, [targets.get(d, 1.0 if domains == ["all"] else 0.0) for d in domains])
     named = F.map_from_arrays(F.array(*map(F.lit, domains)), F.col("shares"))
-    return found.withColumn("rate", rate).withColumn("shares", named).select("doc_id", "n_tokens", "shares", "rate")
+    return classify(docs.drop("rate")).withColumn("rate", rate).withColumn("shares", named)
 
 
 QUALITY_TARGETS = {"good": 0.8, "poor": 0.2}
@@ -118,5 +127,5 @@ def quality_labels(spark, folder: str) -> DataFrame:
 
 def mixing_rates(spark, folder: str) -> DataFrame:
     """Sampling rate of every document for a corpus with four fifths good text."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
-    return mix(docs, quality_labels(spark, folder), QUALITY_TARGETS)
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    return mix(docs, quality_labels(spark, folder), QUALITY_TARGETS).drop("text")

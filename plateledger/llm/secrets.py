@@ -3,7 +3,8 @@
 The first three have a written form and are found by pattern. For the rest, two
 character Markov models, one of random strings and one of ordinary identifiers,
 are trained from labelled samples, and a string is reported if the first explains
-it better by a clear log-likelihood ratio. All of it is built from Spark's own
+it better by a clear log-likelihood ratio. Only neighbours of which one is a letter and
+neither a separator count, so dates, phone numbers, paths and web addresses stay ordinary. All of it is built from Spark's own
 column functions.
 """
 
@@ -21,7 +22,8 @@ HEX = r"[0-9a-f]+"
 SHORTEST = {"assign": 6, "access": 20, "hex": 24}
 KINDS = ("assign", "access", "hex", "random")
 STRING = r"[A-Za-z0-9+/_-]{20,}"
-ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
+ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+LETTERS = 52
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 # Most documents from which labelled strings are taken.
 SECRET_DOCS, PLAIN_DOCS = 2000, 300
@@ -87,7 +89,7 @@ def markov_ratio(samples: DataFrame) -> list[float]:
              .select("secret", F.expr(f"instr('{ALPHABET}', substring(sample, i, 1))").alias("a"),
                      F.expr(f"instr('{ALPHABET}', substring(sample, i + 1, 1))").alias("b")))
     counts = {known: [[0] * size for _ in range(size)] for known in (True, False)}
-    for row in pairs.where("a > 0 AND b > 0 AND secret IS NOT NULL").groupBy("secret", "a", "b").count().collect():
+    for row in pairs.where(f"a > 0 AND b > 0 AND least(a, b) <= {LETTERS} AND secret IS NOT NULL").groupBy("secret", "a", "b").count().collect():
         counts[row.secret][row.a - 1][row.b - 1] = row["count"]
     random, ordinary = (_chances(counts[known]) for known in (True, False))
     return [math.log(r / o) for r, o in zip(random, ordinary)]
@@ -105,7 +107,7 @@ def _score(word: Column, ratio: Column) -> Column:
     codes = F.transform(F.split(word, ""), lambda c: F.instr(F.lit(ALPHABET), c))
 
     def add(state: Column, code: Column) -> Column:
-        known = (state["last"] > 0) & (code > 0)
+        known = (state["last"] > 0) & (code > 0) & (F.least(state["last"], code) <= LETTERS)
         pair = F.get(ratio, (state["last"] - 1) * len(ALPHABET) + code - 1)
         return F.struct(code.alias("last"), (state["sum"] + F.when(known, pair).otherwise(0.0)).alias("sum"))
 

@@ -29,6 +29,10 @@ WORD = re.compile(r"\w+")
 PREFIXES = (4, 5, 6)
 # Labelled documents that training looks at; the smallest hashes of the ids are taken.
 TRAINING_ROWS = 6000
+# A feature must occur in so many toxic documents; the regularisation weighs rare ones.
+LEAST_DOCUMENTS = 4
+# Token windows that a text with many telling words gives to training at most, spread over it.
+TRAINING_WINDOWS = 16
 
 
 def features(word: str) -> list[str]:
@@ -42,19 +46,18 @@ def telling_features(texts: list[str], toxic: list[bool], lift: float = 12.0) ->
     good = [t for t, y in zip(texts, toxic) if not y]
     for text in bad:
         seen.update({f for w in set(WORD.findall(text.lower())) for f in features(w)})
-    least = max(4, 0.02 * len(bad))
-    seen = {f: n for f, n in seen.items() if n >= least}
+    seen = {f: n for f, n in seen.items() if n >= LEAST_DOCUMENTS}
     for text in good:
         plain.update({f for w in set(WORD.findall(text.lower())) for f in features(w) if f in seen})
     return {f for f, n in seen.items() if n / len(bad) > lift * (plain[f] + 0.5) / (len(good) + 1)}
 
 
 def labelled_tokens(texts: list[str], toxic: list[bool], telling: set[str],
-                    reach: int = 8) -> tuple[np.ndarray, np.ndarray, list[str]]:
+                    reach: int = 8, most: int = TRAINING_WINDOWS) -> tuple[np.ndarray, np.ndarray, list[str]]:
     """Token windows for training: feature ids (0: none) and labels (-1: beyond the text).
 
     A word with a telling feature is toxic in a toxic document and plain elsewhere.
-    Every text with words gives windows; one with many telling words gives up to 15, spread over it.
+    Every text with words gives windows; one with many telling words gives up to ``most``, spread over it.
     """
     names = {f: i for i, f in enumerate(sorted(telling), 1)}
     width = 2 * reach + 1
@@ -62,7 +65,7 @@ def labelled_tokens(texts: list[str], toxic: list[bool], telling: set[str],
     for text, label in zip(texts, toxic):
         ids = [[names[f] for f in features(w) if f in names] for w in WORD.findall(text.lower())]
         centres = [i for i, x in enumerate(ids) if x] or [len(ids) // 2] * bool(ids)
-        for at in centres[:: max(1, len(centres) // 8)]:
+        for at in centres[:: -(-len(centres) // most) or 1]:
             row = np.zeros((width, 1 + len(PREFIXES)), dtype=np.int32)
             mark = np.full(width, -1)
             for k, found in enumerate(ids[max(0, at - reach) : at + reach + 1]):
