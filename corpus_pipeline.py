@@ -54,8 +54,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def rate_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Every document's sampling rate for the wanted shares of good and poor text."""
-    return mix(docs, quality_labels(spark, folder), QUALITY_TARGETS)
+    """All documents with ``rate``, how often to sample them for the wanted shares of good and poor text."""
+    return mix(docs, quality_labels(spark, folder), QUALITY_TARGETS).select(*[c for c in docs.columns if c != "rate"], "rate")
 
 
 STAGES = [
