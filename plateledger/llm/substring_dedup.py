@@ -1,6 +1,7 @@
 """Removes word passages that an earlier document already has.
 
-Rabin-Karp hashes of all fixed-length word windows are counted across documents;
+Windows of a fixed number of words that repeat share a shorter run of words, so documents
+first meet by such runs. The Rabin-Karp hashes of their windows are then compared, and
 repeated windows merge into maximal removal ranges.
 """
 
