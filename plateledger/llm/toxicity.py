@@ -29,8 +29,9 @@ WORD = re.compile(r"\w+")
 PREFIXES = (4, 5, 6)
 # Labelled documents that training looks at; the smallest hashes of the ids are taken.
 TRAINING_ROWS = 6000
-# A feature must occur in so many toxic documents; the regularisation weighs rare ones.
-LEAST_DOCUMENTS = 4
+# A feature must occur in a fiftieth of the toxic documents, but in no fewer than 4 and no more than 10 of them:
+# with many labels, words that a few near copies share would pass for toxic, and rare toxic words must not be lost.
+LEAST_DOCUMENTS = 4, 10
 # Token windows that a text with many telling words gives to training at most, spread over it.
 TRAINING_WINDOWS = 16
 
@@ -46,7 +47,9 @@ def telling_features(texts: list[str], toxic: list[bool], lift: float = 12.0) ->
     good = [t for t, y in zip(texts, toxic) if not y]
     for text in bad:
         seen.update({f for w in set(WORD.findall(text.lower())) for f in features(w)})
-    seen = {f: n for f, n in seen.items() if n >= LEAST_DOCUMENTS}
+    low, high = LEAST_DOCUMENTS
+    least = min(max(0.02 * len(bad), low), high)
+    seen = {f: n for f, n in seen.items() if n >= least}
     for text in good:
         plain.update({f for w in set(WORD.findall(text.lower())) for f in features(w) if f in seen})
     return {f for f, n in seen.items() if n / len(bad) > lift * (plain[f] + 0.5) / (len(good) + 1)}
