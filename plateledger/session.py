@@ -7,7 +7,6 @@ the time zone (all warehouse times are zone-less).
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -78,9 +77,5 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
-    """A new, unique folder under the checkpoint root for one job's tables."""
-    root = checkpoint_root(spark).rstrip("/")
-    path = f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    """A new, unique path under the checkpoint root for one job's tables; Spark makes the folder when it writes."""
+    return f"{checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"

@@ -22,7 +22,7 @@ def data_dir() -> str:
 def spark():
     checkpoints = tempfile.mkdtemp(prefix="plateledger-tests-")
     session = build_session("local[4]", app_name="plateledger-tests", shuffle_partitions=4,
-                            extra={"spark.checkpoint.dir": checkpoints,
+                            extra={"spark.checkpoint.dir": checkpoints, "spark.sql.warehouse.dir": f"{checkpoints}/catalog",
                                    "spark.ui.showConsoleProgress": "false",
                                    "spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
