@@ -278,15 +278,20 @@ def classify_sales_events(events: DataFrame, orders: DataFrame, products: DataFr
     'unknown_order', 'unknown_product' or 'empty' (first match wins), and
     keeps the typed ``lines`` array.
     """
-    parsed = parse_bonus_events(events).withColumnRenamed("id", "event_id")
-    parsed = lookup(parsed, orders, "order_id", "order_key",
-                    {"id": "order_sk", "restaurant_id": "restaurant_sk", "order_ts": "order_ts"}, found="_order_found")
+    parsed = parse_bonus_events(events)
+    return judge_sales_events(lookup(parsed, orders, "order_id", "order_key", {
+        "id": "order_sk", "restaurant_id": "restaurant_sk", "order_ts": "order_ts"}), products)
+
+
+def judge_sales_events(parsed: DataFrame, products: DataFrame) -> DataFrame:
+    """``reason`` for parsed events that already carry the references of their order, or null ones."""
+    parsed = parsed.withColumnRenamed("id", "event_id")
     lines = payment_lines(parsed.where(~F.col("malformed")).select("event_id", "lines"))
     known = lookup(lines, products, "product_id", "product_id", {"id": "product_sk"}, found="_known")
     per_event = known.groupBy("event_id").agg(F.bool_and("_known").alias("_all_known"))
     flagged = parsed.join(per_event, "event_id", "left")
     reason = (F.when(F.col("malformed"), "malformed")
-              .when(~F.col("_order_found"), "unknown_order")
+              .when(F.col("order_sk").isNull(), "unknown_order")
               .when(~F.coalesce(F.col("_all_known"), F.lit(True)), "unknown_product")
               .when(F.size("lines") == 0, "empty"))
     return flagged.withColumn("reason", reason)

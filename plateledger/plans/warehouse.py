@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from plateledger import schemas
 from plateledger.operators.merge import first_per_key
+from plateledger.operators.parse import parse_bonus_events
 from plateledger.plans import dds, marts, staging
 from plateledger.sources.tables import Sources, Table, Tables
 
@@ -234,15 +235,33 @@ class Warehouse:
         classified = dds.classify_sales_events(events, self.dim("dm_orders"), products).checkpoint()
         if not new and classified.where("reason IS NULL").isEmpty():
             return
+        self._write_sales(classified, products, classified.withColumn("order_key", F.col("order_id")))
+        self.tables.save("fct_product_sales", id=last, key=self.tables.position("fct_product_sales", "key"))
+
+    def load_streamed_sales(self, events: DataFrame, batch: str) -> None:
+        """Load streamed events that carry the references of their order; those without a known product wait.
+
+        ``batch`` names the micro-batch and sorts after earlier ones of its stream. One that
+        was saved before the stream stopped is skipped when it comes again.
+        """
+        if batch <= (self.tables.position("fct_product_sales", "key") or ""):
+            return
+        products = self.dim("dm_products")
+        classified = dds.judge_sales_events(parse_bonus_events(events), products).checkpoint()
+        left = classified.withColumn("order_key", F.col("order_id"))
+        columns = dds.SALES_PENDING.fieldNames()
+        self._write_sales(classified, products, left.select(*columns).unionByName(self.dim("sales_waiting").select(*columns)))
+        self.tables.save("fct_product_sales", id=self.tables.position("fct_product_sales", "id"), key=batch)
+
+    def _write_sales(self, classified: DataFrame, products: DataFrame, left: DataFrame) -> None:
+        """Facts of the events that load, what the marts need of their orders, and from ``left`` the events that do not load."""
         self.tables.write("dds/fct_product_sales", dds.sales_fact_rows(classified, products))
         facts = self.tables.read("dds/fct_product_sales", saved=False).where(
             F.col("load_seq") > F.lit(self.tables.load("fct_product_sales")))
         self.tables.write("dds/order_totals", marts.order_totals(facts))
         self.tables.write("dds/order_bitmaps", marts.order_bitmaps(facts))
-        left = classified.withColumn("order_key", F.col("order_id"))
         self.tables.write("dds/sales_waiting", left.where("reason <> 'malformed'"))
         self.tables.write("dds/sales_malformed", left.where("reason = 'malformed'"))
-        self.tables.save("fct_product_sales", id=last)
 
     def load_fct_deliveries(self) -> None:
         """First valid document per delivery; resolved ones load, others stay pending."""
