@@ -195,15 +195,20 @@ def dull_branches(pages: DataFrame, least_pages: int = 5, least: float = 0.3) ->
     return importance.where(F.col("importance") < least).groupBy("host").agg(F.sort_array(F.collect_set("path")).alias("dull"))
 
 
-def extract_text(pages: DataFrame) -> DataFrame:
+def extract_text(pages: DataFrame, parts: int = 64) -> DataFrame:
     """All columns of ``pages(url, html, ...)`` but html, with the page's main text as ``main_text``.
 
     The host is read from the url; pages without one are judged by their own elements
     only. A null or empty page has an empty text. A column named main_text is replaced.
+    The pages of a host are dealt over ``parts`` groups, so a large host is not one task.
     """
     hosted = pages.drop("main_text").withColumn("_host", F.lower(F.regexp_extract("url", r"^[a-zA-Z][\w+.-]*://(?:[^/@?#]*@)?([^/:?#]+)", 1)))
     sites = dull_branches(hosted.select(F.expr("nullif(_host, '')").alias("host"), "html"))
-    joined = hosted.join(sites.withColumnRenamed("host", "_host").withColumnRenamed("dull", "_dull"), "_host", "left").drop("_host")
+    sites = sites.select(F.col("host").alias("_host"), F.col("dull").alias("_dull"),
+                         F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("_part"))
+    names = [c for c, kind in hosted.dtypes if c != "html" and "map<" not in kind and "variant" not in kind]
+    dealt = hosted.withColumn("_part", F.pmod(F.xxhash64(*names), F.lit(parts)).cast("int"))
+    joined = dealt.join(sites, ["_host", "_part"], "left").drop("_host", "_part")
     kept = [c for c in joined.columns if c not in ("html", "_dull")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
