@@ -66,15 +66,21 @@ def labelled_strings(docs: DataFrame, secret_docs: int = SECRET_DOCS, plain_docs
     """``(sample, secret)``: known secrets and ordinary long words from a bounded sample of ``docs``.
 
     Up to ``secret_docs`` documents with a key or hex string give the secrets, up to
-    ``plain_docs`` documents give the words; those with the smallest id hashes are used.
+    ``plain_docs`` documents give the words; those with the smallest hashes are used, copies once.
+    Only hashes are sorted, and the texts of the drawn documents stay where they are.
     """
-    docs = docs.select("text", F.xxhash64("doc_id").alias("draw")).where("text IS NOT NULL")
-    holders = docs.where(F.col("text").rlike(r"AKIA[A-Z0-9]{16}|[0-9a-f]{24}")).orderBy("draw").limit(secret_docs)
+    docs = docs.where("text IS NOT NULL").select("text", F.xxhash64("doc_id", "text").alias("draw"))
+
+    def drawn(rows: DataFrame, most: int) -> DataFrame:
+        last = [r.draw for r in rows.select("draw").distinct().orderBy("draw").limit(most).collect()][-1:]
+        return rows.where(F.col("draw") <= F.lit(last[0])).dropDuplicates(["draw"]) if last else rows.limit(0)
+
+    holders = drawn(docs.where(F.col("text").rlike(r"AKIA[A-Z0-9]{16}|[0-9a-f]{24}")), secret_docs)
     secret = F.concat(F.regexp_extract_all("text", F.lit(r"AKIA[A-Z0-9]{16,}"), F.lit(0)),
                       F.regexp_extract_all("text", F.lit(r"[0-9a-f]{24,}"), F.lit(0)))
     words = F.filter(F.split("text", r"[^A-Za-z0-9+/_-]+"), lambda w: w.rlike("^[A-Za-z_-]{6,}$"))
     return holders.select(F.explode(secret).alias("sample"), F.lit(True).alias("secret")).unionByName(
-        docs.orderBy("draw").limit(plain_docs).select(F.explode(words).alias("sample"), F.lit(False).alias("secret")))
+        drawn(docs, plain_docs).select(F.explode(words).alias("sample"), F.lit(False).alias("secret")))
 
 
 def markov_ratio(samples: DataFrame) -> list[float]:
