@@ -77,8 +77,9 @@ def chat_records(messages: DataFrame, calls: DataFrame, results: DataFrame, sche
     said = messages.select("conv_id", "turn", F.lit(-1).alias("step"), F.lit("message").alias("kind"),
                            F.lit(None).cast("string").alias("call_id"), F.array().cast("array<string>").alias("errors"),
                            F.to_json(F.struct(F.col("text").alias("content"), "role")).alias("record"))
-    answer = F.struct("turn", "content")
-    first = results.groupBy(*KEY).agg(F.min(answer).alias("first"))
+    # Equal results are counted, so that one is taken and the others are left.
+    answers = results.groupBy(*KEY, "turn", "content").agg(F.count("*").alias("copies"))
+    first = answers.groupBy(*KEY).agg(F.min(F.struct("turn", "content")).alias("first"))
     tools = schemas.groupBy("name").agg(F.sort_array(F.collect_set(F.struct("parameter", "type", "required"))).alias("schema"))
     linked = (calls.dropDuplicates(["conv_id", "turn", "call_id", "name", "arguments"])
               .join(first, KEY, "left").join(call_steps(calls), KEY, "left").join(tools, "name", "left"))
@@ -88,10 +89,10 @@ def chat_records(messages: DataFrame, calls: DataFrame, results: DataFrame, sche
         F.concat(argument_errors(F.col("arguments"), F.col("schema")), circle).alias("errors"),
         F.to_json(F.struct(F.try_parse_json("arguments").alias("arguments"), F.col("call_id").alias("id"), "name",
                            F.col("first.content").alias("result"))).alias("record"))
-    claimed = first.join(calls.select(*KEY).distinct(), KEY, "left_semi").select(*KEY, F.col("first.turn").alias("turn"),
-                                                                                  F.col("first.content").alias("content"))
-    same = [results[c].eqNullSafe(claimed[c]) for c in (*KEY, "turn", "content")]
-    spare = results.join(claimed, same[0] & same[1] & same[2] & same[3], "left_anti").select(
+    claimed = first.join(calls.select(*KEY).distinct(), KEY, "left_semi").select(*KEY, "first")
+    taken = F.struct("turn", "content").eqNullSafe(F.col("first"))
+    left = answers.join(claimed, KEY, "left").withColumn("unused", F.col("copies") - taken.cast("int"))
+    spare = left.where("unused > 0").withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "unused"))).select(
         "conv_id", "turn", F.lit(None).cast("int").alias("step"), F.lit("unclaimed").alias("kind"), "call_id",
         F.array(F.lit("no call takes this result")).alias("errors"),
         F.to_json(F.struct("content", F.col("call_id").alias("id"))).alias("record"))

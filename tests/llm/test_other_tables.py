@@ -74,7 +74,7 @@ def test_calls_are_linked_ordered_and_checked(spark):
         (1, 1, "b", "find", '{"days": "two", "x": 1}', ["a", "gone"]), (1, 2, "c", "find", "not json", ["d"]),
         (1, 2, "d", "other", "{}", ["c"]), (2, 1, "a", "find", None, None)],
         "conv_id long, turn long, call_id string, name string, arguments string, needs array<string>")
-    results = spark.createDataFrame([(1, "a", 2, "7 degrees"), (1, "a", 3, "again"), (9, "z", 1, "lost")],
+    results = spark.createDataFrame([(1, "a", 2, "7 degrees"), (1, "a", 2, "7 degrees"), (1, "a", 3, "again"), (9, "z", 1, "lost")],
                                     "conv_id long, call_id string, turn long, content string")
     schemas = spark.createDataFrame([("find", "place", "string", True), ("find", "days", "integer", False)],
                                     "name string, parameter string, type string, required boolean")
@@ -87,5 +87,5 @@ def test_calls_are_linked_ordered_and_checked(spark):
     assert called[1, "b"].errors == ["days is not integer", "missing place", "unknown x"]
     assert called[1, "c"].errors[0] == "arguments are not a JSON object"
     assert called[1, "d"].errors[0] == "unknown tool"
-    assert sorted(json.loads(r.record)["content"] for r in rows if r.kind == "unclaimed") == ["again", "lost"]
+    assert sorted(json.loads(r.record)["content"] for r in rows if r.kind == "unclaimed") == ["7 degrees", "again", "lost"]
     assert sum(r.kind == "message" for r in rows) == 2
