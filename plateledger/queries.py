@@ -24,7 +24,7 @@ from plateledger.operators.batch import DEFAULT_TIME_CURSOR, keyset_batch
 from plateledger.operators.merge import (append_new, assign_surrogate_keys, first_per_key, last_per_key,
                                          upsert_by_key, upsert_columns)
 from plateledger.operators.parse import parse_bonus_events, parse_couriers, parse_deliveries, payment_lines
-from plateledger.plans import audit, dds, marts, quality, staging
+from plateledger.plans import audit, dds, marts, quality, reports, staging
 from plateledger.plans.warehouse import Warehouse
 from plateledger.session import apply_warehouse_conf, scratch_dir
 from plateledger.sources.tables import Sources
@@ -704,6 +704,49 @@ def api_change_log(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(place)
 
 
+# ---- reports over the loaded warehouse --------------------------------------
+
+def restaurant_payouts(spark: SparkSession, folder: str) -> DataFrame:
+    """Payments to restaurants from the daily settlement, kept in a table of their own."""
+    wh = _loaded(spark, folder, ["dm_settlement_report"], "restaurant_payouts")
+    place = f"{wh.tables.root}/restaurant_payouts"
+    reports.restaurant_payouts(wh.settlement()).write.parquet(place)
+    return spark.read.parquet(place)
+
+
+def courier_pay_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Courier pay that later changes of ratings, tips or sums would have made higher or lower."""
+    wh = _loaded(spark, folder, ["fct_deliveries"], "courier_pay_corrections")
+    return reports.courier_pay_corrections(wh.dim("fct_deliveries"), wh.dim("dm_couriers"), _src(spark, folder).delivery_api)
+
+
+def loyalty_rank_history(spark: SparkSession, folder: str) -> DataFrame:
+    """When each loyalty account reached each rank."""
+    src = _src(spark, folder)
+    return reports.loyalty_rank_history(src.bonus_outbox, src.bonus_users, src.loyalty_ranks.collect())
+
+
+def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many customers of each starting month order again."""
+    return reports.customer_retention(_loaded(spark, folder, ["dm_orders"], "customer_retention").dim("dm_orders"))
+
+
+def delivery_times(spark: SparkSession, folder: str) -> DataFrame:
+    """How long customers of each restaurant waited, month by month."""
+    wh = _loaded(spark, folder, ["fct_deliveries"], "delivery_times")
+    return reports.delivery_times(wh.dim("fct_deliveries"), wh.dim("dm_orders"), wh.dim("dm_deliveries"))
+
+
+def dishes_ordered_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Dishes that are ordered together more often than by chance."""
+    return reports.dishes_ordered_together(_src(spark, folder).order_docs)
+
+
+def table_generations(spark: SparkSession, folder: str) -> DataFrame:
+    """Replaced table versions that can be deleted."""
+    return reports.table_generations(*[spark.read.parquet(f"{folder}/{name}.parquet") for name in ("table_versions", "table_reads")])
+
+
 # ---- whole-warehouse runs --------------------------------------------------
 
 # Business columns that identify a table's content, independent of surrogate ids.

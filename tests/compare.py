@@ -9,7 +9,7 @@ from decimal import Decimal
 import duckdb
 
 SOURCE_TABLES = ("loyalty_ranks", "bonus_users", "bonus_outbox", "restaurant_docs", "user_docs",
-                 "order_docs", "courier_api", "delivery_api")
+                 "order_docs", "courier_api", "delivery_api", "table_versions", "table_reads")
 
 
 def _norm(value):

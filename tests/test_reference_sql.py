@@ -46,6 +46,8 @@ JOBS = {
     "resolve_all_or_nothing": q.resolve_all_or_nothing,
     "money_arithmetic": q.money_arithmetic,
     "filter_trailing_days": q.filter_trailing_days,
+    "table_generations": q.table_generations,
+    "dishes_ordered_together": q.dishes_ordered_together,
 }
 
 
