@@ -238,20 +238,21 @@ class Warehouse:
         self._write_sales(classified, products, classified.withColumn("order_key", F.col("order_id")))
         self.tables.save("fct_product_sales", id=last, key=self.tables.position("fct_product_sales", "key"))
 
-    def load_streamed_sales(self, events: DataFrame, batch: str) -> None:
+    def load_streamed_sales(self, events: DataFrame, stream: str, batch: int) -> None:
         """Load streamed events that carry the references of their order; those without a known product wait.
 
-        ``batch`` names the micro-batch and sorts after earlier ones of its stream. One that
-        was saved before the stream stopped is skipped when it comes again.
+        ``batch`` is the number of the micro-batch in ``stream``, which is named by its checkpoint
+        folder. One that was saved before the stream stopped is skipped when it comes again.
         """
-        if batch <= (self.tables.position("fct_product_sales", "key") or ""):
+        last_stream, _, last_batch = (self.tables.position("fct_product_sales", "key") or "").rpartition("#")
+        if last_stream == stream and batch <= int(last_batch):
             return
         products = self.dim("dm_products")
         classified = dds.judge_sales_events(parse_bonus_events(events), products).checkpoint()
         left = classified.withColumn("order_key", F.col("order_id"))
         columns = dds.SALES_PENDING.fieldNames()
         self._write_sales(classified, products, left.select(*columns).unionByName(self.dim("sales_waiting").select(*columns)))
-        self.tables.save("fct_product_sales", id=self.tables.position("fct_product_sales", "id"), key=batch)
+        self.tables.save("fct_product_sales", id=self.tables.position("fct_product_sales", "id"), key=f"{stream}#{batch}")
 
     def _write_sales(self, classified: DataFrame, products: DataFrame, left: DataFrame) -> None:
         """Facts of the events that load, what the marts need of their orders, and from ``left`` the events that do not load."""

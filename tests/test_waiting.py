@@ -61,7 +61,9 @@ def test_a_repeated_micro_batch_adds_no_fact(spark):
         return spark.createDataFrame([(i, AT, text.format(p), 1, 7, AT) for i, p in rows],
                                      "id long, event_ts timestamp_ntz, event_value string, order_sk long, restaurant_sk long, order_ts timestamp_ntz")
 
-    for name, rows in (("s#0", [(1, "p"), (2, "unknown")]), ("s#0", [(1, "p"), (2, "unknown")]), ("s#1", [(3, "p"), (4, "other")])):
-        wh.load_streamed_sales(batch(*rows), name)
-    assert sorted(r.event_id for r in wh.dim("fct_product_sales").collect()) == [1, 3]
+    first = [(1, "p"), (2, "unknown")]
+    # The last one comes from a new stream, whose numbers start again.
+    for stream, number, rows in (("s", 9, first), ("s", 9, first), ("s", 10, [(3, "p"), (4, "other")]), ("a", 0, [(5, "p")])):
+        wh.load_streamed_sales(batch(*rows), stream, number)
+    assert sorted(r.event_id for r in wh.dim("fct_product_sales").collect()) == [1, 3, 5]
     assert sorted((r.event_id, r.reason) for r in wh.sales_pending().collect()) == [(2, "unknown_product"), (4, "unknown_product")]
