@@ -57,3 +57,11 @@ def test_batch_search_goes_on_where_the_last_one_ended(spark):
     sizes = [rows.where((F.col("update_ts") > F.lit(a)) & (F.col("update_ts") <= F.lit(b))).count()
              for a, b in zip([START, *found], found)]
     assert sizes == one_by_one(seconds, 2)
+
+
+def test_one_search_finds_every_batch(spark):
+    seconds = [1, 2, 2, 3, 4, 5, 6, 6, 7, 8, 8, 8, 9]
+    for limit in (1, 2, 3, 5, 20):
+        found = time_batch_bounds(users(spark, seconds), "update_ts", START, limit, times=3)
+        ends = [(b - START).seconds for b in found]
+        assert [sum(a < s <= b for s in seconds) for a, b in zip([0, *ends], ends)] == one_by_one(seconds, limit)
