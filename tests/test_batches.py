@@ -65,3 +65,11 @@ def test_one_search_finds_every_batch(spark):
         found = time_batch_bounds(users(spark, seconds), "update_ts", START, limit, times=3)
         ends = [(b - START).seconds for b in found]
         assert [sum(a < s <= b for s in seconds) for a, b in zip([0, *ends], ends)] == one_by_one(seconds, limit)
+
+
+def test_many_small_batches_share_their_files(spark):
+    wh = Warehouse(spark, scratch_dir(spark, "files"), buckets=2)
+    assert staging.stage_documents(wh.tables, "stg_order_users", users(spark, range(1, 21)), 2) == 10
+    staged = wh.tables.read("stg/ordersystem_users")
+    assert staged.select("load_seq").distinct().count() == 10
+    assert len(staged.inputFiles()) == 2
