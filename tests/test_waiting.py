@@ -48,6 +48,16 @@ def test_events_pass_once_when_their_order_arrives(spark):
     assert drain() == {2: late, 3: late, 7: known, 8: late}
 
 
+def test_a_landed_file_is_parsed_by_many_tasks_and_joined_without_python(spark):
+    folder = scratch_dir(spark, "plan")
+    spark.createDataFrame([], schemas.BONUS_OUTBOX).write.parquet(folder)
+    events = spark.readStream.schema(schemas.BONUS_OUTBOX).parquet(folder)
+    orders = spark.readStream.schema(dds.DIM_ORDERS).parquet(folder)
+    plan = events_with_orders(events, orders)._jdf.queryExecution().analyzed().toString()
+    assert "Join Inner" in plan and "Python" not in plan
+    assert plan.index("parse_json") < plan.index("RepartitionByExpression [id")
+
+
 def test_a_repeated_micro_batch_adds_no_fact(spark):
     wh = Warehouse(spark, scratch_dir(spark, "repeated"))
     product = spark.createDataFrame([(1, "p", "n", 1, 7, "r", AT, AT)], "id long, product_id string, product_name string, "
