@@ -7,7 +7,7 @@ from contextlib import redirect_stdout
 from decimal import Decimal
 from io import StringIO
 
-from plateledger.operators.parse import parse_bonus_events
+from plateledger.operators.parse import parse_bonus_events, parse_deliveries
 
 # Made-up payload with lines of every kind that may occur.
 EVENT = ('{"order_id": "o1", "product_payments": [null, 5, '
@@ -36,3 +36,9 @@ def test_the_fields_of_an_event_are_taken_in_one_pass(spark):
     text = plan(parse_bonus_events(spark.createDataFrame([("{}",)], "event_value string")))
     # One pass for the event's own fields and one for its lines.
     assert len(re.findall(r"\w+\(_v#", text)) == 2
+
+
+def test_the_time_of_a_delivery_is_read_from_its_payload_once(spark):
+    rows = parse_deliveries(spark.createDataFrame([("{}",)], "doc string"))
+    plan = rows._jdf.queryExecution().analyzed().toString()
+    assert len(re.findall(r"schema_of_variant\(_raw#\d+\.delivery_ts", plan)) == 1
