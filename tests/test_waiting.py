@@ -3,11 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
+import os
+
+from pyspark.sql import functions as F
 
 from plateledger import schemas
 from plateledger.plans import dds
 from plateledger.plans.warehouse import Warehouse
 from plateledger.session import scratch_dir
+from plateledger.sources.tables import Sources
+from plateledger.streaming.loads import stream_product_sales
 from plateledger.streaming.waiting import events_with_orders
 
 AT = dt.datetime(2024, 1, 1, 10)
@@ -77,3 +83,27 @@ def test_a_repeated_micro_batch_adds_no_fact(spark):
         wh.load_streamed_sales(batch(*rows), stream, number)
     assert sorted(r.event_id for r in wh.dim("fct_product_sales").collect()) == [1, 3, 5]
     assert sorted((r.event_id, r.reason) for r in wh.sales_pending().collect()) == [(2, "unknown_product"), (4, "unknown_product")]
+
+
+def test_the_sales_stream_keeps_few_partitions_of_state(spark):
+    root = scratch_dir(spark, "state")
+    dish = {"_id": "p", "name": "Soup", "price": 1, "category": "soup"}
+
+    def rows(schema, row: dict):
+        return spark.createDataFrame([(json.dumps(row),)], "value string").select(F.from_json("value", schema).alias("row")).select("row.*")
+
+    stamp = "2024-01-01T10:00:00"
+    sources = Sources(spark, root).replacing(
+        user_docs=rows(schemas.USER_DOCS, {"_id": "u", "name": "Ann", "login": "ann", "update_ts": stamp}),
+        restaurant_docs=rows(schemas.RESTAURANT_DOCS, {"_id": "r", "name": "Corner", "update_ts": stamp, "menu": [dish]}),
+        order_docs=rows(schemas.ORDER_DOCS, {"_id": "o", "date": stamp, "final_status": "CLOSED", "update_ts": stamp,
+                                             "restaurant": {"id": "r"}, "user": {"id": "u"}}))
+    line = {"product_id": "p", "price": 1, "quantity": 1, "product_cost": 1, "bonus_payment": 0, "bonus_grant": 0}
+    event = (1, AT, "bonus_transaction", json.dumps({"order_id": "o", "product_payments": [line]}))
+    spark.createDataFrame([event], schemas.BONUS_OUTBOX).write.parquet(f"{root}/events")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    facts = stream_product_sales(spark, f"{root}/events", sources, Warehouse(spark, f"{root}/wh"), f"{root}/checkpoint",
+                                 state_partitions=2)
+    assert [(r.event_id, r.order_key) for r in facts.collect()] == [(1, "o")]
+    assert sorted(x for x in os.listdir(f"{root}/checkpoint/state/0") if x.isdigit()) == ["0", "1"]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
